@@ -152,3 +152,18 @@ def bought_together_pairs(baskets: DataFrame) -> DataFrame:
     ))
     exploded = baskets.select(F.inline(pairs))
     return exploded.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).cast("bigint").alias("baskets"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB twins over the clean shop events ``events``; used by the tests as
+# independent oracles.
+
+PURCHASE_BASKETS_SQL = """SELECT user_id, list_sort(list(DISTINCT item)) AS items
+FROM (SELECT user_id, coalesce(category_code, CAST(abs(coalesce(category_id, 0) % 50) + 1 AS VARCHAR)) AS item
+      FROM events WHERE event_type = 'purchase' AND user_id IS NOT NULL) p
+GROUP BY user_id HAVING count(DISTINCT item) >= 2"""
+
+BOUGHT_TOGETHER_PAIRS_SQL = """WITH e AS (SELECT user_id, unnest(items) AS item FROM ({baskets}) b)
+SELECT x.item AS item_a, y.item AS item_b, count(*)::BIGINT AS baskets
+FROM e x JOIN e y ON x.user_id = y.user_id AND x.item < y.item
+GROUP BY x.item, y.item"""

@@ -126,3 +126,43 @@ def category_series(top: DataFrame) -> DataFrame:
         "stack(3, 'Clicks', click_count, 'Orders', order_count, 'Payments', pay_count) as (series, value)",
     )
     return stacked.select(F.col("rank").cast("int"), "category_id", "series", F.col("value").cast("bigint"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB twins, over a loaded action table named by ``{source}``; used by the
+# tests as independent oracles.
+
+CATEGORY_TOUCHES_SQL = """SELECT session_id, date, click_category_id AS category_id, 'click' AS kind
+FROM {source} WHERE click_category_id IS NOT NULL
+UNION ALL SELECT session_id, date, unnest(order_category_ids) AS category_id, 'order' AS kind FROM {source}
+UNION ALL SELECT session_id, date, unnest(pay_category_ids) AS category_id, 'pay' AS kind FROM {source}"""
+
+CATEGORY_COUNTS_SQL = """SELECT kind, category_id, count(*)::BIGINT AS touches
+FROM ({touches}) t GROUP BY kind, category_id"""
+
+CATEGORY_STATS_SQL = """SELECT category_id, count_if(kind = 'click')::BIGINT AS click_count,
+       count_if(kind = 'order')::BIGINT AS order_count, count_if(kind = 'pay')::BIGINT AS pay_count
+FROM ({touches}) t GROUP BY category_id"""
+
+TOP_CATEGORIES_SQL = """SELECT CAST(row_number() OVER (ORDER BY click_count DESC, order_count DESC, pay_count DESC,
+                                         category_id) AS INTEGER) AS rank,
+       category_id, click_count, order_count, pay_count
+FROM ({stats}) s ORDER BY rank LIMIT 10"""
+
+DAILY_TOP_CATEGORIES_SQL = """SELECT date, rank, category_id, click_count, order_count, pay_count FROM (
+  SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY click_count DESC, order_count DESC,
+                                       pay_count DESC, category_id) AS INTEGER) AS rank,
+         category_id, click_count, order_count, pay_count
+  FROM (SELECT date, category_id, count_if(kind = 'click')::BIGINT AS click_count,
+               count_if(kind = 'order')::BIGINT AS order_count, count_if(kind = 'pay')::BIGINT AS pay_count
+        FROM ({touches}) t WHERE date IS NOT NULL GROUP BY date, category_id) s) r
+WHERE rank <= 10"""
+
+CATEGORY_SERIES_SQL = """SELECT rank, category_id, 'Clicks' AS series, click_count AS value FROM ({top}) a
+UNION ALL SELECT rank, category_id, 'Orders', order_count FROM ({top}) b
+UNION ALL SELECT rank, category_id, 'Payments', pay_count FROM ({top}) c"""
+
+ACTIONS_TOUCHING_CATEGORIES_SQL = """SELECT * FROM actions
+WHERE coalesce(lower(trim(click_category_id, {ws})) IN ({values}), false)
+   OR len(list_filter(order_category_ids, lambda e: lower(trim(e, {ws})) IN ({values}))) > 0
+   OR len(list_filter(pay_category_ids, lambda e: lower(trim(e, {ws})) IN ({values}))) > 0"""

@@ -171,3 +171,69 @@ def _quality_flags(grouped: DataFrame) -> DataFrame:
         date.isNull().alias("bad_date"),
         F.coalesce(utc_day(action_time) != date, F.lit(False)).alias("date_mismatch"),
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB twins, over the loader expressions ``events`` (clean shop events)
+# and the raw ``visit_actions``; used by the tests as independent oracles.
+
+FEED_ACTIONS_SQL = """feed_actions AS (
+  SELECT CAST(event_time AS DATE) AS date, user_id, user_session AS session_id, page AS page_id,
+         event_time AS action_time, CAST(NULL AS VARCHAR) AS search_keyword,
+         CASE WHEN event_type = 'view' THEN cat END AS click_category_id,
+         CASE WHEN event_type = 'view' THEN page END AS click_product_id,
+         CASE WHEN event_type = 'cart' THEN [cat] ELSE CAST([] AS VARCHAR[]) END AS order_category_ids,
+         CASE WHEN event_type = 'cart' THEN [page] ELSE CAST([] AS BIGINT[]) END AS order_product_ids,
+         CASE WHEN event_type = 'purchase' THEN [cat] ELSE CAST([] AS VARCHAR[]) END AS pay_category_ids,
+         CASE WHEN event_type = 'purchase' THEN [page] ELSE CAST([] AS BIGINT[]) END AS pay_product_ids,
+         abs(user_id % 10) + 1 AS city_id
+  FROM (SELECT *, coalesce(category_code, CAST(abs(coalesce(category_id, 0) % 50) + 1 AS VARCHAR)) AS cat,
+               abs(coalesce(product_id, 0) % 200) + 1 AS page
+        FROM events) e)"""
+
+EVENTS_TO_ACTIONS_SQL = "SELECT * FROM feed_actions"
+
+
+def sample_events_sql(rate: float = 0.1, seed: int = 42) -> str:
+    """SQL of the whole-session sample: the 8-hex-digit key compared as fixed-width text."""
+    import math
+
+    threshold = f"{math.ceil(rate * (1 << 32)):08x}"
+    return (f"SELECT * FROM events WHERE user_session IS NOT NULL "
+            f"AND substr(md5('{seed}:' || user_session), 1, 8) < '{threshold}'")
+
+
+DATASET_COUNTS_SQL = """SELECT (SELECT count(*) FROM shop_events)::BIGINT AS raw_rows, count(*)::BIGINT AS clean_rows,
+       count(DISTINCT user_id)::BIGINT AS users, count(DISTINCT user_session)::BIGINT AS sessions
+FROM events"""
+
+DEDUPE_SHOP_EVENTS_SQL = """SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id,
+       user_session, count(*)::BIGINT AS copies
+FROM events GROUP BY ALL"""
+
+
+def _quality_sql() -> str:
+    from clicklens.sources.loaders import sql_clean
+
+    problems = ", ".join(f"({i + 1}, '{p}')" for i, p in enumerate(ACTION_PROBLEMS))
+    return f"""SELECT p.problem, coalesce(c.row_count, 0)::BIGINT AS row_count
+FROM (VALUES {problems}) p(pos, problem)
+LEFT JOIN (
+  SELECT 'no_session' AS problem, count_if(no_session) AS row_count FROM f
+  UNION ALL SELECT 'no_user', count_if(no_user) FROM f
+  UNION ALL SELECT 'no_page', count_if(no_page) FROM f
+  UNION ALL SELECT 'bad_time', count_if(bad_time) FROM f
+  UNION ALL SELECT 'bad_date', count_if(bad_date) FROM f
+  UNION ALL SELECT 'date_mismatch', count_if(date_mismatch) FROM f
+  UNION ALL SELECT 'repeated_row',
+    (SELECT count(*) FROM visit_actions) - (SELECT count(*) FROM (SELECT DISTINCT * FROM visit_actions) d)
+) c ON c.problem = p.problem
+ORDER BY p.pos""".replace("FROM f", f"""FROM (
+    SELECT {sql_clean('session_id')} IS NULL AS no_session, user_id IS NULL AS no_user, page_id IS NULL AS no_page,
+           ts IS NULL AS bad_time, d IS NULL AS bad_date, coalesce(CAST(ts AS DATE) <> d, false) AS date_mismatch
+    FROM (SELECT *, try_strptime({sql_clean('action_time')}, '%Y-%m-%d %H:%M:%S') AS ts,
+                 CAST(try_strptime({sql_clean('date')}, '%Y-%m-%d') AS DATE) AS d
+          FROM visit_actions) r) f""")
+
+
+ACTION_QUALITY_REPORT_SQL = _quality_sql()

@@ -172,3 +172,71 @@ def conversion_report(rates: DataFrame) -> DataFrame:
         (F.col("convert_rate") == F.max("convert_rate").over(everything)).alias("is_best"),
         (F.col("convert_rate") == F.min("convert_rate").over(everything)).alias("is_worst"),
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB twins over a loaded action table named by ``{source}``; used by the
+# tests as independent oracles.
+
+PATH_ROWS_SQL = """SELECT * FROM {source}
+WHERE session_id IS NOT NULL AND page_id IS NOT NULL AND action_time IS NOT NULL"""
+
+PAGE_TRANSITIONS_SQL = """SELECT session_id, action_time, page_id,
+       lag(page_id) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS prev_page
+FROM ({rows}) r"""
+
+PAGE_SESSIONS_SQL = """SELECT page_id, count(DISTINCT session_id)::BIGINT AS sessions FROM ({rows}) r GROUP BY page_id"""
+
+HOP_SESSIONS_SQL = """SELECT prev_page, page_id, count(DISTINCT session_id)::BIGINT AS sessions
+FROM ({transitions}) t WHERE prev_page IS NOT NULL GROUP BY prev_page, page_id"""
+
+
+def page_conversion_sql(flow, source: str = "actions") -> str:
+    """SQL of page conversion along ``flow`` over the action table ``source``."""
+    pairs = ", ".join(f"({p}, {a}, {b})" for p, a, b in flow_pairs(flow))
+    rows = PATH_ROWS_SQL.format(source=source)
+    t = PAGE_TRANSITIONS_SQL.format(rows=rows)
+    return f"""WITH t AS ({t}),
+pairs(position, a, b) AS (VALUES {pairs}),
+v AS (SELECT page_id AS a, count(DISTINCT session_id) AS visits FROM t GROUP BY page_id),
+h AS (SELECT prev_page AS a, page_id AS b, count(DISTINCT session_id) AS hops FROM t
+      WHERE prev_page IS NOT NULL GROUP BY prev_page, page_id)
+SELECT CAST(p.position AS INTEGER) AS position, CAST(p.a AS VARCHAR) || '_' || CAST(p.b AS VARCHAR) AS page_flow,
+       CAST(coalesce(h.hops, 0) AS DOUBLE) / v.visits AS convert_rate
+FROM pairs p JOIN v ON v.a = p.a LEFT JOIN h ON h.a = p.a AND h.b = p.b"""
+
+
+def conversion_by_city_sql(flow) -> str:
+    """SQL of per-city page conversion along ``flow`` over the loaded action log."""
+    pairs = ", ".join(f"({p}, {a}, {b})" for p, a, b in flow_pairs(flow))
+    rows = PATH_ROWS_SQL.format(source="actions")
+    return f"""WITH t AS (
+  SELECT session_id, page_id,
+         lag(page_id) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS prev_page,
+         min(city_id) OVER (PARTITION BY session_id) AS city_id
+  FROM ({rows}) r),
+pairs(position, a, b) AS (VALUES {pairs}),
+v AS (SELECT city_id, page_id AS a, count(DISTINCT session_id) AS visits FROM t GROUP BY city_id, page_id),
+h AS (SELECT city_id, prev_page AS a, page_id AS b, count(DISTINCT session_id) AS hops FROM t
+      WHERE prev_page IS NOT NULL GROUP BY city_id, prev_page, page_id)
+SELECT v.city_id, CAST(p.position AS INTEGER) AS position,
+       CAST(p.a AS VARCHAR) || '_' || CAST(p.b AS VARCHAR) AS page_flow,
+       CAST(coalesce(h.hops, 0) AS DOUBLE) / v.visits AS convert_rate
+FROM pairs p JOIN v ON v.a = p.a LEFT JOIN h ON h.city_id = v.city_id AND h.a = p.a AND h.b = p.b"""
+
+
+CONVERSION_REPORT_SQL = """SELECT position, page_flow, floor(convert_rate * 10000.0 + 0.5) / 100.0 AS rate_percent,
+       convert_rate = max(convert_rate) OVER () AS is_best, convert_rate = min(convert_rate) OVER () AS is_worst
+FROM ({rates}) r"""
+
+TOP_PAGE_PATHS_SQL = """SELECT CAST(row_number() OVER (ORDER BY sessions DESC, occurrences DESC, page_1, page_2, page_3)
+                 AS INTEGER) AS rank, page_1, page_2, page_3, sessions, occurrences
+FROM (
+  SELECT page_1, page_2, page_3, count(DISTINCT session_id)::BIGINT AS sessions, count(*)::BIGINT AS occurrences
+  FROM (SELECT session_id,
+               lag(page_id, 2) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS page_1,
+               lag(page_id, 1) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS page_2,
+               page_id AS page_3
+        FROM ({rows}) r) p
+  WHERE page_1 IS NOT NULL GROUP BY page_1, page_2, page_3) c
+ORDER BY rank LIMIT 20"""

@@ -206,3 +206,63 @@ def step_distribution(stats: DataFrame) -> DataFrame:
     parts = ", ".join(f"{i + 1}, '{lab}', `{col}`" for i, (lab, col) in enumerate(zip(labels, STEP_COLUMNS)))
     stacked = stats.selectExpr(f"stack(6, {parts}) as (position, bucket, sessions)")
     return stacked.select(F.col("position").cast("int"), "bucket", F.col("sessions").cast("bigint"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB twins over a loaded action table named by ``{source}``; used by the
+# tests as independent oracles.
+
+SESSION_METRICS_SQL = """SELECT session_id, min(action_time) AS start_time, max(action_time) AS end_time,
+       coalesce(CAST(epoch(max(action_time)) - epoch(min(action_time)) AS BIGINT), 0) AS visit_length,
+       count(DISTINCT page_id)::BIGINT AS step_length
+FROM {source} WHERE session_id IS NOT NULL GROUP BY session_id"""
+
+
+def histogram_sql() -> str:
+    """SQL select list of the sixteen histogram counts over columns visit_length and step_length."""
+    def bucket(col: str, lo: int, hi: int | None) -> str:
+        cond = f"{col} >= {lo}" + (f" AND {col} <= {hi}" if hi is not None else "")
+        return f"count_if({cond})::BIGINT"
+
+    parts = ["count(*)::BIGINT AS session_count"]
+    parts += [f"{bucket('visit_length', lo, hi)} AS visit_length_{n}" for n, lo, hi in DURATION_BUCKETS]
+    parts += [f"{bucket('step_length', lo, hi)} AS step_length_{n}" for n, lo, hi in STEP_BUCKETS]
+    return ", ".join(parts)
+
+
+SESSION_STATS_SQL = "SELECT " + histogram_sql() + " FROM ({metrics}) m"
+
+DAILY_SESSION_STATS_SQL = ("SELECT CAST(start_time AS DATE) AS day, " + histogram_sql()
+                           + " FROM ({metrics}) m WHERE start_time IS NOT NULL GROUP BY 1")
+
+SESSION_STATS_BY_CITY_SQL = ("SELECT city_id, " + histogram_sql() + """ FROM (
+  SELECT session_id, min(city_id) AS city_id,
+         coalesce(CAST(epoch(max(action_time)) - epoch(min(action_time)) AS BIGINT), 0) AS visit_length,
+         count(DISTINCT page_id)::BIGINT AS step_length
+  FROM actions WHERE session_id IS NOT NULL GROUP BY session_id) m GROUP BY city_id""")
+
+DURATION_DISTRIBUTION_SQL = """SELECT b.position, b.bucket, CASE b.position """ + " ".join(
+    f"WHEN {i + 1} THEN s.{c}" for i, c in enumerate(DURATION_COLUMNS)) + """ END AS sessions,
+  CASE WHEN s.session_count = 0 THEN 0.0 ELSE (CASE b.position """ + " ".join(
+    f"WHEN {i + 1} THEN s.{c}" for i, c in enumerate(DURATION_COLUMNS)) + """ END)::DOUBLE / s.session_count END AS share
+FROM ({stats}) s, (VALUES (1, '1-3s'), (2, '4-6s'), (3, '7-9s'), (4, '10-30s'), (5, '30-60s'), (6, '1-3m'),
+                  (7, '3-10m'), (8, '10-30m'), (9, '>30m')) b(position, bucket)
+ORDER BY b.position"""
+
+STEP_DISTRIBUTION_SQL = """SELECT b.position, b.bucket, CASE b.position """ + " ".join(
+    f"WHEN {i + 1} THEN s.{c}" for i, c in enumerate(STEP_COLUMNS)) + """ END AS sessions
+FROM ({stats}) s, (VALUES (1, '1-3'), (2, '4-6'), (3, '7-9'), (4, '10-30'), (5, '30-60'), (6, '>60')) b(position, bucket)
+ORDER BY b.position"""
+
+COHORT_ACTIONS_SQL = """SELECT * FROM actions WHERE user_id IN (
+  SELECT user_id FROM users
+  WHERE age BETWEEN 18 AND 60 AND lower(trim(sex, {ws})) = 'female'
+    AND professional IN ('engineer', 'teacher', 'nurse') AND city IN ('Qarvessa', 'Lunmere', 'Vedaro'))"""
+
+MATCHING_SESSIONS_SQL = """SELECT * FROM actions WHERE session_id IN (
+  SELECT session_id FROM actions
+  WHERE search_keyword IN ('thermos', 'kettle', 'teapot') OR click_category_id IN ('1', '2', '3', '4', '5'))"""
+
+LONG_SESSIONS_SQL = """SELECT user_session, min(user_id) AS user_id, count(*)::BIGINT AS events,
+       min(event_time) AS first_time, max(event_time) AS last_time, count_if(coalesce(event_type = 'view', false))::BIGINT AS views
+FROM events WHERE user_session IS NOT NULL GROUP BY user_session HAVING count(*) > 1000"""

@@ -145,3 +145,63 @@ def cart_abandonment(events: DataFrame, category_buckets: int = CATEGORY_BUCKETS
         F.count_if(~F.col("bought")).cast("bigint").alias("abandoned_sessions"))
     return out.select("category", "carting_sessions", "abandoned_sessions",
                       safe_ratio("abandoned_sessions", "carting_sessions").alias("abandon_rate"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB twins over the clean shop events ``events``; used by the tests as
+# independent oracles.
+
+_SQL_CATEGORY = "coalesce(category_code, CAST(abs(coalesce(category_id, 0) % 50) + 1 AS VARCHAR))"
+_SQL_MONEY = "coalesce(CAST(price AS DECIMAL(18, 2)), 0)"
+
+DAILY_ACTIVE_USERS_SQL = f"""SELECT CAST(event_time AS DATE) AS day, count(*)::BIGINT AS events,
+       count(DISTINCT user_id)::BIGINT AS active_users,
+       count(DISTINCT CASE WHEN event_type = 'purchase' THEN user_id END)::BIGINT AS buyers,
+       CAST(sum(CASE WHEN event_type = 'purchase' THEN {_SQL_MONEY} ELSE 0 END) AS DOUBLE) AS revenue
+FROM events GROUP BY 1"""
+
+REVENUE_BY_CATEGORY_DAY_SQL = f"""SELECT CAST(event_time AS DATE) AS day, {_SQL_CATEGORY} AS category,
+       count(*)::BIGINT AS purchases, CAST(sum({_SQL_MONEY}) AS DOUBLE) AS revenue,
+       count(DISTINCT user_id)::BIGINT AS buyers
+FROM events WHERE event_type = 'purchase' GROUP BY 1, 2"""
+
+REPEAT_BUYERS_SQL = f"""SELECT user_id, count(DISTINCT CAST(event_time AS DATE))::BIGINT AS purchase_days,
+       min(CAST(event_time AS DATE)) AS first_day, max(CAST(event_time AS DATE)) AS last_day,
+       count(*)::BIGINT AS purchases, CAST(sum({_SQL_MONEY}) AS DOUBLE) AS total_spend
+FROM events WHERE event_type = 'purchase' AND user_id IS NOT NULL GROUP BY user_id
+HAVING count(DISTINCT CAST(event_time AS DATE)) >= 2"""
+
+HOURLY_TRAFFIC_PROFILE_SQL = """SELECT CAST(hour(event_time) AS INTEGER) AS hour, event_type, count(*)::BIGINT AS events,
+       count(DISTINCT user_id)::BIGINT AS users
+FROM events WHERE event_type IN ('view', 'cart', 'purchase') GROUP BY 1, 2"""
+
+NEW_USERS_PER_DAY_SQL = """WITH d AS (SELECT DISTINCT user_id, CAST(event_time AS DATE) AS day FROM events
+           WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, min(day) AS first_day FROM d GROUP BY user_id)
+SELECT d.day, count_if(d.day = f.first_day)::BIGINT AS new_users,
+       count_if(d.day > f.first_day)::BIGINT AS returning_users
+FROM d JOIN f USING (user_id) GROUP BY d.day"""
+
+BRAND_REVENUE_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY revenue_exact DESC, brand) AS INTEGER) AS rank, brand,
+       CAST(revenue_exact AS DOUBLE) AS revenue, purchases, buyers
+FROM (SELECT brand, sum({_SQL_MONEY}) AS revenue_exact, count(*)::BIGINT AS purchases,
+             count(DISTINCT user_id)::BIGINT AS buyers
+      FROM events WHERE event_type = 'purchase' AND brand IS NOT NULL GROUP BY brand) b
+ORDER BY rank LIMIT 20"""
+
+CATEGORY_FUNNEL_SQL = f"""SELECT category, viewers, carters, buyers,
+       CASE WHEN viewers = 0 THEN NULL ELSE CAST(carters AS DOUBLE) / viewers END AS cart_rate,
+       CASE WHEN carters = 0 THEN NULL ELSE CAST(buyers AS DOUBLE) / carters END AS buy_rate
+FROM (SELECT {_SQL_CATEGORY} AS category,
+             count(DISTINCT CASE WHEN event_type = 'view' THEN user_id END)::BIGINT AS viewers,
+             count(DISTINCT CASE WHEN event_type = 'cart' THEN user_id END)::BIGINT AS carters,
+             count(DISTINCT CASE WHEN event_type = 'purchase' THEN user_id END)::BIGINT AS buyers
+      FROM events WHERE user_id IS NOT NULL AND event_type IN ('view', 'cart', 'purchase') GROUP BY 1) c"""
+
+CART_ABANDONMENT_SQL = f"""SELECT category, count(*)::BIGINT AS carting_sessions,
+       count_if(NOT bought)::BIGINT AS abandoned_sessions,
+       CAST(count_if(NOT bought) AS DOUBLE) / count(*) AS abandon_rate
+FROM (SELECT {_SQL_CATEGORY} AS category, user_session, bool_or(event_type = 'cart') AS carted,
+             bool_or(event_type = 'purchase') AS bought
+      FROM events WHERE user_session IS NOT NULL AND event_type IN ('cart', 'purchase') GROUP BY 1, 2) s
+WHERE carted GROUP BY category"""

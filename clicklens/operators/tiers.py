@@ -103,3 +103,38 @@ def tiers_by_city(tiers: DataFrame, users: DataFrame) -> DataFrame:
     joined = tiers.join(users.select("user_id", "city"), "user_id")
     return (joined.groupBy("city", "user_level")
             .agg(F.count(F.lit(1)).cast("bigint").alias("users"), _avg_spend().alias("avg_spend")))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB twins over the clean shop events ``events`` and the loaded action
+# log ``actions``; used by the tests as independent oracles.
+
+USER_FEATURES_SQL = """SELECT user_id, count_if(coalesce(event_type = 'view', false))::BIGINT AS views,
+       count_if(coalesce(event_type = 'cart', false))::BIGINT AS carts, count_if(coalesce(event_type = 'purchase', false))::BIGINT AS purchases,
+       CAST(sum(CASE WHEN event_type = 'purchase' THEN coalesce(CAST(price AS DECIMAL(18, 2)), 0) ELSE 0 END)
+            AS DOUBLE) AS total_spend,
+       count(DISTINCT CAST(event_time AS DATE))::BIGINT AS active_days,
+       count(DISTINCT user_session)::BIGINT AS sessions
+FROM events WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+USER_FEATURES_FROM_ACTIONS_SQL = """SELECT user_id, count(DISTINCT page_id)::BIGINT AS views,
+       count_if(len(order_product_ids) > 0)::BIGINT AS carts, count_if(len(pay_product_ids) > 0)::BIGINT AS purchases,
+       0.0::DOUBLE AS total_spend
+FROM actions WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+USER_TIERS_SQL = """SELECT user_id, CASE
+    WHEN purchases >= 5 {vip_spend} THEN 'VIP'
+    WHEN purchases >= 2 THEN '高价值'
+    WHEN carts >= 1 AND purchases = 0 THEN '潜力'
+    WHEN views >= 3 AND purchases = 0 THEN '普通'
+    ELSE '沉默' END AS user_level, total_spend
+FROM ({features}) f"""
+
+TIER_STATS_SQL = """SELECT user_level, count(*)::BIGINT AS user_count,
+       CAST(round(CAST(sum(CAST(total_spend AS DECIMAL(18, 2))) AS DECIMAL(38, 6)) / count(*), 2) AS DOUBLE)
+         AS avg_spend
+FROM ({tiers}) t GROUP BY user_level"""
+
+TIER_DISTRIBUTION_SQL = """SELECT user_level, user_count AS users,
+       CAST(user_count AS DOUBLE) / sum(user_count) OVER () AS share
+FROM ({stats}) s"""

@@ -121,3 +121,62 @@ __all__ = [
     "load_visit_actions",
     "load_user_profiles",
 ]
+
+
+# ---------------------------------------------------------------------------
+# DuckDB twins of the loaders, as common table expressions over the raw
+# tables. Tests run them as an independent check of the Spark loaders.
+
+# SQL text of the white space set trimmed from exported text.
+SQL_WHITESPACE = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+
+
+def sql_clean(expr: str) -> str:
+    """SQL for trimmed text with blank turned into NULL."""
+    return f"nullif(trim({expr}, {SQL_WHITESPACE}), '')"
+
+
+def sql_split_ids(expr: str) -> str:
+    """SQL splitting a comma-joined list into trimmed, non-empty elements."""
+    return (f"list_filter(list_transform(string_split(coalesce({expr}, ''), ','), "
+            f"lambda e: trim(e, {SQL_WHITESPACE})), lambda e: e <> '')")
+
+
+def sql_split_longs(expr: str) -> str:
+    """SQL splitting a comma-joined list into its whole-number elements."""
+    return (f"list_transform(list_filter({sql_split_ids(expr)}, lambda e: regexp_full_match(e, '[+-]?[0-9]+')), "
+            f"lambda e: CAST(e AS BIGINT))")
+
+
+LOADED_SHOP_EVENTS_SQL = f"""events AS (
+  SELECT * FROM (
+    SELECT try_strptime(substr({sql_clean('event_time')}, 1, 19), '%Y-%m-%d %H:%M:%S') AS event_time,
+           {sql_clean('event_type')} AS event_type, product_id, category_id,
+           {sql_clean('category_code')} AS category_code, {sql_clean('brand')} AS brand, price, user_id,
+           {sql_clean('user_session')} AS user_session
+    FROM shop_events) t
+  WHERE event_time IS NOT NULL AND user_id IS NOT NULL)"""
+
+LOADED_VISIT_ACTIONS_SQL = f"""actions AS (
+  SELECT CAST(try_strptime({sql_clean('date')}, '%Y-%m-%d') AS DATE) AS date, user_id,
+         {sql_clean('session_id')} AS session_id, page_id,
+         try_strptime({sql_clean('action_time')}, '%Y-%m-%d %H:%M:%S') AS action_time,
+         {sql_clean('search_keyword')} AS search_keyword,
+         CASE WHEN {sql_clean('click_category_id')} <> '-1' THEN {sql_clean('click_category_id')} END
+           AS click_category_id,
+         CASE WHEN click_product_id <> -1 THEN click_product_id END AS click_product_id,
+         {sql_split_ids('order_category_ids')} AS order_category_ids,
+         {sql_split_longs('order_product_ids')} AS order_product_ids,
+         {sql_split_ids('pay_category_ids')} AS pay_category_ids,
+         {sql_split_longs('pay_product_ids')} AS pay_product_ids,
+         city_id
+  FROM visit_actions)"""
+
+LOADED_USER_PROFILES_SQL = f"""users AS (
+  SELECT DISTINCT user_id, {sql_clean('username')} AS username, {sql_clean('name')} AS name, age,
+         {sql_clean('professional')} AS professional, {sql_clean('city')} AS city, {sql_clean('sex')} AS sex
+  FROM user_profiles)"""
+
+LOAD_SHOP_EVENTS_SQL = "SELECT * FROM events"
+LOAD_VISIT_ACTIONS_SQL = "SELECT * FROM actions"
+LOAD_USER_PROFILES_SQL = "SELECT * FROM users"
