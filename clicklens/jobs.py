@@ -337,3 +337,118 @@ def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_products(Tables(spark, tables_dir).shop_events())
+
+
+# ---------------------------------------------------------------- task runs
+
+# Task ids of the standard task table, by analysis.
+SESSION_TASK, TOP10_TASK, RANDOM_TASK, PROFILE_TASK, ASSOCIATION_TASK = 1, 2, 3, 4, 5
+# The shop-feed session run is stored under its own id, outside the task table.
+FEED_SESSION_TASK = 0
+FEED_SESSION_SETTINGS = dict(start_date="2024-03-01", end_date="2024-03-15", min_age=40, sex="male",
+                             category_ids=["7", "8", "9"], page_flow=[1, 2, 3])
+DATABASE_URL = "jdbc:derby:memory:clicklens_results;create=true"
+
+
+def _task_inputs(spark: SparkSession, tables_dir: str):
+    """A fresh result store holding the delivered results, and the task runners' inputs."""
+    from clicklens.plans.tasks import TaskInputs
+    from clicklens.sources.results import ResultStore
+
+    ensure_checkpoint_dir(spark)
+    t = Tables(spark, tables_dir)
+    store = ResultStore(spark, new_run_dir(spark, "results"))
+    store.seed("top_category_results", t.top_category_results())
+    store.seed("page_rate_results", t.page_rate_results())
+    return TaskInputs(spark=spark, tasks=t.analysis_tasks(), store=store, actions=t.visit_actions(),
+                      users=t.user_profiles(), events=t.shop_events())
+
+
+def run_session_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from clicklens.plans import tasks as runners
+
+    return runners.run_session_task(_task_inputs(spark, tables_dir), SESSION_TASK)
+
+
+def run_top10_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from clicklens.plans import tasks as runners
+
+    return runners.run_top10_task(_task_inputs(spark, tables_dir), TOP10_TASK)
+
+
+def run_random_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from clicklens.plans import tasks as runners
+
+    return runners.run_random_task(_task_inputs(spark, tables_dir), RANDOM_TASK)
+
+
+def run_profile_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from clicklens.plans import tasks as runners
+
+    return runners.run_profile_task(_task_inputs(spark, tables_dir), PROFILE_TASK)
+
+
+def run_association_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from clicklens.plans import tasks as runners
+
+    return runners.run_association_task(_task_inputs(spark, tables_dir), ASSOCIATION_TASK)
+
+
+def run_pending_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from clicklens.plans import tasks as runners
+
+    return runners.run_pending_tasks(_task_inputs(spark, tables_dir))
+
+
+def resume_interrupted_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from clicklens.plans import tasks as runners
+
+    return runners.resume_interrupted_tasks(_task_inputs(spark, tables_dir))
+
+
+def run_feed_session_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from clicklens.plans import tasks as runners
+    from clicklens.plans.params import TaskSettings
+
+    settings = TaskSettings(task_id=FEED_SESSION_TASK, **FEED_SESSION_SETTINGS)
+    return runners.run_feed_session_task(_task_inputs(spark, tables_dir), settings)
+
+
+def replace_task_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace task 2's stored top categories with a fresh run; return the whole store."""
+    from clicklens.plans import tasks as runners
+
+    inputs = _task_inputs(spark, tables_dir)
+    runners.run_top10_task(inputs, TOP10_TASK)
+    return inputs.store.read("top_category_results")
+
+
+def upsert_page_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge task 1's fresh page rates into the stored rates by key; return the whole store."""
+    from clicklens.operators import paths as path_ops
+    from clicklens.operators.sessions import filter_dates
+
+    inputs = _task_inputs(spark, tables_dir)
+    s = inputs.settings(SESSION_TASK)
+    rates = path_ops.page_conversion(filter_dates(inputs.actions, s.start_date, s.end_date), s.page_flow)
+    inputs.store.upsert("page_rate_results", SESSION_TASK, rates.select("page_flow", "convert_rate"),
+                        ["page_flow"])
+    return inputs.store.read("page_rate_results")
+
+
+def read_task_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task 1's stored top categories in rank order, selected at the scan."""
+    from clicklens.plans import tasks as runners
+
+    return runners.read_task_results(Tables(spark, tables_dir).top_category_results(), SESSION_TASK)
+
+
+def export_results_to_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the stored top categories into a keyed database table and read it back.
+
+    Uses an in-process Derby database; a deployment passes its own JDBC URL
+    to :func:`clicklens.sources.jdbc.export_top_categories`.
+    """
+    from clicklens.sources.jdbc import export_top_categories
+
+    return export_top_categories(Tables(spark, tables_dir).top_category_results(), DATABASE_URL)
