@@ -452,3 +452,65 @@ def export_results_to_database(spark: SparkSession, tables_dir: str) -> DataFram
     from clicklens.sources.jdbc import export_top_categories
 
     return export_top_categories(Tables(spark, tables_dir).top_category_results(), DATABASE_URL)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    run = new_run_dir(spark, job)
+    return f"{run}/out", f"{run}/checkpoint"
+
+
+def _shop_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from clicklens.streaming.jobs import read_stream
+
+    return read_stream(spark, Tables(spark, tables_dir).path("shop_events"), schemas.RAW_SHOP_EVENTS)
+
+
+def _action_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from clicklens.streaming.jobs import read_stream
+
+    return read_stream(spark, Tables(spark, tables_dir).path("visit_actions"), schemas.RAW_VISIT_ACTIONS)
+
+
+def stream_ingest_shop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw feed into clean events and the quarantine; return the clean events."""
+    from clicklens.streaming import jobs as streams
+
+    out, ck = _stream_dirs(spark, "stream_ingest")
+    return streams.ingest_shop_events(_shop_stream(spark, tables_dir), out, ck).finish()
+
+
+def stream_dedupe_shop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from clicklens.streaming import jobs as streams
+
+    out, ck = _stream_dirs(spark, "stream_dedupe")
+    return streams.dedupe_shop_events(_shop_stream(spark, tables_dir), out, ck).finish()
+
+
+def stream_category_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from clicklens.streaming import jobs as streams
+
+    out, ck = _stream_dirs(spark, "stream_category_stats")
+    return streams.category_stats(_action_stream(spark, tables_dir), out, ck).finish()
+
+
+def stream_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from clicklens.streaming import jobs as streams
+
+    out, ck = _stream_dirs(spark, "stream_session_stats")
+    return streams.session_stats(_action_stream(spark, tables_dir), out, ck).finish()
+
+
+def stream_hourly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from clicklens.streaming import jobs as streams
+
+    out, ck = _stream_dirs(spark, "stream_hourly_active_users")
+    return streams.hourly_active_users(_shop_stream(spark, tables_dir), out, ck).finish()
+
+
+def stream_tier_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from clicklens.streaming import jobs as streams
+
+    out, ck = _stream_dirs(spark, "stream_tier_stats")
+    return streams.tier_stats(_shop_stream(spark, tables_dir), out, ck).finish()
