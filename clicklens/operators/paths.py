@@ -71,36 +71,50 @@ def flow_pairs(flow: Sequence[int | None]) -> list[tuple[int, int, int]]:
     return sorted(((pos, a, b) for (a, b), pos in seen.items()))
 
 
-def _flow_counts(transitions: DataFrame, pairs: list[tuple[int, int, int]], group_cols: Sequence[str]) -> DataFrame:
-    """Distinct sessions per flow source page (``b`` NULL) and per flow hop, in one aggregate."""
-    sources = sorted({a for _, a, _ in pairs})
-    hop_keys = sorted({f"{a}_{b}" for _, a, b in pairs})
+def _flow_marks(transitions: DataFrame, pairs: list[tuple[int, int, int]]) -> DataFrame:
+    """One mark per (flow position, kind, session): the session visited A or hopped A to B.
+
+    Each transition looks up, in two small literal maps, the flow positions
+    whose source page is its page (a visit of A) and whose pair is its
+    (previous page, page) hop; only rows that touch the flow survive.
+    """
+    by_source: dict[int, list[int]] = {}
+    by_hop: dict[str, list[int]] = {}
+    for pos, a, b in pairs:
+        by_source.setdefault(a, []).append(pos)
+        by_hop.setdefault(f"{a}_{b}", []).append(pos)
+
+    def literal_map(d: dict) -> F.Column:
+        return F.create_map(*[x for k, v in sorted(d.items()) for x in (F.lit(k), F.array(*[F.lit(p) for p in v]))])
+
+    no_positions = F.array().cast("array<int>")
     hop_key = F.concat_ws("_", F.col("prev_page").cast("string"), F.col("page_id").cast("string"))
-    visit = F.when(F.col("page_id").isin(*sources),
-                   F.struct(F.col("page_id").alias("a"), F.lit(None).cast("bigint").alias("b")))
-    hop = F.when(F.col("prev_page").isNotNull() & hop_key.isin(*hop_keys),
-                 F.struct(F.col("prev_page").alias("a"), F.col("page_id").alias("b")))
-    relevant = transitions.where(F.col("page_id").isin(*sources) | F.col("prev_page").isin(*sources))
-    marks = relevant.select(*group_cols, "session_id", F.explode(F.array(visit, hop)).alias("m"))
-    marks = marks.where(F.col("m").isNotNull()).select(*group_cols, "session_id", "m.a", "m.b")
-    return marks.groupBy(*group_cols, "a", "b").agg(F.countDistinct("session_id").alias("sessions"))
-
-
-def _rates(counts: DataFrame, pairs: list[tuple[int, int, int]], group_cols: Sequence[str]) -> DataFrame:
-    spark = counts.sparkSession
-    pair_df = spark.createDataFrame(pairs, "position int, a bigint, b bigint")
-    visits = counts.where(F.col("b").isNull()).select(*group_cols, "a", F.col("sessions").alias("visits"))
-    hops = counts.where(F.col("b").isNotNull()).select(*group_cols, "a", "b", F.col("sessions").alias("hops"))
-    # The pair table has one row per adjacent pair of the flow: its size is
-    # bounded by the flow parameter, so broadcasting it is safe.
-    base = visits.join(F.broadcast(pair_df), "a")
-    joined = base.join(hops, [*group_cols, "a", "b"], "left")
-    rate = (F.coalesce(F.col("hops"), F.lit(0)).cast("double") / F.col("visits").cast("double"))
-    return joined.select(
+    visit_pos = F.coalesce(F.element_at(literal_map(by_source), F.col("page_id")), no_positions)
+    hop_pos = F.when(F.col("prev_page").isNotNull(),
+                     F.coalesce(F.element_at(literal_map(by_hop), hop_key), no_positions)).otherwise(no_positions)
+    marks = F.concat(F.transform(visit_pos, lambda p: F.struct(p.alias("position"), F.lit(False).alias("hop"))),
+                     F.transform(hop_pos, lambda p: F.struct(p.alias("position"), F.lit(True).alias("hop"))))
+    relevant = transitions.where(F.col("page_id").isin(*sorted(by_source)) | F.col("prev_page").isin(*sorted(by_source)))
+    return relevant.select(*[c for c in transitions.columns if c == "city_id"], "session_id", F.inline(marks))
+
+
+def _rates(marks: DataFrame, pairs: list[tuple[int, int, int]], group_cols: Sequence[str]) -> DataFrame:
+    """Rates per flow position from distinct session marks: hop sessions over visit sessions.
+
+    Marks are de-duplicated per (position, kind, session) with map-side
+    combining, so a session with many rows adds at most one row per task;
+    a hop of A to B implies a visit of A, so every position with marks has
+    visits.
+    """
+    flows = F.create_map(*[x for pos, a, b in pairs for x in (F.lit(pos), F.lit(f"{a}_{b}"))])
+    distinct = marks.select(*group_cols, "position", "hop", "session_id").distinct()
+    counted = distinct.groupBy(*group_cols, "position").agg(
+        F.count_if(~F.col("hop")).alias("visits"), F.count_if(F.col("hop")).alias("hops"))
+    return counted.where(F.col("visits") > 0).select(
         *group_cols,
         F.col("position").cast("int"),
-        F.concat_ws("_", F.col("a").cast("string"), F.col("b").cast("string")).alias("page_flow"),
-        rate.alias("convert_rate"),
+        F.element_at(flows, F.col("position")).alias("page_flow"),
+        (F.col("hops").cast("double") / F.col("visits").cast("double")).alias("convert_rate"),
     )
 
 
@@ -113,8 +127,8 @@ def page_conversion(actions: DataFrame, flow: Sequence[int | None], tiebreak: st
     pairs = flow_pairs(flow)
     if not pairs:
         return actions.sparkSession.createDataFrame([], CONVERSION_SCHEMA)
-    counts = _flow_counts(page_transitions(actions, tiebreak), pairs, [])
-    return _rates(counts, pairs, []).select("position", "page_flow", "convert_rate")
+    marks = _flow_marks(page_transitions(actions, tiebreak), pairs)
+    return _rates(marks, pairs, []).select("position", "page_flow", "convert_rate")
 
 
 def conversion_by_city(actions: DataFrame, flow: Sequence[int | None], tiebreak: str = "page_id") -> DataFrame:
@@ -132,8 +146,8 @@ def conversion_by_city(actions: DataFrame, flow: Sequence[int | None], tiebreak:
     rows = _path_rows(actions).select("session_id", "action_time", "page_id", "city_id")
     t = rows.select("session_id", "page_id", F.lag("page_id").over(w).alias("prev_page"),
                     F.min("city_id").over(whole).alias("city_id"))
-    counts = _flow_counts(t, pairs, ["city_id"])
-    return _rates(counts, pairs, ["city_id"]).select("city_id", "position", "page_flow", "convert_rate")
+    marks = _flow_marks(t, pairs)
+    return _rates(marks, pairs, ["city_id"]).select("city_id", "position", "page_flow", "convert_rate")
 
 
 def top_page_paths(actions: DataFrame, k: int = TOP_PATHS, tiebreak: str = "page_id") -> DataFrame:
