@@ -1,9 +1,10 @@
 """Page paths: transitions, page and hop session counts, conversion along a flow.
 
-One window over each session in time order supplies the previous page (and
-the one before it, for three-page paths). Every metric over a flow is then
-one hash aggregate over an ``inline`` of the rows that matter to the flow, so
-the plan does not grow with the flow's length.
+Each session's rows in time order supply the previous page (and the one
+before it, for three-page paths), computed so that very long sessions are
+split across tasks. Every metric over a flow is then one de-duplication and
+one small aggregate over the rows that touch the flow, so the plan does not
+grow with the flow's length.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clicklens.operators.ordering import session_lags
+
 TOP_PATHS = 20
 
 CONVERSION_SCHEMA = T.StructType([
@@ -23,8 +26,8 @@ CONVERSION_SCHEMA = T.StructType([
 ])
 
 
-def _session_order(tiebreak: str = "page_id") -> Window:
-    return Window.partitionBy("session_id").orderBy(F.col("action_time").asc(), F.col(tiebreak).asc())
+def _order_cols(tiebreak: str = "page_id") -> tuple[str, ...]:
+    return ("action_time",) if tiebreak == "action_time" else ("action_time", tiebreak)
 
 
 def _path_rows(actions: DataFrame) -> DataFrame:
@@ -32,17 +35,17 @@ def _path_rows(actions: DataFrame) -> DataFrame:
                          & F.col("action_time").isNotNull())
 
 
-def page_transitions(actions: DataFrame, tiebreak: str = "page_id", extra_cols: Sequence[str] = ()) -> DataFrame:
+def page_transitions(actions: DataFrame, tiebreak: str = "page_id") -> DataFrame:
     """Each page visit with the page visited just before it in the same session.
 
     Rows need a session, a page and a time. Ties in time are broken by
-    ``tiebreak``; repeated rows stay, so a copy follows its original. Only
-    the columns the window needs are carried into its shuffle.
+    ``tiebreak``; repeated rows stay, so a copy follows its original. The
+    previous page comes from :func:`~clicklens.operators.ordering.session_lags`,
+    which splits very long sessions across tasks.
     """
-    rows = _path_rows(actions).select("session_id", "action_time", "page_id", *extra_cols)
-    w = _session_order(tiebreak)
-    return rows.withColumn("prev_page", F.lag("page_id").over(w)).select(
-        "session_id", "action_time", "page_id", "prev_page", *extra_cols)
+    rows = _path_rows(actions).select("session_id", "action_time", "page_id")
+    lagged = session_lags(rows, "page_id", 1, order=_order_cols(tiebreak))
+    return lagged.select("session_id", "action_time", "page_id", F.col("lag_1").alias("prev_page"))
 
 
 def page_sessions(actions: DataFrame) -> DataFrame:
@@ -95,19 +98,24 @@ def _flow_marks(transitions: DataFrame, pairs: list[tuple[int, int, int]]) -> Da
     marks = F.concat(F.transform(visit_pos, lambda p: F.struct(p.alias("position"), F.lit(False).alias("hop"))),
                      F.transform(hop_pos, lambda p: F.struct(p.alias("position"), F.lit(True).alias("hop"))))
     relevant = transitions.where(F.col("page_id").isin(*sorted(by_source)) | F.col("prev_page").isin(*sorted(by_source)))
-    return relevant.select(*[c for c in transitions.columns if c == "city_id"], "session_id", F.inline(marks))
+    return relevant.select("session_id", F.inline(marks))
 
 
-def _rates(marks: DataFrame, pairs: list[tuple[int, int, int]], group_cols: Sequence[str]) -> DataFrame:
+def _rates(marks: DataFrame, pairs: list[tuple[int, int, int]], session_groups: DataFrame | None = None,
+           group_cols: Sequence[str] = ()) -> DataFrame:
     """Rates per flow position from distinct session marks: hop sessions over visit sessions.
 
     Marks are de-duplicated per (position, kind, session) with map-side
-    combining, so a session with many rows adds at most one row per task;
-    a hop of A to B implies a visit of A, so every position with marks has
-    visits.
+    combining, so a session with many rows adds at most one row per task.
+    ``session_groups`` (one row per session) splits the rates by its
+    ``group_cols``; it is joined onto the de-duplicated marks, not onto the
+    rows. A hop of A to B implies a visit of A, so every position with marks
+    has visits.
     """
     flows = F.create_map(*[x for pos, a, b in pairs for x in (F.lit(pos), F.lit(f"{a}_{b}"))])
-    distinct = marks.select(*group_cols, "position", "hop", "session_id").distinct()
+    distinct = marks.select("position", "hop", "session_id").distinct()
+    if session_groups is not None:
+        distinct = distinct.join(session_groups, "session_id")
     counted = distinct.groupBy(*group_cols, "position").agg(
         F.count_if(~F.col("hop")).alias("visits"), F.count_if(F.col("hop")).alias("hops"))
     return counted.where(F.col("visits") > 0).select(
@@ -128,38 +136,31 @@ def page_conversion(actions: DataFrame, flow: Sequence[int | None], tiebreak: st
     if not pairs:
         return actions.sparkSession.createDataFrame([], CONVERSION_SCHEMA)
     marks = _flow_marks(page_transitions(actions, tiebreak), pairs)
-    return _rates(marks, pairs, []).select("position", "page_flow", "convert_rate")
+    return _rates(marks, pairs).select("position", "page_flow", "convert_rate")
 
 
 def conversion_by_city(actions: DataFrame, flow: Sequence[int | None], tiebreak: str = "page_id") -> DataFrame:
     """Page conversion per city, each session belonging to the smallest ``city_id`` of its rows.
 
-    The session's city comes from the same window partitioning as the
-    previous page, so it costs no extra shuffle.
+    The session's city is a per-session aggregate (combined map-side, so a
+    long session costs one partial row per task), joined onto the
+    de-duplicated flow marks rather than onto every row.
     """
     pairs = flow_pairs(flow)
     schema = T.StructType([T.StructField("city_id", T.LongType()), *CONVERSION_SCHEMA.fields])
     if not pairs:
         return actions.sparkSession.createDataFrame([], schema)
-    w = _session_order(tiebreak)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = _path_rows(actions).select("session_id", "action_time", "page_id", "city_id")
-    t = rows.select("session_id", "page_id", F.lag("page_id").over(w).alias("prev_page"),
-                    F.min("city_id").over(whole).alias("city_id"))
-    marks = _flow_marks(t, pairs)
-    return _rates(marks, pairs, ["city_id"]).select("city_id", "position", "page_flow", "convert_rate")
+    cities = (_path_rows(actions).groupBy("session_id").agg(F.min("city_id").alias("city_id")))
+    marks = _flow_marks(page_transitions(actions, tiebreak), pairs)
+    return _rates(marks, pairs, cities, ["city_id"]).select("city_id", "position", "page_flow", "convert_rate")
 
 
 def top_page_paths(actions: DataFrame, k: int = TOP_PATHS, tiebreak: str = "page_id") -> DataFrame:
     """The ``k`` most common three-page paths: by sessions, then occurrences, then pages."""
-    w = _session_order(tiebreak)
     rows = _path_rows(actions).select("session_id", "action_time", "page_id")
-    paths = rows.select(
-        "session_id",
-        F.lag("page_id", 2).over(w).alias("page_1"),
-        F.lag("page_id", 1).over(w).alias("page_2"),
-        F.col("page_id").alias("page_3"),
-    ).where(F.col("page_1").isNotNull())
+    lagged = session_lags(rows, "page_id", 2, order=_order_cols(tiebreak))
+    paths = lagged.select("session_id", F.col("lag_2").alias("page_1"), F.col("lag_1").alias("page_2"),
+                          F.col("page_id").alias("page_3")).where(F.col("page_1").isNotNull())
     counted = paths.groupBy("page_1", "page_2", "page_3").agg(
         F.countDistinct("session_id").cast("bigint").alias("sessions"),
         F.count(F.lit(1)).cast("bigint").alias("occurrences"),
