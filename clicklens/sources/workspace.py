@@ -8,6 +8,7 @@ anything it did not create.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,11 +17,19 @@ WORKSPACE_ROOT = "clicklens"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session."""
+    """The shared checkpoint folder named by the session.
+
+    A cluster must name one (``spark.checkpoint.dir``). Only a local-mode
+    session, where driver and executors share one machine, gets a fresh
+    scratch folder when it names none.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "No shared folder configured: set spark.checkpoint.dir to a location all executors can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder configured: set spark.checkpoint.dir to a location all executors can reach")
+        base = tempfile.mkdtemp(prefix="clicklens-")
+        spark.conf.set("spark.checkpoint.dir", base)
     return base.rstrip("/")
 
 
