@@ -361,7 +361,7 @@ def _task_inputs(spark: SparkSession, tables_dir: str):
     store.seed("top_category_results", t.top_category_results())
     store.seed("page_rate_results", t.page_rate_results())
     return TaskInputs(spark=spark, tasks=t.analysis_tasks(), store=store, actions=t.visit_actions(),
-                      users=t.user_profiles(), events=t.shop_events())
+                      users=t.user_profiles(), events=t.shop_events(), actions_between=t.visit_actions_between)
 
 
 def run_session_task(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,11 +426,10 @@ def replace_task_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_page_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge task 1's fresh page rates into the stored rates by key; return the whole store."""
     from clicklens.operators import paths as path_ops
-    from clicklens.operators.sessions import filter_dates
 
     inputs = _task_inputs(spark, tables_dir)
     s = inputs.settings(SESSION_TASK)
-    rates = path_ops.page_conversion(filter_dates(inputs.actions, s.start_date, s.end_date), s.page_flow)
+    rates = path_ops.page_conversion(inputs.dated_actions(s), s.page_flow)
     inputs.store.upsert("page_rate_results", SESSION_TASK, rates.select("page_flow", "convert_rate"),
                         ["page_flow"])
     return inputs.store.read("page_rate_results")

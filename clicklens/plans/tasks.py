@@ -15,6 +15,7 @@ submits.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,14 @@ class TaskInputs:
     actions: DataFrame | None = None
     users: DataFrame | None = None
     events: DataFrame | None = None
+    actions_between: Callable[[object, object], DataFrame] | None = None
+
+    def dated_actions(self, s: TaskSettings) -> DataFrame:
+        """Actions dated within the task's bounds, through ``actions_between`` when given
+        (which can skip files at the scan), else by filtering ``actions``."""
+        if self.actions_between is not None:
+            return self.actions_between(s.start_date, s.end_date)
+        return sessions.filter_dates(self.actions, s.start_date, s.end_date)
 
     def current_tasks(self) -> DataFrame:
         return self.store.tasks(self.tasks)
@@ -78,13 +87,13 @@ def _tracked(inputs: TaskInputs, task_id: int, body):
 
 # ---------------------------------------------------------------- analyses
 
-def session_analysis(actions: DataFrame, users: DataFrame, s: TaskSettings) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """The three SESSION outputs: cohort statistics, top categories and page conversion.
+def session_analysis(dated: DataFrame, users: DataFrame,
+                     s: TaskSettings) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The three SESSION outputs over actions already cut to the task's dates.
 
-    Dates filter rows for all three; the cohort and keyword/category filters
-    apply to the statistics only.
+    Cohort statistics, top categories and page conversion; the cohort and
+    keyword/category filters apply to the statistics only.
     """
-    dated = sessions.filter_dates(actions, s.start_date, s.end_date)
     cohort = sessions.cohort_actions(dated, users, s.min_age, s.max_age, s.sex, s.professions, s.cities)
     if s.keywords or s.category_ids:
         cohort = sessions.matching_sessions(cohort, s.keywords, s.category_ids)
@@ -107,7 +116,7 @@ def run_session_task(inputs: TaskInputs, task_id: int) -> DataFrame:
     s = inputs.settings(task_id)
 
     def body():
-        stats, top, rates = session_analysis(inputs.actions, inputs.users, s)
+        stats, top, rates = session_analysis(inputs.dated_actions(s), inputs.users, s)
         _store_session_outputs(inputs.store, task_id, stats, top, rates)
         return inputs.store.read("session_aggr_stat", task_id)
 
@@ -119,8 +128,7 @@ def run_top10_task(inputs: TaskInputs, task_id: int) -> DataFrame:
     s = inputs.settings(task_id)
 
     def body():
-        dated = sessions.filter_dates(inputs.actions, s.start_date, s.end_date)
-        top = categories.top_categories(categories.category_stats(dated))
+        top = categories.top_categories(categories.category_stats(inputs.dated_actions(s)))
         inputs.store.replace("top_category_results", task_id, top.drop("rank"))
         return ranked_top_categories(inputs.store.read("top_category_results", task_id), keep_task=True)
 
@@ -242,8 +250,13 @@ def read_task_results(results: DataFrame, task_id: int) -> DataFrame:
 # ---------------------------------------------------------------- the shop feed as the project runs it
 
 def feed_session_analysis(events: DataFrame, s: TaskSettings) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """The SESSION analysis on the shop feed: reshaped actions and hash-derived users."""
-    return session_analysis(events_to_actions(events), derive_users(events), s)
+    """The SESSION analysis on the shop feed: reshaped actions and hash-derived users.
+
+    Users are derived from the whole feed; only the actions are cut to the
+    task's dates.
+    """
+    dated = sessions.filter_dates(events_to_actions(events), s.start_date, s.end_date)
+    return session_analysis(dated, derive_users(events), s)
 
 
 def run_feed_session_task(inputs: TaskInputs, s: TaskSettings) -> DataFrame:

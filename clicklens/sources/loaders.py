@@ -91,6 +91,29 @@ def load_visit_actions(raw: DataFrame) -> DataFrame:
     )
 
 
+def _next_prefix(text: str) -> str:
+    """The smallest text greater than every text starting with ``text``."""
+    return text[:-1] + chr(ord(text[-1]) + 1)
+
+
+def raw_date_prefilter(start=None, end=None, col: str = "date") -> F.Column | None:
+    """A filter on raw ``yyyy-MM-dd`` text that Parquet can evaluate at the scan.
+
+    It keeps every row whose trimmed, parsed date lies within the bounds:
+    white space sorts before digits, so padded text is kept by ``< '0'``, and
+    trailing characters after the last day of the range stay below the
+    next prefix. The exact typed filter still runs afterwards.
+    """
+    cond = None
+    c = F.col(col)
+    if start is not None:
+        cond = (c >= F.lit(str(start))) | (c < F.lit("0"))
+    if end is not None:
+        upper = c < F.lit(_next_prefix(str(end)))
+        cond = upper if cond is None else cond & upper
+    return cond
+
+
 def load_user_profiles(raw: DataFrame) -> DataFrame:
     """One typed row per user.
 
@@ -120,6 +143,7 @@ __all__ = [
     "rejected_shop_events",
     "load_visit_actions",
     "load_user_profiles",
+    "raw_date_prefilter",
 ]
 
 

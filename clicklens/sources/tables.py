@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.operators.feed import derive_users, events_to_actions
 from clicklens.sources import readers
-from clicklens.sources.loaders import load_shop_events, load_user_profiles, load_visit_actions
+from clicklens.sources.loaders import load_shop_events, load_user_profiles, load_visit_actions, raw_date_prefilter
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -44,8 +44,10 @@ class Tables:
     def raw_shop_events(self) -> DataFrame:
         return spread(readers.read_raw_shop_events(self.spark, self.path("shop_events"), self.fmt))
 
-    def raw_visit_actions(self) -> DataFrame:
-        return spread(readers.read_raw_visit_actions(self.spark, self.path("visit_actions"), self.fmt))
+    def raw_visit_actions(self, start=None, end=None) -> DataFrame:
+        raw = readers.read_raw_visit_actions(self.spark, self.path("visit_actions"), self.fmt)
+        pre = raw_date_prefilter(start, end)
+        return spread(raw if pre is None else raw.where(pre))
 
     def raw_user_profiles(self) -> DataFrame:
         return readers.read_raw_user_profiles(self.spark, self.path("user_profiles"), self.fmt)
@@ -58,6 +60,16 @@ class Tables:
         """Typed action log."""
         return load_visit_actions(self.raw_visit_actions())
 
+    def visit_actions_between(self, start=None, end=None) -> DataFrame:
+        """Typed actions dated within the inclusive bounds (each bound alone; NULL dates fail).
+
+        A pre-filter on the raw date text reaches the Parquet scan, so row
+        groups outside the range are skipped.
+        """
+        from clicklens.operators.sessions import filter_dates
+
+        return filter_dates(load_visit_actions(self.raw_visit_actions(start, end)), start, end)
+
     def user_profiles(self) -> DataFrame:
         """One typed row per user."""
         return load_user_profiles(self.raw_user_profiles())
