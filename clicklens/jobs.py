@@ -456,6 +456,9 @@ def export_results_to_database(spark: SparkSession, tables_dir: str) -> DataFram
 # ---------------------------------------------------------------- streams
 
 def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    from clicklens.streaming.jobs import use_disk_backed_state
+
+    use_disk_backed_state(spark)
     run = new_run_dir(spark, job)
     return f"{run}/out", f"{run}/checkpoint"
 

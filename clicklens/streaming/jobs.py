@@ -26,6 +26,8 @@ from clicklens.sources import writers
 from clicklens.sources.loaders import load_shop_events, load_visit_actions
 
 BATCH = "batch_id"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 # Rows whose event time lies up to this far behind the newest seen still count.
 HOURLY_LATENESS = "3 days"
 
@@ -67,6 +69,15 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, so per-key state larger than memory spills to local disk.
+
+    Spark fixes the provider in a query's checkpoint when it first starts;
+    call this before starting new queries.
+    """
+    spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_STATE)
+
+
 def _start(df: DataFrame, checkpoint: str, available_now: bool, handler=None, mode: str = "append",
            sink_path: str | None = None) -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
