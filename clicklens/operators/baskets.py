@@ -115,11 +115,20 @@ def _rule_order() -> list[F.Column]:
             F.col("consequent").asc()]
 
 
-def top_rules(rules: DataFrame, k: int = TOP_RULES) -> DataFrame:
-    """The ``k`` strongest rules by confidence, then lift, then text; numbered from 1."""
+def top_rules(rules: DataFrame, k: int = TOP_RULES, max_len: int | None = None) -> DataFrame:
+    """The ``k`` strongest rules by confidence, then lift, then text; numbered from 1.
+
+    Rule text is kept whole unless ``max_len`` asks for a cut (for stores
+    with a column width limit).
+    """
     top = rules.orderBy(*_rule_order()).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*_rule_order())).cast("int").alias("rank"),
-                      "antecedent", "consequent", "support", "confidence", "lift")
+    ranked = top.select(F.row_number().over(Window.orderBy(*_rule_order())).cast("int").alias("rank"),
+                        "antecedent", "consequent", "support", "confidence", "lift")
+    if max_len is not None:
+        ranked = ranked.select("rank", F.substring("antecedent", 1, max_len).alias("antecedent"),
+                               F.substring("consequent", 1, max_len).alias("consequent"),
+                               "support", "confidence", "lift")
+    return ranked
 
 
 def rule_report(top: DataFrame) -> DataFrame:

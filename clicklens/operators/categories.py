@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicklens.functions.text import normalized
 
@@ -97,25 +98,40 @@ def daily_top_categories(actions: DataFrame, k: int = TOP_K) -> DataFrame:
     return ranked.select("date", "rank", *STAT_COLUMNS)
 
 
-def actions_touching_categories(actions: DataFrame, values: Iterable[str]) -> DataFrame:
-    """Actions touching any listed category by click, order or payment.
+def filter_any_of(df: DataFrame, col: str, values: Iterable[str]) -> DataFrame:
+    """Rows whose text column, or any element of whose list column, is one of ``values``.
 
-    Matching ignores case and surrounding white space. An empty list keeps
-    every row. A row-local filter: no shuffle.
+    Matching ignores case and surrounding white space. An empty ``values``
+    keeps every row. A row-local filter: no shuffle.
     """
     wanted = sorted({v.strip().lower() for v in values if v is not None})
     if not wanted:
-        return actions
+        return df
+    return df.where(_any_of(df, col, wanted))
+
+
+def _any_of(df: DataFrame, col: str, wanted: list[str]) -> F.Column:
     lits = [F.lit(v) for v in wanted]
 
     def listed(x: F.Column) -> F.Column:
         return normalized(x).isin(*lits)
 
-    hit = (
-        F.coalesce(listed(F.col("click_category_id")), F.lit(False))
-        | F.coalesce(F.exists(F.col("order_category_ids"), listed), F.lit(False))
-        | F.coalesce(F.exists(F.col("pay_category_ids"), listed), F.lit(False))
-    )
+    if isinstance(df.schema[col].dataType, T.ArrayType):
+        return F.coalesce(F.exists(F.col(col), listed), F.lit(False))
+    return F.coalesce(listed(F.col(col)), F.lit(False))
+
+
+def actions_touching_categories(actions: DataFrame, values: Iterable[str]) -> DataFrame:
+    """Actions touching any listed category by click, order or payment.
+
+    Matching ignores case and surrounding white space. An empty list keeps
+    every row. A row-local filter: no shuffle.
+    """
+    wanted = sorted({v.strip().lower() for v in values if v is not None})
+    if not wanted:
+        return actions
+    hit = (_any_of(actions, "click_category_id", wanted) | _any_of(actions, "order_category_ids", wanted)
+           | _any_of(actions, "pay_category_ids", wanted))
     return actions.where(hit)
 
 

@@ -74,3 +74,14 @@ def session_summaries(actions: DataFrame, session_ids: DataFrame, n: int | None
 def session_details(actions: DataFrame, session_ids: DataFrame, n: int | None = None) -> DataFrame:
     """Every action of the chosen sessions, repeats included, without date and city."""
     return _restrict(actions, session_ids, n).select(*DETAIL_COLUMNS)
+
+
+def session_audit(actions: DataFrame, n: int = 100, start: date | str | None = None,
+                  end: date | str | None = None, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """One deterministic sample feeding both the summaries and the details.
+
+    The sample ids are a pure function of the data and the seed, so both
+    outputs always name the same sessions, however often they are computed.
+    """
+    chosen = sample_sessions(actions, n, start, end, seed)
+    return session_summaries(actions, chosen, n), session_details(actions, chosen, n)

@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicklens.functions.text import normalized
 from clicklens.functions.time import seconds_between, utc_day
@@ -96,6 +97,17 @@ def daily_session_stats(actions: DataFrame) -> DataFrame:
             .groupBy("day").agg(*histogram_aggs()).select("day", *STATS_COLUMNS))
 
 
+def drop_missing_keys(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Rows whose key columns are all present: not NULL and, for text, not blank."""
+    cond = F.lit(True)
+    for c in cols:
+        present = F.col(c).isNotNull()
+        if isinstance(df.schema[c].dataType, T.StringType):
+            present = present & (F.trim(F.col(c)) != F.lit(""))
+        cond = cond & present
+    return df.where(cond)
+
+
 def filter_dates(df: DataFrame, start: date | str | None = None, end: date | str | None = None,
                  col: str = "date") -> DataFrame:
     """Keep rows whose date lies within the inclusive bounds; each bound applies alone.

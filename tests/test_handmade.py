@@ -192,3 +192,23 @@ def test_results_do_not_depend_on_session_time_zone(spark, handmade_actions):
         assert sessions.daily_session_stats(handmade_actions).collect() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_filter_any_of_and_missing_keys(spark, handmade_actions):
+    from clicklens.operators.categories import filter_any_of
+    from clicklens.operators.sessions import drop_missing_keys
+
+    assert filter_any_of(handmade_actions, "click_category_id", [" 7 "]).count() == 2
+    assert filter_any_of(handmade_actions, "order_category_ids", ["8"]).count() == 2
+    assert filter_any_of(handmade_actions, "click_category_id", []).count() == 8
+    df = spark.createDataFrame([("a", 1), (" ", 2), (None, 3), ("b", None)], "s string, p bigint")
+    assert [r.s for r in drop_missing_keys(df, ["s", "p"]).collect()] == ["a"]
+
+
+def test_rule_text_cut_only_on_request(spark):
+    from clicklens.operators.baskets import top_rules
+
+    rules = spark.createDataFrame([("a" * 600, "b", 0.1, 0.5, 1.0)], "antecedent string, consequent string, "
+                                                                     "support double, confidence double, lift double")
+    assert len(top_rules(rules).first().antecedent) == 600
+    assert len(top_rules(rules, max_len=490).first().antecedent) == 490
