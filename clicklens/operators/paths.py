@@ -150,7 +150,8 @@ def conversion_by_city(actions: DataFrame, flow: Sequence[int | None], tiebreak:
     schema = T.StructType([T.StructField("city_id", T.LongType()), *CONVERSION_SCHEMA.fields])
     if not pairs:
         return actions.sparkSession.createDataFrame([], schema)
-    cities = (_path_rows(actions).groupBy("session_id").agg(F.min("city_id").alias("city_id")))
+    cities = (actions.where(F.col("session_id").isNotNull())
+              .groupBy("session_id").agg(F.min("city_id").alias("city_id")))
     marks = _flow_marks(page_transitions(actions, tiebreak), pairs)
     return _rates(marks, pairs, cities, ["city_id"]).select("city_id", "position", "page_flow", "convert_rate")
 
@@ -225,11 +226,13 @@ def conversion_by_city_sql(flow) -> str:
     """SQL of per-city page conversion along ``flow`` over the loaded action log."""
     pairs = ", ".join(f"({p}, {a}, {b})" for p, a, b in flow_pairs(flow))
     rows = PATH_ROWS_SQL.format(source="actions")
-    return f"""WITH t AS (
-  SELECT session_id, page_id,
-         lag(page_id) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS prev_page,
-         min(city_id) OVER (PARTITION BY session_id) AS city_id
-  FROM ({rows}) r),
+    return f"""WITH c AS (SELECT session_id, min(city_id) AS city_id FROM actions
+           WHERE session_id IS NOT NULL GROUP BY session_id),
+t AS (
+  SELECT r.session_id, r.page_id,
+         lag(r.page_id) OVER (PARTITION BY r.session_id ORDER BY r.action_time, r.page_id) AS prev_page,
+         c.city_id
+  FROM ({rows}) r JOIN c ON c.session_id = r.session_id),
 pairs(position, a, b) AS (VALUES {pairs}),
 v AS (SELECT city_id, page_id AS a, count(DISTINCT session_id) AS visits FROM t GROUP BY city_id, page_id),
 h AS (SELECT city_id, prev_page AS a, page_id AS b, count(DISTINCT session_id) AS hops FROM t
