@@ -516,3 +516,16 @@ def stream_tier_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     out, ck = _stream_dirs(spark, "stream_tier_stats")
     return streams.tier_stats(_shop_stream(spark, tables_dir), out, ck).finish()
+
+
+# ---------------------------------------------------------------- further shop analyses
+
+def session_funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sessions of the shop feed that viewed, carted and bought, with step rates."""
+    return shop.session_funnel_by_day(Tables(spark, tables_dir).shop_events())
+
+
+def category_affinity_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five categories bought by most shoppers of each value tier."""
+    events = Tables(spark, tables_dir).shop_events()
+    return shop.category_affinity_by_tier(events, tiers.user_tiers(tiers.user_features(events)))

@@ -205,3 +205,66 @@ FROM (SELECT {_SQL_CATEGORY} AS category, user_session, bool_or(event_type = 'ca
              bool_or(event_type = 'purchase') AS bought
       FROM events WHERE user_session IS NOT NULL AND event_type IN ('cart', 'purchase') GROUP BY 1, 2) s
 WHERE carted GROUP BY category"""
+
+
+def session_funnel_by_day(events: DataFrame) -> DataFrame:
+    """Per UTC day of a session's first event: sessions, and those that viewed, carted and bought.
+
+    One row per session first (its start and three flags, combined
+    map-side, so a crawler session is a single partial row per task), then
+    one small aggregate per day with the step rates between.
+    """
+    per_session = (events.where(F.col("user_session").isNotNull())
+                   .groupBy("user_session")
+                   .agg(F.min("event_time").alias("start"), F.bool_or(_is("view")).alias("viewed"),
+                        F.bool_or(_is("cart")).alias("carted"), F.bool_or(_is("purchase")).alias("bought")))
+    daily = per_session.groupBy(utc_day("start").alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("sessions"),
+        F.count_if("viewed").cast("bigint").alias("viewing_sessions"),
+        F.count_if("carted").cast("bigint").alias("carting_sessions"),
+        F.count_if("bought").cast("bigint").alias("buying_sessions"))
+    return daily.select("day", "sessions", "viewing_sessions", "carting_sessions", "buying_sessions",
+                        safe_ratio("carting_sessions", "viewing_sessions").alias("view_to_cart"),
+                        safe_ratio("buying_sessions", "carting_sessions").alias("cart_to_purchase"))
+
+
+def category_affinity_by_tier(events: DataFrame, tiers: DataFrame, k: int = 5,
+                              category_buckets: int = CATEGORY_BUCKETS) -> DataFrame:
+    """Per value tier, the ``k`` categories bought by most of the tier's shoppers.
+
+    Distinct (shopper, category) purchases are joined to the shoppers'
+    tiers (one row per shopper on both sides of the key), counted per (tier,
+    category) and ranked within each tier; ties go to the smaller category.
+    """
+    bought = (events.where(_is("purchase") & F.col("user_id").isNotNull())
+              .select("user_id", folded_category("category_code", "category_id", category_buckets).alias("category"))
+              .distinct())
+    counted = (bought.join(tiers.select("user_id", "user_level"), "user_id")
+               .groupBy("user_level", "category").agg(F.count(F.lit(1)).cast("bigint").alias("buyers")))
+    w = Window.partitionBy("user_level").orderBy(F.col("buyers").desc(), F.col("category").asc())
+    ranked = counted.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("user_level", "rank", "category", "buyers")
+
+
+SESSION_FUNNEL_BY_DAY_SQL = """SELECT CAST(start AS DATE) AS day, count(*)::BIGINT AS sessions,
+       count_if(viewed)::BIGINT AS viewing_sessions, count_if(carted)::BIGINT AS carting_sessions,
+       count_if(bought)::BIGINT AS buying_sessions,
+       CASE WHEN count_if(viewed) = 0 THEN NULL ELSE CAST(count_if(carted) AS DOUBLE) / count_if(viewed) END
+         AS view_to_cart,
+       CASE WHEN count_if(carted) = 0 THEN NULL ELSE CAST(count_if(bought) AS DOUBLE) / count_if(carted) END
+         AS cart_to_purchase
+FROM (SELECT user_session, min(event_time) AS start, coalesce(bool_or(event_type = 'view'), false) AS viewed,
+             coalesce(bool_or(event_type = 'cart'), false) AS carted,
+             coalesce(bool_or(event_type = 'purchase'), false) AS bought
+      FROM events WHERE user_session IS NOT NULL GROUP BY user_session) s
+GROUP BY 1"""
+
+CATEGORY_AFFINITY_BY_TIER_SQL = f"""SELECT user_level, rank, category, buyers FROM (
+  SELECT user_level, category, buyers,
+         CAST(row_number() OVER (PARTITION BY user_level ORDER BY buyers DESC, category) AS INTEGER) AS rank
+  FROM (SELECT t.user_level, b.category, count(*)::BIGINT AS buyers
+        FROM (SELECT DISTINCT user_id, {_SQL_CATEGORY} AS category FROM events
+              WHERE event_type = 'purchase' AND user_id IS NOT NULL) b
+        JOIN ({{tiers}}) t ON t.user_id = b.user_id
+        GROUP BY t.user_level, b.category) c) r
+WHERE rank <= 5"""

@@ -117,6 +117,8 @@ def oracle_queries() -> dict[str, str]:
         "action_tier_stats": tiers.TIER_STATS_SQL.format(
             tiers=_tiers(tiers.USER_FEATURES_FROM_ACTIONS_SQL, vip_spend="")),
         "purchase_baskets": baskets.PURCHASE_BASKETS_SQL,
+        "session_funnel_by_day": shop.SESSION_FUNNEL_BY_DAY_SQL,
+        "category_affinity_by_tier": shop.CATEGORY_AFFINITY_BY_TIER_SQL.format(tiers=shop_tiers),
         "bought_together_pairs": baskets.BOUGHT_TOGETHER_PAIRS_SQL.format(baskets=baskets.PURCHASE_BASKETS_SQL),
     }
     return {name: _statement(body) for name, body in bodies.items()}
