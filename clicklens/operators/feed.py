@@ -96,15 +96,19 @@ def session_sample_key(session: F.Column | str, seed: int = 42) -> F.Column:
 
 
 def sample_events(events: DataFrame, rate: float = 0.1, seed: int = 42,
-                  session_col: str = "user_session") -> DataFrame:
+                  session_col: str | None = "user_session") -> DataFrame:
     """Reproducible sample that keeps or drops whole sessions.
 
     A session is kept when its seeded md5 key lies below ``rate * 2^32``, so
     the choice depends only on the id, never on partitioning or order. A
     rate outside (0, 1) returns the input unchanged. A filter only: no shuffle.
+    ``session_col=None`` samples single rows instead (Spark's seeded
+    Bernoulli sample, which shreds sessions and depends on partitioning).
     """
     if rate <= 0 or rate >= 1:
         return events
+    if session_col is None:
+        return events.sample(withReplacement=False, fraction=rate, seed=seed)
     threshold = F.lit(float(rate) * float(1 << 32))
     return events.where(F.col(session_col).isNotNull() & (session_sample_key(session_col, seed) < threshold))
 
@@ -126,6 +130,15 @@ def dataset_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+def action_counts(actions: DataFrame) -> DataFrame:
+    """Headline figures of an action log: rows, distinct users and distinct sessions."""
+    return actions.agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.countDistinct("user_id").cast("bigint").alias("users"),
+        F.countDistinct("session_id").cast("bigint").alias("sessions"),
+    )
+
+
 def dedupe_shop_events(events: DataFrame) -> DataFrame:
     """One row per distinct event (all nine columns, NULL equal to NULL) with its copy count."""
     return events.groupBy(*schemas.SHOP_EVENT_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
