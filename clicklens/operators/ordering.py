@@ -48,11 +48,20 @@ def session_lags(rows: DataFrame, value: str = "page_id", depth: int = 1, sessio
         F.lead(F.lit(1)).over(w).isNull().alias("_last"),
         *[F.lag(value, k).over(w).alias(f"_l{k}") for k in range(1, depth + 1)],
     )
-    # The last piece of each partition: its session, its last value and the value before it.
-    piece_tails = local.where("_last").select(
-        "_pid", F.struct(*[F.col(k) for k in keys]).alias("_key"),
-        F.struct(F.col(session).alias("s"), F.col(value).alias("v1"), F.col("_l1").alias("v2")).alias("_tail"))
-    tails = piece_tails.groupBy("_pid").agg(F.max_by("_tail", "_key").alias("t"))
+    if depth == 1:
+        # The last row of each range partition is its largest sort key: a
+        # partial aggregate leaves one row per task, no window needed.
+        last = F.max(F.struct(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                              F.col(value).alias("v1")))
+        tails = ranged.groupBy("_pid").agg(last.alias("m")).select(
+            "_pid", F.struct(F.col("m._k0").alias("s"), F.col("m.v1").alias("v1"),
+                             F.lit(None).cast(rows.schema[value].dataType).alias("v2")).alias("t"))
+    else:
+        # The last piece of each partition: its session, its last value and the value before it.
+        piece_tails = local.where("_last").select(
+            "_pid", F.struct(*[F.col(k) for k in keys]).alias("_key"),
+            F.struct(F.col(session).alias("s"), F.col(value).alias("v1"), F.col("_l1").alias("v2")).alias("_tail"))
+        tails = piece_tails.groupBy("_pid").agg(F.max_by("_tail", "_key").alias("t"))
     by_pid = Window.orderBy("_pid")
     context = tails.select("_pid", F.lag("t", 1).over(by_pid).alias("p1"), F.lag("t", 2).over(by_pid).alias("p2"))
     # One row per partition: bounded by the partition count.
