@@ -3,8 +3,8 @@
 Layout under the store root::
 
     <table>/task_id=<T>/gen=<G>/part-*.parquet   one folder per written generation
-    _commits/                                     append-only log: (table, task_id, gen, committed_at)
-    _task_status/                                 append-only log of task status changes
+    _commits/record=<R>/                          append-only log: (table, task_id, gen, committed_at)
+    _task_status/change=<C>/                      append-only log of task status changes
 
 A task's rows in a table are those of its latest committed generation.
 Writing a result first writes a new generation folder and only then appends
@@ -102,16 +102,18 @@ class ResultStore:
 
     # ------------------------------------------------------------ commits
     def _append_commits(self, rows: list[tuple[str, int, str]]) -> None:
+        # Each record goes to its own folder: concurrent writers never share
+        # a staging area, and a record is visible only once fully written.
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         data = [(t, int(k), g, now) for t, k, g in rows]
-        self.spark.createDataFrame(data, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/{COMMITS}")
+        self.spark.createDataFrame(data, _COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.root}/{COMMITS}/record={_generation()}")
 
     def _commits(self) -> DataFrame:
         path = f"{self.root}/{COMMITS}"
         if not self._exists(path):
             return self.spark.createDataFrame([], _COMMIT_SCHEMA)
-        return self.spark.read.schema(_COMMIT_SCHEMA).parquet(path)
+        return self.spark.read.option("basePath", path).parquet(path).select(*_COMMIT_SCHEMA.names)
 
     def current_generations(self, table: str) -> DataFrame:
         """(task_id, gen) of the latest committed generation of each task in ``table``."""
@@ -183,14 +185,16 @@ class ResultStore:
     def set_status(self, task_id: int, status: str, finished: bool = False) -> None:
         """Record a task's status change (and its finish time when it ends)."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = [(int(task_id), status, now if finished else None, now, _generation())]
-        self.spark.createDataFrame(row, _STATUS_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/{TASK_STATUS}")
+        seq = _generation()
+        row = [(int(task_id), status, now if finished else None, now, seq)]
+        self.spark.createDataFrame(row, _STATUS_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.root}/{TASK_STATUS}/change={seq}")
 
     def tasks(self, base_tasks: DataFrame) -> DataFrame:
         """The task table with every recorded status change applied."""
         path = f"{self.root}/{TASK_STATUS}"
-        changes = self.spark.read.schema(_STATUS_SCHEMA).parquet(path) if self._exists(path) else None
+        changes = (self.spark.read.option("basePath", path).parquet(path).select(*_STATUS_SCHEMA.names)
+                   if self._exists(path) else None)
         if changes is None:
             return base_tasks
         w = Window.partitionBy("task_id").orderBy(F.col("seq").desc())
