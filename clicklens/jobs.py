@@ -348,6 +348,8 @@ FEED_SESSION_TASK = 0
 FEED_SESSION_SETTINGS = dict(start_date="2024-03-01", end_date="2024-03-15", min_age=40, sex="male",
                              category_ids=["7", "8", "9"], page_flow=[1, 2, 3])
 DATABASE_URL = "jdbc:derby:memory:clicklens_results;create=true"
+# Waiting tasks run this many at a time.
+TASK_PARALLELISM = 4
 
 
 def _task_inputs(spark: SparkSession, tables_dir: str):
@@ -397,13 +399,13 @@ def run_association_task(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_pending_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     from clicklens.plans import tasks as runners
 
-    return runners.run_pending_tasks(_task_inputs(spark, tables_dir))
+    return runners.run_pending_tasks(_task_inputs(spark, tables_dir), TASK_PARALLELISM)
 
 
 def resume_interrupted_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     from clicklens.plans import tasks as runners
 
-    return runners.resume_interrupted_tasks(_task_inputs(spark, tables_dir))
+    return runners.resume_interrupted_tasks(_task_inputs(spark, tables_dir), TASK_PARALLELISM)
 
 
 def run_feed_session_task(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -191,35 +191,50 @@ RUNNERS = {
 }
 
 
-def _run_tasks_in_state(inputs: TaskInputs, state: str) -> DataFrame:
+def _run_tasks_in_state(inputs: TaskInputs, state: str, parallelism: int = 1) -> DataFrame:
     current = inputs.current_tasks().where(F.col("status") == F.lit(state)).select("task_id", "task_type",
                                                                                   "task_param")
-    # One row per waiting task reaches the driver: the loop schedules Spark jobs.
-    todo = parse_task_params(current).select("task_id", "run_as").orderBy("task_id").collect()
-    outcomes = []
-    for row in todo:
-        runner = RUNNERS.get(row["run_as"], run_session_task)
+    # One row per waiting task reaches the driver: the loop only submits Spark jobs.
+    todo = [(r["task_id"], r["run_as"]) for r in
+            parse_task_params(current).select("task_id", "run_as").orderBy("task_id").collect()]
+
+    def run_one(task: tuple[int, str]) -> tuple[int, str, str]:
+        task_id, run_as = task
+        runner = RUNNERS.get(run_as, run_session_task)
         try:
-            runner(inputs, row["task_id"])
-            outcomes.append((row["task_id"], row["run_as"], FINISHED))
+            runner(inputs, task_id)
+            return task_id, run_as, FINISHED
         except Exception:
-            outcomes.append((row["task_id"], row["run_as"], FAILED))
+            return task_id, run_as, FAILED
+
+    if parallelism > 1 and len(todo) > 1:
+        # Tasks are independent and every store write goes to its own folder,
+        # so their Spark jobs can share the cluster at the same time.
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            outcomes = list(pool.map(run_one, todo))
+    else:
+        outcomes = [run_one(t) for t in todo]
     return inputs.spark.createDataFrame(outcomes, RUN_OUTCOME_SCHEMA)
 
 
-def run_pending_tasks(inputs: TaskInputs) -> DataFrame:
-    """Run every CREATED task once with its analysis; one (task_id, run_as, status) row each."""
-    return _run_tasks_in_state(inputs, CREATED)
+def run_pending_tasks(inputs: TaskInputs, parallelism: int = 1) -> DataFrame:
+    """Run every CREATED task once with its analysis; one (task_id, run_as, status) row each.
+
+    ``parallelism`` tasks run at the same time (their jobs share the cluster).
+    """
+    return _run_tasks_in_state(inputs, CREATED, parallelism)
 
 
-def resume_interrupted_tasks(inputs: TaskInputs) -> DataFrame:
+def resume_interrupted_tasks(inputs: TaskInputs, parallelism: int = 1) -> DataFrame:
     """Rerun every task an interrupted run left RUNNING, from the start.
 
     Replacement by generation makes the rerun's results the task's whole
     content, so rows of the cut-off run vanish and none appears twice; a
     second call finds no RUNNING task and changes nothing.
     """
-    return _run_tasks_in_state(inputs, RUNNING)
+    return _run_tasks_in_state(inputs, RUNNING, parallelism)
 
 
 # ---------------------------------------------------------------- reading results

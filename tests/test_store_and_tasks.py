@@ -124,3 +124,14 @@ def test_export_to_database_replaces(spark, data_root):
     first = _rows(jobs.export_results_to_database(spark, tables))
     second = _rows(jobs.export_results_to_database(spark, tables))
     assert first == second == _rows(Tables(spark, tables).top_category_results())
+
+
+def test_concurrent_task_loop_matches_sequential(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    seq_inputs = jobs._task_inputs(spark, tables)
+    par_inputs = jobs._task_inputs(spark, tables)
+    seq = _rows(runners.run_pending_tasks(seq_inputs, 1))
+    par = _rows(runners.run_pending_tasks(par_inputs, 4))
+    assert seq == par
+    for table in ("top_category_results", "page_rate_results", "user_level_stat", "session_aggr_stat"):
+        assert _rows(seq_inputs.store.read(table)) == _rows(par_inputs.store.read(table))
