@@ -4,9 +4,11 @@ Every stream keeps its progress and state in a checkpoint folder, so a
 stopped query resumes where it left off. Sinks written from
 ``foreachBatch`` go to one folder per micro-batch id and overwrite it, so a
 batch replayed after a failure rewrites exactly the same files: nothing is
-lost or written twice. Aggregating streams keep their state in Spark's state
-store (one entry per key) and store each batch's updated keys; the current
-result is the latest update of every key.
+lost or written twice. Aggregating streams keep per-key state in Spark's
+state store. The session histogram and the tier counts use a stateful step
+that emits each touched key's old and new values, so their small stored
+results change by deltas per batch; the hourly counter stores each batch's
+updated (hour, shopper) counts and its result is the latest count per key.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clicklens import schemas
-from clicklens.functions.numeric import MONEY_TYPE, exact_money
+from clicklens.functions.numeric import exact_money
 from clicklens.operators import categories, sessions, tiers
 from clicklens.sources import writers
 from clicklens.sources.loaders import load_shop_events, load_visit_actions
@@ -169,39 +171,99 @@ def category_stats(raw_actions: DataFrame, out_dir: str, checkpoint: str, availa
     return StreamRun(_start(counts, checkpoint, available_now, handle, mode="complete"), result)
 
 
-_SESSION_STATE = T.StructType([
-    T.StructField("session_id", T.StringType()),
-    T.StructField("start_time", T.TimestampType()),
-    T.StructField("end_time", T.TimestampType()),
-    T.StructField("pages", T.ArrayType(T.LongType())),
-])
+# Per-session state of the session histogram stream: first and last action
+# time (epoch seconds) and the distinct pages seen.
+_SESSION_STATE = "start long, end long, pages array<long>"
+# What the stateful step emits for each session a batch touched: its
+# measures before (NULL for a new session) and after the batch.
+_SESSION_CHANGE = "session_id string, old_length long, old_steps long, new_length long, new_steps long"
+
+
+def _session_changes(key, batches, state):
+    """Fold a batch's rows of one session into its state; emit its old and new measures."""
+    import pandas as pd
+
+    if state.exists:
+        start, end, pages = state.get
+        pages = set(pages or [])
+        old_length, old_steps = (0 if start is None else end - start), len(pages)
+    else:
+        start = end = None
+        pages = set()
+        old_length = old_steps = None
+    for pdf in batches:
+        times = pdf["t"].dropna()
+        if len(times):
+            lo, hi = int(times.min()), int(times.max())
+            start = lo if start is None else min(start, lo)
+            end = hi if end is None else max(end, hi)
+        pages.update(int(p) for p in pdf["page_id"].dropna())
+    state.update((start, end, sorted(pages)))
+    yield pd.DataFrame({
+        "session_id": [key[0]], "old_length": [old_length], "old_steps": [old_steps],
+        "new_length": [0 if start is None else end - start], "new_steps": [len(pages)],
+    }).astype({"old_length": "Int64", "old_steps": "Int64"})
+
+
+def _histogram_delta(changes: DataFrame) -> DataFrame:
+    """Change of the sixteen histogram counts caused by a batch of session changes."""
+    def bucket(c: str, lo: int, hi: int | None) -> F.Column:
+        col = F.col(c)
+        cond = col >= F.lit(lo)
+        if hi is not None:
+            cond = cond & (col <= F.lit(hi))
+        return F.coalesce(cond, F.lit(False)).cast("bigint")
+
+    cols = [F.sum(F.col("old_length").isNull().cast("bigint")).alias("session_count")]
+    cols += [F.sum(bucket("new_length", lo, hi) - bucket("old_length", lo, hi)).alias(f"visit_length_{n}")
+             for n, lo, hi in sessions.DURATION_BUCKETS]
+    cols += [F.sum(bucket("new_steps", lo, hi) - bucket("old_steps", lo, hi)).alias(f"step_length_{n}")
+             for n, lo, hi in sessions.STEP_BUCKETS]
+    return changes.agg(*cols)
+
+
+def _previous_snapshot(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The stored snapshot of the latest batch before ``batch_id`` (empty if none)."""
+    snaps = _batches(spark, path, schema).where(F.col(BATCH) < F.lit(batch_id))
+    last = snaps.agg(F.max(BATCH)).scalar()
+    return snaps.where(F.col(BATCH) == last).drop(BATCH)
 
 
 def session_stats(raw_actions: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamRun:
     """The session histogram kept current as actions arrive, late rows extending their sessions.
 
-    Per-session first and last time and page set live in the state store;
-    each batch stores the sessions it changed, and the histogram is taken
-    over the latest state of every session.
+    Per-session first and last time and page set live in the state store
+    (a stateful ``applyInPandasWithState`` step keyed by session). Each batch
+    emits the old and new measures of the sessions it touched; the stored
+    histogram, sixteen numbers, is the previous one plus this batch's change,
+    written under the batch id so a replayed batch rewrites the same snapshot.
     """
-    spark = raw_actions.sparkSession
-    per_session = (load_visit_actions(raw_actions).where(F.col("session_id").isNotNull())
-                   .groupBy("session_id")
-                   .agg(F.min("action_time").alias("start_time"), F.max("action_time").alias("end_time"),
-                        F.collect_set("page_id").alias("pages")))
+    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    def current() -> DataFrame:
-        latest = _latest_per_key(_batches(spark, f"{out_dir}/sessions", _SESSION_STATE), ["session_id"])
-        metrics = latest.select(
-            "session_id",
-            F.coalesce(F.unix_seconds("end_time") - F.unix_seconds("start_time"), F.lit(0)).alias("visit_length"),
-            F.size("pages").cast("bigint").alias("step_length"))
-        return sessions.session_stats(metrics)
+    spark = raw_actions.sparkSession
+    rows = (load_visit_actions(raw_actions).where(F.col("session_id").isNotNull())
+            .select("session_id", F.unix_seconds("action_time").alias("t"), "page_id"))
+    changes = rows.groupBy("session_id").applyInPandasWithState(
+        _session_changes, _SESSION_CHANGE, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
+    stats_dir = f"{out_dir}/stats"
+    stats_schema = T.StructType([T.StructField(c, T.LongType()) for c in sessions.STATS_COLUMNS])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/sessions/{BATCH}={batch_id}")
+        previous = _previous_snapshot(spark, stats_dir, stats_schema, batch_id)
+        both = previous.unionByName(_histogram_delta(batch))
+        total = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in sessions.STATS_COLUMNS])
+        total.coalesce(1).write.mode("overwrite").parquet(f"{stats_dir}/{BATCH}={batch_id}")
+
+    def current() -> DataFrame:
+        snaps = _batches(spark, stats_dir, stats_schema)
+        last = snaps.agg(F.max(BATCH)).scalar()
+        latest = snaps.where(F.col(BATCH) == last).select(*sessions.STATS_COLUMNS)
+        # Before any batch the histogram is one row of zeros.
+        zeros = spark.createDataFrame([tuple(0 for _ in sessions.STATS_COLUMNS)], stats_schema)
+        return latest.unionByName(zeros).agg(
+            *[F.max(c).cast("bigint").alias(c) for c in sessions.STATS_COLUMNS])
 
-    return StreamRun(_start(per_session, checkpoint, available_now, handle, mode="update"), current)
+    return StreamRun(_start(changes, checkpoint, available_now, handle, mode="update"), current)
 
 
 _HOUR_STATE = T.StructType([
@@ -236,35 +298,85 @@ def hourly_active_users(raw: DataFrame, out_dir: str, checkpoint: str, available
     return StreamRun(_start(counts, checkpoint, available_now, handle, mode="update"), current)
 
 
-_SHOPPER_STATE = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("views", T.LongType()),
-    T.StructField("carts", T.LongType()),
-    T.StructField("purchases", T.LongType()),
-    T.StructField("spend", T.DecimalType(28, 2)),
-])
+# Per-shopper state of the tier stream: event counts and purchase spend in cents.
+_SHOPPER_STATE = "views long, carts long, purchases long, cents long"
+_SHOPPER_CHANGE = ("user_id long, old_views long, old_carts long, old_purchases long, old_cents long, "
+                   "new_views long, new_carts long, new_purchases long, new_cents long")
+_TIER_SNAPSHOT = T.StructType([T.StructField("user_level", T.StringType()), T.StructField("users", T.LongType()),
+                               T.StructField("cents", T.LongType())])
+
+
+def _shopper_changes(key, batches, state):
+    """Fold a batch's events of one shopper into their features; emit old and new features."""
+    import pandas as pd
+
+    if state.exists:
+        views, carts, purchases, cents = state.get
+        old = [views, carts, purchases, cents]
+    else:
+        views = carts = purchases = cents = 0
+        old = [None, None, None, None]
+    for pdf in batches:
+        kind = pdf["event_type"]
+        views += int((kind == "view").sum())
+        carts += int((kind == "cart").sum())
+        purchases += int((kind == "purchase").sum())
+        cents += int(pdf["cents"].sum())
+    state.update((views, carts, purchases, cents))
+    out = pd.DataFrame({"user_id": [key[0]], "old_views": [old[0]], "old_carts": [old[1]],
+                        "old_purchases": [old[2]], "old_cents": [old[3]], "new_views": [views],
+                        "new_carts": [carts], "new_purchases": [purchases], "new_cents": [cents]})
+    yield out.astype({c: "Int64" for c in ("old_views", "old_carts", "old_purchases", "old_cents")})
+
+
+def _tier_delta(changes: DataFrame) -> DataFrame:
+    """Per tier: shoppers arriving (+1, their spend) and leaving (-1, their old spend) in a batch."""
+    def side(prefix: str, sign: int) -> DataFrame:
+        rows = changes.select(
+            F.col(f"{prefix}_views").alias("views"), F.col(f"{prefix}_carts").alias("carts"),
+            F.col(f"{prefix}_purchases").alias("purchases"),
+            (F.col(f"{prefix}_cents") / F.lit(100.0)).alias("total_spend"), F.col(f"{prefix}_cents").alias("c"))
+        if prefix == "old":
+            rows = rows.where(F.col("views").isNotNull())
+        return rows.select(tiers.tier_of().alias("user_level"), F.lit(sign).cast("bigint").alias("users"),
+                           (F.col("c") * F.lit(sign)).cast("bigint").alias("cents"))
+
+    return side("new", 1).unionByName(side("old", -1))
 
 
 def tier_stats(raw: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamRun:
-    """Shopper tier counts and mean spend kept current; a shopper counts only in their latest tier."""
+    """Shopper tier counts and mean spend kept current; a shopper counts only in their latest tier.
+
+    Per-shopper features live in the state store (a stateful
+    ``applyInPandasWithState`` step keyed by shopper); each batch moves the
+    shoppers it touched from their old tier to their new one, so the stored
+    per-tier counts and exact spend (in cents) change by deltas only.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     spark = raw.sparkSession
-    etype = F.col("event_type")
-    purchase = F.coalesce(etype == F.lit("purchase"), F.lit(False))
-    features = (load_shop_events(raw).where(F.col("user_id").isNotNull())
-                .groupBy("user_id")
-                .agg(F.count_if(etype == F.lit("view")).cast("bigint").alias("views"),
-                     F.count_if(etype == F.lit("cart")).cast("bigint").alias("carts"),
-                     F.count_if(purchase).cast("bigint").alias("purchases"),
-                     F.sum(F.when(purchase, exact_money("price")).otherwise(F.lit(0).cast(MONEY_TYPE)))
-                     .cast("decimal(28,2)").alias("spend")))
+    purchase = F.coalesce(F.col("event_type") == F.lit("purchase"), F.lit(False))
+    cents = F.when(purchase, (exact_money("price") * F.lit(100)).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    rows = load_shop_events(raw).where(F.col("user_id").isNotNull()).select("user_id", "event_type",
+                                                                            cents.alias("cents"))
+    changes = rows.groupBy("user_id").applyInPandasWithState(
+        _shopper_changes, _SHOPPER_CHANGE, _SHOPPER_STATE, "update", GroupStateTimeout.NoTimeout)
+    snap_dir = f"{out_dir}/tiers"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/shoppers/{BATCH}={batch_id}")
+        previous = _previous_snapshot(spark, snap_dir, _TIER_SNAPSHOT, batch_id)
+        total = (previous.unionByName(_tier_delta(batch)).groupBy("user_level")
+                 .agg(F.sum("users").cast("bigint").alias("users"), F.sum("cents").cast("bigint").alias("cents")))
+        total.coalesce(1).write.mode("overwrite").parquet(f"{snap_dir}/{BATCH}={batch_id}")
 
     def current() -> DataFrame:
-        latest = _latest_per_key(_batches(spark, f"{out_dir}/shoppers", _SHOPPER_STATE), ["user_id"])
-        feats = latest.select("user_id", "views", "carts", "purchases",
-                              F.col("spend").cast("double").alias("total_spend"))
-        return tiers.tier_stats(tiers.user_tiers(feats))
-
-    return StreamRun(_start(features, checkpoint, available_now, handle, mode="update"), current)
+        snaps = _batches(spark, snap_dir, _TIER_SNAPSHOT)
+        last = snaps.agg(F.max(BATCH)).scalar()
+        latest = snaps.where((F.col(BATCH) == last) & (F.col("users") > 0))
+        spend = (F.col("cents").cast("decimal(38,0)") / F.lit(100)).cast("decimal(28,2)")
+        mean = (spend / F.col("users").cast("decimal(20,0)")).cast("decimal(22,6)")
+        return (latest.select("user_level", F.col("users").alias("user_count"),
+                              F.round(mean, 2).cast("double").alias("avg_spend"))
+                .orderBy(F.col("user_count").desc(), F.col("user_level").asc()))
+
+    return StreamRun(_start(changes, checkpoint, available_now, handle, mode="update"), current)
