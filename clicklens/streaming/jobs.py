@@ -13,9 +13,11 @@ updated (hour, shopper) counts and its result is the latest count per key.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 from typing import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,11 @@ from clicklens.operators import categories, sessions, tiers
 from clicklens.sources import writers
 from clicklens.sources.loaders import load_shop_events, load_visit_actions
 
+# The per-key state functions below run in Python workers on the executors.
+# They depend only on pandas, so they are shipped by value: executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BATCH = "batch_id"
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
