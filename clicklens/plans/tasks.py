@@ -69,10 +69,6 @@ class TaskInputs:
         return task_settings(self.tasks, task_id)
 
 
-def _with_task(df: DataFrame, task_id: int) -> DataFrame:
-    return df.select(F.lit(int(task_id)).cast("bigint").alias("task_id"), *df.columns)
-
-
 def _tracked(inputs: TaskInputs, task_id: int, body):
     inputs.store.set_status(task_id, RUNNING)
     try:

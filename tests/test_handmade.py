@@ -11,9 +11,6 @@ from clicklens import schemas
 from clicklens.operators import baskets, categories, paths, sessions, tiers
 from clicklens.sources.loaders import load_shop_events, load_visit_actions
 
-RAW_ACTION_COLS = [f.name for f in schemas.RAW_VISIT_ACTIONS.fields]
-
-
 def action(session, user, time, page, keyword=None, click="-1", orders="", pays="", date="2019-01-01",
            city=1, click_product=-1):
     return (date, user, session, page, f"{date} {time}", keyword, click, click_product, orders, orders and "1",
