@@ -7,8 +7,9 @@ batch replayed after a failure rewrites exactly the same files: nothing is
 lost or written twice. Aggregating streams keep per-key state in Spark's
 state store. The session histogram and the tier counts use a stateful step
 that emits each touched key's old and new values, so their small stored
-results change by deltas per batch; the hourly counter stores each batch's
-updated (hour, shopper) counts and its result is the latest count per key.
+results change by deltas per batch; the hourly counter logs each batch's
+updated (hour, shopper) counts by day and recomputes only the days a batch
+touched.
 """
 
 from __future__ import annotations
@@ -273,10 +274,18 @@ def session_stats(raw_actions: DataFrame, out_dir: str, checkpoint: str, availab
     return StreamRun(_start(changes, checkpoint, available_now, handle, mode="update"), current)
 
 
-_HOUR_STATE = T.StructType([
+_HOUR_UPDATES = T.StructType([
     T.StructField("hour_start", T.TimestampType()),
     T.StructField("user_id", T.LongType()),
     T.StructField("events", T.LongType()),
+    T.StructField("day_key", T.LongType()),
+    T.StructField(BATCH, T.LongType()),
+])
+_HOUR_RESULT = T.StructType([
+    T.StructField("hour_start", T.TimestampType()),
+    T.StructField("events", T.LongType()),
+    T.StructField("active_users", T.LongType()),
+    T.StructField("day_key", T.LongType()),
 ])
 
 
@@ -286,21 +295,41 @@ def hourly_active_users(raw: DataFrame, out_dir: str, checkpoint: str, available
 
     State is one counter per (hour, shopper); the watermark lets Spark drop
     an hour's state once rows for it can no longer arrive, so state stays
-    bounded however long the stream runs.
+    bounded however long the stream runs. Each batch appends its updated
+    counters to a log partitioned by UTC day, recomputes only the days it
+    touched from that log, and replaces those days in the result table.
     """
     spark = raw.sparkSession
     counts = (load_shop_events(raw).withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 hour").alias("w"), F.col("user_id"))
               .agg(F.count(F.lit(1)).alias("events"))
               .select(F.col("w.start").alias("hour_start"), "user_id", "events"))
+    updates_dir, hours_dir = f"{out_dir}/updates", f"{out_dir}/hours"
+    day_key = F.floor(F.unix_seconds("hour_start") / F.lit(86400)).cast("bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/{BATCH}={batch_id}")
+        keyed = batch.select("hour_start", "user_id", "events", day_key.alias("day_key"),
+                             F.lit(batch_id).cast("bigint").alias(BATCH))
+        (keyed.repartition("day_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day_key", BATCH).parquet(updates_dir))
+        # The days one batch touches are few (bounded by the lateness window
+        # for rows that still count).
+        touched = [r["day_key"] for r in keyed.select("day_key").distinct().collect()]
+        if not touched:
+            return
+        log = (spark.read.schema(_HOUR_UPDATES).option("basePath", updates_dir).parquet(updates_dir)
+               .where(F.col("day_key").isin(*touched)))
+        latest = _latest_per_key(log.drop("day_key"), ["hour_start", "user_id"])
+        per_hour = latest.groupBy("hour_start").agg(F.sum("events").cast("bigint").alias("events"),
+                                                    F.count("user_id").cast("bigint").alias("active_users"))
+        (per_hour.withColumn("day_key", day_key).repartition("day_key").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day_key").parquet(hours_dir))
 
     def current() -> DataFrame:
-        latest = _latest_per_key(_batches(spark, f"{out_dir}/updates", _HOUR_STATE), ["hour_start", "user_id"])
-        return latest.groupBy("hour_start").agg(F.sum("events").cast("bigint").alias("events"),
-                                                F.count("user_id").cast("bigint").alias("active_users"))
+        if not _is_dir(spark, hours_dir):
+            return spark.createDataFrame([], "hour_start timestamp, events bigint, active_users bigint")
+        return (spark.read.schema(_HOUR_RESULT).option("basePath", hours_dir).parquet(hours_dir)
+                .select("hour_start", "events", "active_users"))
 
     return StreamRun(_start(counts, checkpoint, available_now, handle, mode="update"), current)
 
