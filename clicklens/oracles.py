@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from clicklens import jobs
 from clicklens.operators import baskets, categories, feed, paths, sessions, shop, tiers
+from clicklens.plans import params, tasks
 from clicklens.sources import loaders
 
 _BASE = ",\n".join([
@@ -19,6 +20,7 @@ _BASE = ",\n".join([
     loaders.LOADED_VISIT_ACTIONS_SQL,
     loaders.LOADED_USER_PROFILES_SQL,
     feed.FEED_ACTIONS_SQL,
+    f"params AS ({params.PARSE_TASK_PARAMS_SQL})",
 ])
 
 
@@ -121,4 +123,36 @@ def oracle_queries() -> dict[str, str]:
         "category_affinity_by_tier": shop.CATEGORY_AFFINITY_BY_TIER_SQL.format(tiers=shop_tiers),
         "bought_together_pairs": baskets.BOUGHT_TOGETHER_PAIRS_SQL.format(baskets=baskets.PURCHASE_BASKETS_SQL),
     }
+    bodies.update(_task_bodies(ws))
     return {name: _statement(body) for name, body in bodies.items()}
+
+
+def _task_bodies(ws: str) -> dict[str, str]:
+    """Twins of the task runs and stored-result jobs with a fixed answer."""
+    def dated_top(task_id: int) -> str:
+        dated = tasks.dated_actions_sql(task_id)
+        touches = categories.CATEGORY_TOUCHES_SQL.format(source=f"({dated})")
+        return categories.TOP_CATEGORIES_SQL.format(stats=categories.CATEGORY_STATS_SQL.format(touches=touches))
+
+    session, top10, profile = jobs.SESSION_TASK, jobs.TOP10_TASK, jobs.PROFILE_TASK
+    cohort = f"""SELECT * FROM ({tasks.dated_actions_sql(session)}) d WHERE user_id IN (
+  SELECT user_id FROM users WHERE age BETWEEN 18 AND 60 AND lower(trim(sex, {ws})) = 'female'
+    AND professional IN ('engineer', 'teacher', 'nurse') AND city IN ('Qarvessa', 'Lunmere', 'Vedaro'))"""
+    matched = f"""SELECT * FROM ({cohort}) c WHERE session_id IN (
+  SELECT session_id FROM ({cohort}) h
+  WHERE search_keyword IN ('thermos', 'kettle', 'teapot') OR click_category_id IN ('1', '2', '3', '4', '5'))"""
+    stats = sessions.SESSION_STATS_SQL.format(metrics=sessions.SESSION_METRICS_SQL.format(source=f"({matched})"))
+    shop_tier_stats = tiers.TIER_STATS_SQL.format(tiers=_tiers(_features()))
+    rates = paths.page_conversion_sql(jobs.STANDARD_FLOW, f"({tasks.dated_actions_sql(session)})")
+    return {
+        "parse_task_params": params.PARSE_TASK_PARAMS_SQL,
+        "read_task_results": tasks.READ_TASK_RESULTS_SQL.format(task_id=session),
+        "export_results_to_database": "SELECT * FROM top_category_results",
+        "run_top10_task": f"SELECT CAST({top10} AS BIGINT) AS task_id, * FROM ({dated_top(top10)}) t",
+        "replace_task_results": tasks.REPLACE_TASK_RESULTS_SQL.format(task_id=top10, top=dated_top(top10)),
+        "upsert_page_rates": tasks.UPSERT_PAGE_RATES_SQL.format(task_id=session, rates=rates),
+        "run_session_task": f"SELECT CAST({session} AS BIGINT) AS task_id, * FROM ({stats}) s",
+        "run_profile_task": f"SELECT CAST({profile} AS BIGINT) AS task_id, * FROM ({shop_tier_stats}) s",
+        "run_pending_tasks": tasks.TASK_OUTCOMES_SQL.format(state="CREATED"),
+        "resume_interrupted_tasks": tasks.TASK_OUTCOMES_SQL.format(state="RUNNING"),
+    }

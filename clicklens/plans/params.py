@@ -97,3 +97,44 @@ def task_settings(tasks: DataFrame, task_id: int) -> TaskSettings:
     if not rows:
         raise KeyError(f"no task {task_id}")
     return TaskSettings.from_row(rows[0])
+
+
+# ---------------------------------------------------------------------------
+# DuckDB twin of the parameter parsing, over the raw ``analysis_tasks`` table;
+# used by the tests as an independent oracle.
+
+def _sql_field(name: str) -> str:
+    from clicklens.sources.loaders import sql_clean
+
+    return sql_clean(f"json_extract_string(task_param, '$.{name}')")
+
+
+def _sql_whole(name: str, default: int) -> str:
+    f = _sql_field(name)
+    return f"coalesce(CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN TRY_CAST({f} AS INTEGER) END, {default})"
+
+
+def _sql_list(name: str) -> str:
+    from clicklens.sources.loaders import sql_split_ids
+
+    return sql_split_ids(f"json_extract_string(task_param, '$.{name}')")
+
+
+PARSE_TASK_PARAMS_SQL = f"""SELECT task_id,
+  CASE WHEN task_type IN ('SESSION', 'TOP10', 'RANDOM', 'PROFILE', 'ASSOCIATION') THEN task_type ELSE 'SESSION' END
+    AS run_as,
+  CAST(try_strptime({_sql_field('startDate')}, '%Y-%m-%d') AS DATE) AS start_date,
+  CAST(try_strptime({_sql_field('endDate')}, '%Y-%m-%d') AS DATE) AS end_date,
+  {_sql_whole('minAge', DEFAULT_MIN_AGE)} AS min_age,
+  {_sql_whole('maxAge', DEFAULT_MAX_AGE)} AS max_age,
+  {_sql_field('sex')} AS sex,
+  {_sql_list('professions')} AS professions,
+  {_sql_list('cities')} AS cities,
+  {_sql_list('keywords')} AS keywords,
+  {_sql_list('categoryIds')} AS category_ids,
+  list_transform({_sql_list('targetPageFlow')},
+                 lambda e: CASE WHEN regexp_full_match(e, '[+-]?[0-9]+') THEN TRY_CAST(e AS BIGINT) END) AS page_flow,
+  {_sql_whole('extractNumber', DEFAULT_EXTRACT_NUMBER)} AS extract_number,
+  coalesce(TRY_CAST({_sql_field('minSupport')} AS DOUBLE), {DEFAULT_MIN_SUPPORT}) AS min_support,
+  coalesce(TRY_CAST({_sql_field('minConfidence')} AS DOUBLE), {DEFAULT_MIN_CONFIDENCE}) AS min_confidence
+FROM analysis_tasks"""

@@ -278,3 +278,35 @@ def run_feed_session_task(inputs: TaskInputs, s: TaskSettings) -> DataFrame:
         return inputs.store.read("session_aggr_stat", s.task_id).drop("task_id")
 
     return _tracked(inputs, s.task_id, body)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB twins of the task runs whose stored output is fixed by the data,
+# over the loader expressions ``actions``, ``users`` and ``events``, the
+# parsed parameters ``params`` and the delivered result tables.
+
+def dated_actions_sql(task_id: int) -> str:
+    """SQL of the action rows dated within one task's bounds (each bound alone)."""
+    return f"""SELECT a.* FROM actions a
+JOIN (SELECT start_date, end_date FROM params WHERE task_id = {int(task_id)}) p
+  ON (p.start_date IS NULL OR a.date >= p.start_date) AND (p.end_date IS NULL OR a.date <= p.end_date)"""
+
+
+READ_TASK_RESULTS_SQL = """SELECT CAST(row_number() OVER (ORDER BY click_count DESC, order_count DESC, pay_count DESC,
+                                         category_id) AS INTEGER) AS rank,
+       category_id, click_count, order_count, pay_count
+FROM top_category_results WHERE task_id = {task_id}"""
+
+REPLACE_TASK_RESULTS_SQL = """SELECT task_id, category_id, click_count, order_count, pay_count
+FROM top_category_results WHERE task_id <> {task_id}
+UNION ALL
+SELECT CAST({task_id} AS BIGINT), category_id, click_count, order_count, pay_count FROM ({top}) t"""
+
+UPSERT_PAGE_RATES_SQL = """WITH new_rates AS ({rates})
+SELECT task_id, page_flow, convert_rate FROM page_rate_results
+WHERE task_id <> {task_id} OR page_flow NOT IN (SELECT page_flow FROM new_rates)
+UNION ALL
+SELECT CAST({task_id} AS BIGINT), page_flow, convert_rate FROM new_rates"""
+
+TASK_OUTCOMES_SQL = """SELECT p.task_id, p.run_as, 'FINISHED' AS status
+FROM params p JOIN analysis_tasks t ON t.task_id = p.task_id WHERE t.status = '{state}'"""
