@@ -14,6 +14,7 @@ from clicklens import jobs
 from clicklens.operators import baskets, categories, feed, paths, sessions, shop, tiers
 from clicklens.plans import params, tasks
 from clicklens.sources import loaders
+from clicklens.streaming import jobs as streams
 
 _BASE = ",\n".join([
     loaders.LOADED_SHOP_EVENTS_SQL,
@@ -124,6 +125,14 @@ def oracle_queries() -> dict[str, str]:
         "bought_together_pairs": baskets.BOUGHT_TOGETHER_PAIRS_SQL.format(baskets=baskets.PURCHASE_BASKETS_SQL),
     }
     bodies.update(_task_bodies(ws))
+    bodies.update({
+        "stream_ingest_shop_events": loaders.LOAD_SHOP_EVENTS_SQL,
+        "stream_dedupe_shop_events": streams.DEDUPE_STREAM_SQL,
+        "stream_category_stats": _stats("actions"),
+        "stream_session_stats": _session_stats("actions"),
+        "stream_hourly_active_users": streams.HOURLY_ACTIVE_USERS_SQL,
+        "stream_tier_stats": shop_tier_stats,
+    })
     return {name: _statement(body) for name, body in bodies.items()}
 
 

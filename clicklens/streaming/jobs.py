@@ -416,3 +416,14 @@ def tier_stats(raw: DataFrame, out_dir: str, checkpoint: str, available_now: boo
                 .orderBy(F.col("user_count").desc(), F.col("user_level").asc()))
 
     return StreamRun(_start(changes, checkpoint, available_now, handle, mode="update"), current)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB twins of the streams' final results once the whole input has
+# arrived, over the clean shop events ``events``; used by the tests.
+
+DEDUPE_STREAM_SQL = "SELECT DISTINCT * FROM events"
+
+HOURLY_ACTIVE_USERS_SQL = """SELECT date_trunc('hour', event_time) AS hour_start, count(*)::BIGINT AS events,
+       count(DISTINCT user_id)::BIGINT AS active_users
+FROM events GROUP BY 1"""
