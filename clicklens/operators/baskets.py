@@ -176,3 +176,53 @@ BOUGHT_TOGETHER_PAIRS_SQL = """WITH e AS (SELECT user_id, unnest(items) AS item
 SELECT x.item AS item_a, y.item AS item_b, count(*)::BIGINT AS baskets
 FROM e x JOIN e y ON x.user_id = y.user_id AND x.item < y.item
 GROUP BY x.item, y.item"""
+
+
+def frequent_itemsets_sql(baskets_sql: str, min_support: float = DEFAULT_MIN_SUPPORT) -> str:
+    """SQL of the frequent itemsets of ``baskets_sql`` (columns user_id, items), Apriori style.
+
+    Itemsets grow one larger item at a time and stop when their support
+    falls below ``ceil(min_support * N)``; every subset of a frequent set is
+    frequent, so nothing is missed.
+    """
+    return f"""WITH RECURSIVE b AS (SELECT items FROM ({baskets_sql}) x),
+need AS (SELECT ceil({float(min_support)!r} * count(*)) AS k FROM b),
+singles AS (SELECT i, count(*) AS f FROM (SELECT unnest(items) AS i FROM b) u GROUP BY i),
+sets(items) AS (
+  SELECT [i] FROM singles WHERE f >= (SELECT k FROM need)
+  UNION ALL
+  SELECT list_append(s.items, g.i) FROM sets s JOIN singles g ON g.i > s.items[len(s.items)]
+  WHERE (SELECT count(*) FROM b WHERE list_has_all(b.items, list_append(s.items, g.i))) >= (SELECT k FROM need)
+)
+SELECT items, (SELECT count(*) FROM b WHERE list_has_all(b.items, sets.items))::BIGINT AS freq
+FROM sets WHERE (SELECT count(*) FROM b) > 0"""
+
+
+def association_rules_sql(baskets_sql: str, min_support: float = DEFAULT_MIN_SUPPORT,
+                          min_confidence: float = DEFAULT_MIN_CONFIDENCE, min_baskets: int = MIN_BASKETS) -> str:
+    """SQL of the rules X => y over the frequent itemsets of ``baskets_sql``."""
+    return f"""WITH f AS ({frequent_itemsets_sql(baskets_sql, min_support)}),
+n AS (SELECT count(*) AS n FROM ({baskets_sql}) x),
+keyed AS (SELECT array_to_string(items, ',') AS k, items, freq FROM f),
+pairs AS (
+  SELECT s.freq AS f_all, y AS consequent, list_filter(s.items, lambda e: e <> y) AS ante
+  FROM (SELECT items, freq, unnest(items) AS y FROM f WHERE len(items) >= 2) s)
+SELECT array_to_string(p.ante, ',') AS antecedent, p.consequent,
+       p.f_all / (SELECT n FROM n) AS support,
+       p.f_all / a.freq AS confidence,
+       (p.f_all / a.freq) / (c.freq / (SELECT n FROM n)) AS lift
+FROM pairs p
+JOIN keyed a ON a.k = array_to_string(p.ante, ',')
+JOIN keyed c ON c.k = p.consequent
+WHERE (SELECT n FROM n) >= {int(min_baskets)} AND p.f_all / a.freq >= {float(min_confidence)!r}"""
+
+
+TOP_RULES_SQL = """SELECT CAST(row_number() OVER (ORDER BY confidence DESC, lift DESC, antecedent, consequent) AS INTEGER)
+         AS rank, antecedent, consequent, support, confidence, lift
+FROM ({rules}) r ORDER BY rank LIMIT 20"""
+
+RULE_REPORT_SQL = """SELECT rank, antecedent, consequent,
+       floor(coalesce(confidence, 0) * 1000.0 + 0.5) / 10.0 AS confidence_percent,
+       floor(coalesce(lift, 0) * 100.0 + 0.5) / 100.0 AS lift_rounded,
+       floor(coalesce(support, 0) * 10000.0 + 0.5) / 100.0 AS support_percent
+FROM ({top}) t"""

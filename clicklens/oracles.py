@@ -125,6 +125,17 @@ def oracle_queries() -> dict[str, str]:
         "bought_together_pairs": baskets.BOUGHT_TOGETHER_PAIRS_SQL.format(baskets=baskets.PURCHASE_BASKETS_SQL),
     }
     bodies.update(_task_bodies(ws))
+    rules = baskets.association_rules_sql(baskets.PURCHASE_BASKETS_SQL)
+    top = baskets.TOP_RULES_SQL.format(rules=rules)
+    task_rules = baskets.association_rules_sql(baskets.PURCHASE_BASKETS_SQL, 0.02, 0.3)
+    bodies.update({
+        "frequent_itemsets": baskets.frequent_itemsets_sql(baskets.PURCHASE_BASKETS_SQL),
+        "association_rules": rules,
+        "top_rules": top,
+        "rule_report": baskets.RULE_REPORT_SQL.format(top=top),
+        "run_association_task": f"SELECT CAST({jobs.ASSOCIATION_TASK} AS BIGINT) AS task_id, * FROM ("
+                                + baskets.TOP_RULES_SQL.format(rules=task_rules) + ") t",
+    })
     bodies.update({
         "stream_ingest_shop_events": loaders.LOAD_SHOP_EVENTS_SQL,
         "stream_dedupe_shop_events": streams.DEDUPE_STREAM_SQL,
