@@ -234,7 +234,7 @@ def histogram_sql() -> str:
     """SQL select list of the sixteen histogram counts over columns visit_length and step_length."""
     def bucket(col: str, lo: int, hi: int | None) -> str:
         cond = f"{col} >= {lo}" + (f" AND {col} <= {hi}" if hi is not None else "")
-        return f"count_if({cond})::BIGINT"
+        return f"coalesce(count_if({cond}), 0)::BIGINT"
 
     parts = ["count(*)::BIGINT AS session_count"]
     parts += [f"{bucket('visit_length', lo, hi)} AS visit_length_{n}" for n, lo, hi in DURATION_BUCKETS]
