@@ -527,6 +527,20 @@ def session_funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shop.session_funnel_by_day(Tables(spark, tables_dir).shop_events())
 
 
+def brand_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct viewers, carters and buyers per brand, with step rates."""
+    return shop.brand_funnel(Tables(spark, tables_dir).shop_events())
+
+
+def stream_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten leading categories, kept current from the streamed action log."""
+    from clicklens.streaming import jobs as streams
+
+    out, ck = _stream_dirs(spark, "stream_top_categories")
+    counts = streams.category_stats(_action_stream(spark, tables_dir), out, ck).finish()
+    return categories.top_categories(counts)
+
+
 def category_affinity_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five categories bought by most shoppers of each value tier."""
     events = Tables(spark, tables_dir).shop_events()

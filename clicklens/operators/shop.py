@@ -132,6 +132,26 @@ def category_funnel(events: DataFrame, category_buckets: int = CATEGORY_BUCKETS)
                       safe_ratio("buyers", "carters").alias("buy_rate"))
 
 
+def brand_funnel(events: DataFrame) -> DataFrame:
+    """Per brand: distinct viewers, carters and buyers, with cart and buy rates.
+
+    Like :func:`category_funnel`, pre-aggregated to one row per (brand,
+    shopper) so a crawler account is combined map-side.
+    """
+    typed = events.where(F.col("user_id").isNotNull() & F.col("brand").isNotNull()
+                         & F.col("event_type").isin(*FUNNEL_TYPES)).select("brand", "user_id", "event_type")
+    per_user = typed.groupBy("brand", "user_id").agg(
+        F.bool_or(_is("view")).alias("viewed"), F.bool_or(_is("cart")).alias("carted"),
+        F.bool_or(_is("purchase")).alias("bought"))
+    out = per_user.groupBy("brand").agg(
+        F.count_if("viewed").cast("bigint").alias("viewers"),
+        F.count_if("carted").cast("bigint").alias("carters"),
+        F.count_if("bought").cast("bigint").alias("buyers"))
+    return out.select("brand", "viewers", "carters", "buyers",
+                      safe_ratio("carters", "viewers").alias("cart_rate"),
+                      safe_ratio("buyers", "carters").alias("buy_rate"))
+
+
 def cart_abandonment(events: DataFrame, category_buckets: int = CATEGORY_BUCKETS) -> DataFrame:
     """Per category: sessions that carted it, those that bought none of it, and the share."""
     typed = events.where(F.col("user_session").isNotNull() & F.col("event_type").isin("cart", "purchase")).select(
@@ -268,3 +288,13 @@ CATEGORY_AFFINITY_BY_TIER_SQL = f"""SELECT user_level, rank, category, buyers FR
         JOIN ({{tiers}}) t ON t.user_id = b.user_id
         GROUP BY t.user_level, b.category) c) r
 WHERE rank <= 5"""
+
+BRAND_FUNNEL_SQL = """SELECT brand, viewers, carters, buyers,
+       CASE WHEN viewers = 0 THEN NULL ELSE CAST(carters AS DOUBLE) / viewers END AS cart_rate,
+       CASE WHEN carters = 0 THEN NULL ELSE CAST(buyers AS DOUBLE) / carters END AS buy_rate
+FROM (SELECT brand,
+             count(DISTINCT CASE WHEN event_type = 'view' THEN user_id END)::BIGINT AS viewers,
+             count(DISTINCT CASE WHEN event_type = 'cart' THEN user_id END)::BIGINT AS carters,
+             count(DISTINCT CASE WHEN event_type = 'purchase' THEN user_id END)::BIGINT AS buyers
+      FROM events WHERE user_id IS NOT NULL AND brand IS NOT NULL AND event_type IN ('view', 'cart', 'purchase')
+      GROUP BY brand) b"""
