@@ -1,8 +1,8 @@
 """Readers for the exported tables, always with a declared schema.
 
 Tables live in one folder as ``<name>.parquet`` (a file or a folder of part
-files). The shop exports CSV as well, so every reader also accepts
-``fmt="csv"`` (UTF-8, header line).
+files). The shop exports CSV as well, as ``<name>.csv``, so every reader also
+accepts ``fmt="csv"`` (UTF-8, header line).
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 from clicklens import schemas
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Location of table ``name`` inside a folder of exported tables."""
-    return os.path.join(tables_dir, f"{name}.parquet")
+def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` inside a folder of exported tables (``<name>.parquet`` or ``<name>.csv``)."""
+    return os.path.join(tables_dir, f"{name}.{fmt}")
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
@@ -45,16 +45,16 @@ def read_raw_user_profiles(spark: SparkSession, path: str, fmt: str = "parquet")
     return read_table(spark, path, schemas.USER_PROFILES, fmt)
 
 
-def read_analysis_tasks(spark: SparkSession, path: str) -> DataFrame:
+def read_analysis_tasks(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The task table that drives the analyses."""
-    return read_table(spark, path, schemas.ANALYSIS_TASKS)
+    return read_table(spark, path, schemas.ANALYSIS_TASKS, fmt)
 
 
-def read_top_category_results(spark: SparkSession, path: str) -> DataFrame:
+def read_top_category_results(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Stored top-category rows of earlier runs."""
-    return read_table(spark, path, schemas.TOP_CATEGORY_RESULTS)
+    return read_table(spark, path, schemas.TOP_CATEGORY_RESULTS, fmt)
 
 
-def read_page_rate_results(spark: SparkSession, path: str) -> DataFrame:
+def read_page_rate_results(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Stored page conversion rates of earlier runs."""
-    return read_table(spark, path, schemas.PAGE_RATE_RESULTS)
+    return read_table(spark, path, schemas.PAGE_RATE_RESULTS, fmt)

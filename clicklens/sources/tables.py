@@ -39,7 +39,7 @@ class Tables:
         self.fmt = fmt
 
     def path(self, name: str) -> str:
-        return readers.table_path(self.tables_dir, name)
+        return readers.table_path(self.tables_dir, name, self.fmt)
 
     def raw_shop_events(self) -> DataFrame:
         return spread(readers.read_raw_shop_events(self.spark, self.path("shop_events"), self.fmt))
@@ -83,10 +83,10 @@ class Tables:
         return derive_users(self.shop_events())
 
     def analysis_tasks(self) -> DataFrame:
-        return readers.read_analysis_tasks(self.spark, self.path("analysis_tasks"))
+        return readers.read_analysis_tasks(self.spark, self.path("analysis_tasks"), self.fmt)
 
     def top_category_results(self) -> DataFrame:
-        return readers.read_top_category_results(self.spark, self.path("top_category_results"))
+        return readers.read_top_category_results(self.spark, self.path("top_category_results"), self.fmt)
 
     def page_rate_results(self) -> DataFrame:
-        return readers.read_page_rate_results(self.spark, self.path("page_rate_results"))
+        return readers.read_page_rate_results(self.spark, self.path("page_rate_results"), self.fmt)

@@ -28,8 +28,8 @@ EVENTS_CSV = (
 def _folder(files: dict[str, str]) -> str:
     d = tempfile.mkdtemp(prefix="clicklens-csv-")
     for name, text in files.items():
-        os.makedirs(os.path.join(d, f"{name}.parquet"))
-        with open(os.path.join(d, f"{name}.parquet", "part-0.csv"), "w", encoding="utf-8", newline="") as f:
+        os.makedirs(os.path.join(d, f"{name}.csv"))
+        with open(os.path.join(d, f"{name}.csv", "part-0.csv"), "w", encoding="utf-8", newline="") as f:
             f.write(text)
     return d
 
