@@ -3,8 +3,8 @@
 Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a
 relative standard deviation well inside a 5% budget; quantiles use Spark's
 Greenwald-Khanna summary (``percentile_approx``) at a rank accuracy finer
-than 1%; heavy hitters use a two-pass exact-on-candidates scheme whose
-candidate set is bounded by the frequency threshold.
+than 1%; the most viewed products are counted exactly, since the product
+catalogue does not grow with the data.
 """
 
 from __future__ import annotations
@@ -48,11 +48,11 @@ def approx_duration_quantiles(metrics: DataFrame, accuracy: int = QUANTILE_ACCUR
 def approx_top_products(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Products with at least ``min_share`` of all views, with their view counts.
 
-    A product holding ``min_share`` of views must hold at least that share
-    in some task's slice, so per-task partial counts combine map-side and
-    only candidates above the threshold survive the final filter. At most
-    ``1 / min_share`` products can pass, so the output is bounded; counts
-    are exact, which is within any error budget.
+    View counts per product are exact: one hash aggregate, combined map-side,
+    whose size is bounded by the product catalogue (which does not grow with
+    the number of events), followed by a filter against the total number of
+    views (a scalar subquery). At most ``1 / min_share`` products can pass.
+    Exact counts satisfy any error budget for the reported counts.
     """
     views = events.where(F.coalesce(F.col("event_type") == F.lit("view"), F.lit(False))
                          & F.col("product_id").isNotNull())
