@@ -541,6 +541,13 @@ def stream_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return categories.top_categories(counts)
 
 
+def session_paths_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most common three-page paths of each value tier of the action log."""
+    actions = Tables(spark, tables_dir).visit_actions()
+    user_levels = tiers.user_tiers(tiers.user_features_from_actions(actions), vip_min_spend=None)
+    return paths.session_paths_by_tier(actions, user_levels)
+
+
 def category_affinity_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five categories bought by most shoppers of each value tier."""
     events = Tables(spark, tables_dir).shop_events()

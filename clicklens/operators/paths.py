@@ -173,6 +173,36 @@ def top_page_paths(actions: DataFrame, k: int = TOP_PATHS, tiebreak: str = "page
                       "page_1", "page_2", "page_3", "sessions", "occurrences")
 
 
+def session_paths_by_tier(actions: DataFrame, tiers: DataFrame, k: int = 5,
+                          tiebreak: str = "page_id") -> DataFrame:
+    """Each value tier's ``k`` most common three-page paths.
+
+    A session belongs to the tier of its smallest non-NULL ``user_id``;
+    ``tiers`` has one row per user (``user_id``, ``user_level``). The
+    session-to-tier table (one row per session, combined map-side) is
+    joined onto the counted (session, path) rows rather than onto every row.
+    Paths are ranked within each tier like :func:`top_page_paths`.
+    """
+    rows = _path_rows(actions).select("session_id", "action_time", "page_id")
+    lagged = session_lags(rows, "page_id", 2, order=_order_cols(tiebreak))
+    per_session = (lagged.where(F.col("lag_2").isNotNull())
+                   .groupBy("session_id", F.col("lag_2").alias("page_1"), F.col("lag_1").alias("page_2"),
+                            F.col("page_id").alias("page_3"))
+                   .agg(F.count(F.lit(1)).alias("n")))
+    owners = (actions.where(F.col("session_id").isNotNull() & F.col("user_id").isNotNull())
+              .groupBy("session_id").agg(F.min("user_id").alias("user_id"))
+              .join(tiers.select("user_id", "user_level"), "user_id"))
+    tiered = per_session.join(owners.select("session_id", "user_level"), "session_id")
+    counted = tiered.groupBy("user_level", "page_1", "page_2", "page_3").agg(
+        F.count(F.lit(1)).cast("bigint").alias("sessions"),
+        F.sum("n").cast("bigint").alias("occurrences"))
+    order = [F.col("sessions").desc(), F.col("occurrences").desc(), F.col("page_1").asc(),
+             F.col("page_2").asc(), F.col("page_3").asc()]
+    ranked = counted.withColumn("rank", F.row_number().over(Window.partitionBy("user_level").orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).select(
+        "user_level", F.col("rank").cast("int"), "page_1", "page_2", "page_3", "sessions", "occurrences")
+
+
 def conversion_report(rates: DataFrame) -> DataFrame:
     """Dashboard view: rates as percentages (half up, 2 places), best and worst hops flagged.
 
@@ -258,3 +288,22 @@ FROM (
         FROM ({rows}) r) p
   WHERE page_1 IS NOT NULL GROUP BY page_1, page_2, page_3) c
 ORDER BY rank LIMIT 20"""
+
+SESSION_PATHS_BY_TIER_SQL = """SELECT user_level, rank, page_1, page_2, page_3, sessions, occurrences FROM (
+  SELECT user_level, page_1, page_2, page_3, sessions, occurrences,
+         CAST(row_number() OVER (PARTITION BY user_level
+                                 ORDER BY sessions DESC, occurrences DESC, page_1, page_2, page_3) AS INTEGER) AS rank
+  FROM (SELECT o.user_level, p.page_1, p.page_2, p.page_3, count(DISTINCT p.session_id)::BIGINT AS sessions,
+               count(*)::BIGINT AS occurrences
+        FROM (SELECT session_id,
+                     lag(page_id, 2) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS page_1,
+                     lag(page_id, 1) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS page_2,
+                     page_id AS page_3
+              FROM ({rows}) r) p
+        JOIN (SELECT s.session_id, t.user_level
+              FROM (SELECT session_id, min(user_id) AS user_id FROM actions
+                    WHERE session_id IS NOT NULL AND user_id IS NOT NULL GROUP BY session_id) s
+              JOIN ({tiers}) t ON t.user_id = s.user_id) o ON o.session_id = p.session_id
+        WHERE p.page_1 IS NOT NULL
+        GROUP BY o.user_level, p.page_1, p.page_2, p.page_3) c) r
+WHERE rank <= 5"""

@@ -122,6 +122,9 @@ def oracle_queries() -> dict[str, str]:
         "purchase_baskets": baskets.PURCHASE_BASKETS_SQL,
         "session_funnel_by_day": shop.SESSION_FUNNEL_BY_DAY_SQL,
         "brand_funnel": shop.BRAND_FUNNEL_SQL,
+        "session_paths_by_tier": paths.SESSION_PATHS_BY_TIER_SQL.format(
+            rows=paths.PATH_ROWS_SQL.format(source="actions"),
+            tiers=_tiers(tiers.USER_FEATURES_FROM_ACTIONS_SQL, vip_spend="")),
         "stream_top_categories": _top("actions"),
         "category_affinity_by_tier": shop.CATEGORY_AFFINITY_BY_TIER_SQL.format(tiers=shop_tiers),
         "bought_together_pairs": baskets.BOUGHT_TOGETHER_PAIRS_SQL.format(baskets=baskets.PURCHASE_BASKETS_SQL),
