@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="clicklens", description="Run a clickstream analytics job.")
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("tables_dir", nargs="?", help="folder holding the exported tables")
-    parser.add_argument("--out", help="write the result here (replacing it) instead of showing it")
+    parser.add_argument("--out", help="write the result to this new path instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to show when no --out is given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -49,7 +49,8 @@ def main(argv: list[str] | None = None) -> int:
              .config("spark.ui.enabled", "false").getOrCreate())
     result = getattr(jobs, args.job)(spark, args.tables_dir)
     if args.out:
-        writer = result.write.mode("overwrite")
+        # Never replace what is already there: the path comes from the caller.
+        writer = result.write.mode("errorifexists")
         if args.format == "csv":
             writer.option("header", True).csv(args.out)
         else:

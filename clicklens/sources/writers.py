@@ -1,8 +1,11 @@
 """Writing typed tables: the clean shop events with their quarantine, the typed
 action log, the user table and derived outputs.
 
-Every write replaces its target (``overwrite``), so a rerun over the same
-input gives the same table rather than appending to it.
+Each write produces a complete table in its own folder; it never appends.
+By default a write refuses an existing target, so nothing a caller points
+at is removed; jobs write every run into a fresh folder. ``replace=True``
+is for a writer replacing a folder it owns, such as a stream batch rewritten
+on replay.
 """
 
 from __future__ import annotations
@@ -27,7 +30,11 @@ _SHOP_EVENT_FILE_SCHEMA = T.StructType([
 ])
 
 
-def write_shop_events(raw: DataFrame, out_dir: str) -> None:
+def _mode(replace: bool) -> str:
+    return "overwrite" if replace else "errorifexists"
+
+
+def write_shop_events(raw: DataFrame, out_dir: str, replace: bool = False) -> None:
     """Validate raw events and write clean and rejected rows in one pass over the input.
 
     Rows are routed by a ``load_status`` partition column, so one scan and
@@ -41,7 +48,7 @@ def write_shop_events(raw: DataFrame, out_dir: str) -> None:
         "reject_reason",
         status.alias(STATUS),
     )
-    out.write.mode("overwrite").partitionBy(STATUS).parquet(out_dir)
+    out.write.mode(_mode(replace)).partitionBy(STATUS).parquet(out_dir)
 
 
 def _written_events(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -63,9 +70,9 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, replace: bool = False) -> None:
+    """Write ``df`` as a complete Parquet table at ``path`` (an existing one only with ``replace``)."""
+    writer = df.write.mode(_mode(replace))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -2,9 +2,10 @@
 
 Every stream keeps its progress and state in a checkpoint folder, so a
 stopped query resumes where it left off. Sinks written from
-``foreachBatch`` go to one folder per micro-batch id and overwrite it, so a
-batch replayed after a failure rewrites exactly the same files: nothing is
-lost or written twice. Aggregating streams keep per-key state in Spark's
+``foreachBatch`` go to one folder per micro-batch id under the stream's own
+output folder; a batch replayed after a failure replaces only the folder that
+batch itself writes, with exactly the same files: nothing is lost or written
+twice. Aggregating streams keep per-key state in Spark's
 state store. The session histogram and the tier counts use a stateful step
 that emits each touched key's old and new values, so their small stored
 results change by deltas per batch; the hourly counter logs each batch's
@@ -118,7 +119,7 @@ def ingest_shop_events(raw: DataFrame, out_dir: str, checkpoint: str, available_
     spark = raw.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        writers.write_shop_events(batch, f"{out_dir}/{BATCH}={batch_id}")
+        writers.write_shop_events(batch, f"{out_dir}/{BATCH}={batch_id}", replace=True)
 
     def result() -> DataFrame:
         return _ingested(spark, out_dir, writers.CLEAN)

@@ -59,8 +59,13 @@ def test_quarantine_keeps_rejected_rows_with_reasons(spark):
     rejected = {r.event_time: r.reject_reason for r in writers.read_quarantine(spark, out).collect()}
     assert len(clean) == 1 and clean[0].user_id == 11
     assert rejected == {"N/A": "bad_time", "2024-03-01 00:00:02 UTC": "no_user"}
-    # Writing again replaces the output instead of appending to it.
-    writers.write_shop_events(Tables(spark, folder, fmt="csv").raw_shop_events(), out)
+    # Writing again refuses the existing output; replacing it must be asked for,
+    # and then replaces rather than appends.
+    import pytest
+
+    with pytest.raises(Exception):
+        writers.write_shop_events(Tables(spark, folder, fmt="csv").raw_shop_events(), out)
+    writers.write_shop_events(Tables(spark, folder, fmt="csv").raw_shop_events(), out, replace=True)
     assert writers.read_clean_shop_events(spark, out).count() == 1
 
 
