@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import bpe, mixing, secret_scan, simhash, toxicity
+from clicklens.llm import bm25, bpe, html_text, kneser_ney, mixing, multi_index, secret_scan, simhash, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,28 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the weighted mix of sources takes from each document."""
     return mixing.mix(_table(spark, tables_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest neighbours found for every hundredth embedding, among all others."""
+    return multi_index.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return html_text.extract(_table(spark, tables_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model learned from nine tenths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    model = kneser_ney.fit(docs.where(_fold("doc_id", 10) != 0))
+    return kneser_ney.score(docs, model).select(
+        "doc_id", (_fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match every fiftieth document best, by BM25 over whole texts."""
+    return bm25.search(_table(spark, tables_dir, "documents"), F.col("doc_id") % 50 == 0)
