@@ -34,7 +34,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WINDOW = 16
 CHUNK_BYTES = 1024
 #: Chunks remembered at least and, twice that, at most.
-REMEMBERED = 20_000
+REMEMBERED = 4_000
 
 _GEAR = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ np.uint64(0xD6E8FEB86659FD93)
 _GRAPH = np.zeros(256, dtype=bool)
@@ -82,7 +82,7 @@ class ReusingEncoder:
             known = self.older.get(text)
             if known is None:
                 tokens = self.plain(text)
-                known = tokens, np.concatenate(([0], np.cumsum(self.lengths[tokens])))
+                known = tokens, np.concatenate(([0], np.cumsum(self.lengths[tokens]))).astype(np.int32)
             if len(self.recent) >= REMEMBERED:
                 self.older, self.recent = self.recent, {}
             self.recent[text] = known
