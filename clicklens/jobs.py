@@ -12,9 +12,10 @@ wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklens import schemas
-from clicklens.operators import approx, baskets, categories, feed, paths, sampling, sessions, shop, tiers
+from clicklens.operators import approx, baskets, categories, feed, paths, sampling, sessions, shop, tiers, visits
 from clicklens.plans.params import parse_task_params as _parse_task_params
 from clicklens.sources import writers
 from clicklens.sources.tables import Tables
@@ -321,6 +322,28 @@ def bought_together_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.bought_together_pairs(purchase_baskets(spark, tables_dir))
 
 
+def recommend_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories that the mined rules suggest to each buyer."""
+    ensure_checkpoint_dir(spark)
+    bought = baskets.purchase_baskets(Tables(spark, tables_dir).shop_events(), min_items=1).checkpoint()
+    rules = baskets.association_rules(bought.where(F.size("items") >= 2))
+    return baskets.recommend(bought, rules)
+
+
+# ---------------------------------------------------------------- visits
+
+def monthly_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.monthly_user_retention(Tables(spark, tables_dir).visit_actions())
+
+
+def keyword_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.keyword_conversion(Tables(spark, tables_dir).visit_actions())
+
+
+def rebuild_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.rebuild_sessions(Tables(spark, tables_dir).shop_events())
+
+
 # ---------------------------------------------------------------- estimates
 
 def approx_daily_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,6 +366,8 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Task ids of the standard task table, by analysis.
 SESSION_TASK, TOP10_TASK, RANDOM_TASK, PROFILE_TASK, ASSOCIATION_TASK = 1, 2, 3, 4, 5
+# The task that is run by its id unless another is named.
+CHOSEN_TASK = 9
 # The shop-feed session run is stored under its own id, outside the task table.
 FEED_SESSION_TASK = 0
 FEED_SESSION_SETTINGS = dict(start_date="2024-03-01", end_date="2024-03-15", min_age=40, sex="male",
@@ -352,16 +377,20 @@ DATABASE_URL = "jdbc:derby:memory:clicklens_results;create=true"
 TASK_PARALLELISM = 4
 
 
-def _task_inputs(spark: SparkSession, tables_dir: str):
-    """A fresh result store holding the delivered results, and the task runners' inputs."""
+def _task_inputs(spark: SparkSession, tables_dir: str, store_dir: str | None = None):
+    """The task runners' inputs, with the result store in ``store_dir`` or a fresh one.
+
+    A new store first gets the delivered results; one that holds results already stays as it is.
+    """
     from clicklens.plans.tasks import TaskInputs
     from clicklens.sources.results import ResultStore
 
     ensure_checkpoint_dir(spark)
     t = Tables(spark, tables_dir)
-    store = ResultStore(spark, new_run_dir(spark, "results"))
-    store.seed("top_category_results", t.top_category_results())
-    store.seed("page_rate_results", t.page_rate_results())
+    store = ResultStore(spark, store_dir or new_run_dir(spark, "results"))
+    if not store.holds_results():
+        store.seed("top_category_results", t.top_category_results())
+        store.seed("page_rate_results", t.page_rate_results())
     return TaskInputs(spark=spark, tasks=t.analysis_tasks(), store=store, actions=t.visit_actions(),
                       users=t.user_profiles(), events=t.shop_events(), actions_between=t.visit_actions_between)
 
@@ -396,16 +425,34 @@ def run_association_task(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runners.run_association_task(_task_inputs(spark, tables_dir), ASSOCIATION_TASK)
 
 
-def run_pending_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_pending_tasks(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     from clicklens.plans import tasks as runners
 
-    return runners.run_pending_tasks(_task_inputs(spark, tables_dir), TASK_PARALLELISM)
+    return runners.run_pending_tasks(_task_inputs(spark, tables_dir, store_dir), TASK_PARALLELISM)
 
 
-def resume_interrupted_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resume_interrupted_tasks(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     from clicklens.plans import tasks as runners
 
-    return runners.resume_interrupted_tasks(_task_inputs(spark, tables_dir), TASK_PARALLELISM)
+    return runners.resume_interrupted_tasks(_task_inputs(spark, tables_dir, store_dir), TASK_PARALLELISM)
+
+
+def run_task_by_id(spark: SparkSession, tables_dir: str, task_id: int = CHOSEN_TASK,
+                   store_dir: str | None = None) -> DataFrame:
+    """Run any task by its id; its status and results stay in ``store_dir`` for later runs.
+
+    A SESSION task's stored numbers are returned one a row, read through a
+    new reader of the store as a later run would; other tasks return their
+    main result.
+    """
+    from clicklens.plans import tasks as runners
+    from clicklens.sources.results import ResultStore
+
+    inputs = _task_inputs(spark, tables_dir, store_dir)
+    result = runners.run_task(inputs, task_id)
+    if "session_count" in result.columns:
+        return runners.stored_numbers(ResultStore(spark, inputs.store.root), task_id)
+    return result
 
 
 def run_feed_session_task(spark: SparkSession, tables_dir: str) -> DataFrame:

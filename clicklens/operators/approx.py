@@ -9,7 +9,7 @@ catalogue does not grow with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.category import CATEGORY_BUCKETS, folded_category
@@ -50,13 +50,14 @@ def approx_top_products(events: DataFrame, min_share: float = 0.01) -> DataFrame
 
     View counts per product are exact: one hash aggregate, combined map-side,
     whose size is bounded by the product catalogue (which does not grow with
-    the number of events), followed by a filter against the total number of
-    views (a scalar subquery). At most ``1 / min_share`` products can pass.
+    the number of events), followed by a filter against their sum. The feed is
+    read once. At most ``1 / min_share`` products can pass.
     Exact counts satisfy any error budget for the reported counts.
     """
     views = events.where(F.coalesce(F.col("event_type") == F.lit("view"), F.lit(False))
                          & F.col("product_id").isNotNull())
     counts = views.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = views.select(F.count(F.lit(1))).scalar()
-    return (counts.where(F.col("n") >= total * F.lit(min_share))
+    # One row per product, so the unpartitioned window stays as small as the catalogue.
+    total = F.sum("n").over(Window.partitionBy())
+    return (counts.withColumn("total", total).where(F.col("n") >= F.col("total") * F.lit(min_share))
             .select("product_id", F.col("n").cast("double").alias("approx_views")))

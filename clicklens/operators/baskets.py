@@ -131,6 +131,25 @@ def top_rules(rules: DataFrame, k: int = TOP_RULES, max_len: int | None = None)
     return ranked
 
 
+def recommend(bought: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per buyer of ``bought(user_id, items)``, the categories that a rule suggests and they haven't bought, best first.
+
+    A rule is looked up by the first category of its left side, so only
+    buyers who have that one meet it; then all of the left side must be
+    there. Of several rules for a category the highest confidence and lift
+    count.
+    """
+    sides = rules.select(F.split("antecedent", ",").alias("needs"), "consequent", "confidence", "lift")
+    keyed = sides.withColumn("item", F.get("needs", F.lit(0)))
+    met = bought.select("user_id", "items", F.explode("items").alias("item")).join(keyed, "item").where(
+        (F.size(F.array_except("needs", "items")) == 0) & ~F.array_contains("items", F.col("consequent")))
+    best = met.groupBy("user_id", F.col("consequent").alias("category")).agg(
+        F.max("confidence").alias("confidence"), F.max("lift").alias("lift"))
+    # A buyer has at most one row for each category.
+    order = Window.partitionBy("user_id").orderBy(F.desc("confidence"), F.desc("lift"), "category")
+    return best.select("user_id", F.row_number().over(order).alias("rank"), "category", "confidence", "lift")
+
+
 def rule_report(top: DataFrame) -> DataFrame:
     """Dashboard table: confidence % to 1 place, lift to 2, support % to 2, half up; NULL as 0."""
     def metric(c: str) -> F.Column:

@@ -151,12 +151,15 @@ ACTION_PROBLEMS = ["no_session", "no_user", "no_page", "bad_time", "bad_date", "
 def action_quality_report(raw_actions: DataFrame) -> DataFrame:
     """Count the defects of a raw action log delivery, one row per problem.
 
-    Rows are first grouped by their full raw content (map-side combined), so
-    repeated rows are counted in the same single shuffle that counts every
+    Rows are loaded first, so spellings that mean the same count as
+    repeated. They are then grouped by their full content (map-side combined),
+    so repeated rows are counted in the same single shuffle that counts every
     other defect.
     """
-    raw_cols = [f.name for f in schemas.RAW_VISIT_ACTIONS.fields]
-    grouped = raw_actions.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("n"))
+    from clicklens.sources.loaders import load_visit_actions
+
+    loaded = load_visit_actions(raw_actions)
+    grouped = loaded.groupBy(*loaded.columns).agg(F.count(F.lit(1)).alias("n"))
     flags = _quality_flags(grouped)
     totals = flags.agg(*[
         F.sum(F.when(F.col(p), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias(p)
@@ -168,13 +171,8 @@ def action_quality_report(raw_actions: DataFrame) -> DataFrame:
 
 
 def _quality_flags(grouped: DataFrame) -> DataFrame:
-    """Per distinct raw row: its copy count ``n`` and one boolean per problem."""
-    from clicklens.functions.text import clean_text
-    from clicklens.functions.time import parse_date, parse_utc_timestamp
-
-    session = clean_text("session_id")
-    action_time = parse_utc_timestamp(clean_text("action_time"))
-    date = parse_date("date")
+    """Per distinct row: its copy count ``n`` and one boolean per problem. What can't be read is NULL once loaded."""
+    session, action_time, date = F.col("session_id"), F.col("action_time"), F.col("date")
     return grouped.select(
         F.col("n"),
         session.isNull().alias("no_session"),
@@ -239,7 +237,7 @@ LEFT JOIN (
   UNION ALL SELECT 'bad_date', count_if(bad_date) FROM f
   UNION ALL SELECT 'date_mismatch', count_if(date_mismatch) FROM f
   UNION ALL SELECT 'repeated_row',
-    (SELECT count(*) FROM visit_actions) - (SELECT count(*) FROM (SELECT DISTINCT * FROM visit_actions) d)
+    (SELECT count(*) FROM actions) - (SELECT count(*) FROM (SELECT DISTINCT * FROM actions) d)
 ) c ON c.problem = p.problem
 ORDER BY p.pos""".replace("FROM f", f"""FROM (
     SELECT {sql_clean('session_id')} IS NULL AS no_session, user_id IS NULL AS no_user, page_id IS NULL AS no_page,

@@ -2,14 +2,12 @@
 
 A plain ``lag`` over ``Window.partitionBy(session)`` sends each session to a
 single task; a crawler session holding a third of all rows would then be
-sorted and scanned by one core. Here rows are instead range-partitioned on
-the full sort key (session, time, tie-break), so a huge session is cut into
-contiguous pieces across many tasks. Lags are computed inside each
-(partition, session) piece, and the first rows of each piece take their
-missing predecessors from the tail of the previous non-empty partition.
-The tail table has one row per partition, so its size is bounded by the
-partition count and it is broadcast safely. The result is exactly that of
-the plain window.
+sorted and scanned by one core. Here sessions are cut into pieces by the
+hour, so a session that lasts for weeks is spread over many tasks. Lags are
+taken inside each piece, and the first rows of a piece take their missing
+predecessors from the ends of the pieces before it, a table of one row per
+session and hour. Pieces follow from the data alone, so the result is that of
+the plain window whatever the partitioning.
 """
 
 from __future__ import annotations
@@ -20,60 +18,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_DEPTH = 2
-
-
-def _partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, spark.sparkContext.defaultParallelism)
+PIECE_SECONDS = 3600
 
 
 def session_lags(rows: DataFrame, value: str = "page_id", depth: int = 1, session: str = "session_id",
-                 order: Sequence[str] = ("action_time", "page_id"), partitions: int | None = None) -> DataFrame:
+                 order: Sequence[str] = ("action_time", "page_id"), piece_seconds: int = PIECE_SECONDS) -> DataFrame:
     """``rows`` with ``lag_1`` .. ``lag_<depth>``: the ``value`` of the rows 1..depth before, in session order.
 
-    Rows must have non-NULL session and order columns. Ties in the whole
-    order key are identical for ordering purposes, so their lags are the
-    same whichever comes first.
+    Rows must have a session, a value and order columns that are not NULL;
+    the first order column is a timestamp. Rows equal in all order columns
+    follow each other by value.
     """
     if not 1 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be between 1 and {MAX_DEPTH}")
-    n = partitions or _partitions(rows)
-    keys = [session, *order]
-    ranged = rows.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid", session).orderBy(*order)
-    local = ranged.select(
-        "*",
-        F.row_number().over(w).alias("_rn"),
-        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
-        *[F.lag(value, k).over(w).alias(f"_l{k}") for k in range(1, depth + 1)],
-    )
-    if depth == 1:
-        # The last row of each range partition is its largest sort key: a
-        # partial aggregate leaves one row per task, no window needed.
-        last = F.max(F.struct(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                              F.col(value).alias("v1")))
-        tails = ranged.groupBy("_pid").agg(last.alias("m")).select(
-            "_pid", F.struct(F.col("m._k0").alias("s"), F.col("m.v1").alias("v1"),
-                             F.lit(None).cast(rows.schema[value].dataType).alias("v2")).alias("t"))
-    else:
-        # The last piece of each partition: its session, its last value and the value before it.
-        piece_tails = local.where("_last").select(
-            "_pid", F.struct(*[F.col(k) for k in keys]).alias("_key"),
-            F.struct(F.col(session).alias("s"), F.col(value).alias("v1"), F.col("_l1").alias("v2")).alias("_tail"))
-        tails = piece_tails.groupBy("_pid").agg(F.max_by("_tail", "_key").alias("t"))
-    by_pid = Window.orderBy("_pid")
-    context = tails.select("_pid", F.lag("t", 1).over(by_pid).alias("p1"), F.lag("t", 2).over(by_pid).alias("p2"))
-    # One row per partition: bounded by the partition count.
-    joined = local.join(F.broadcast(context), "_pid", "left")
-
-    s = F.col(session)
-    rn = F.col("_rn")
-    last_before = F.when(F.col("p1.s") == s, F.col("p1.v1"))
-    second_before = F.when(F.col("p1.v2").isNotNull(),
-                           F.when(F.col("p1.s") == s, F.col("p1.v2"))).otherwise(
-        F.when(F.col("p2.s") == s, F.col("p2.v1")))
-    out = [F.when(rn >= 2, F.col("_l1")).otherwise(last_before).alias("lag_1")]
+    order = [*order, *([] if value in order else [value])]
+    piece = F.floor(F.unix_seconds(order[0]) / F.lit(piece_seconds)).alias("_piece")
+    w = Window.partitionBy(session, "_piece").orderBy(*order)
+    local = rows.select("*", piece).select(
+        "*", F.lag(value, 1).over(w).alias("_l1"), F.lag(value, 2).over(w).alias("_l2"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_last"))
+    ends = local.where("_last").select(session, "_piece", F.struct(F.col(value).alias("v1"), F.col("_l1").alias("v2")).alias("t"))
+    # At most one row for each hour of a session.
+    pieces = Window.partitionBy(session).orderBy("_piece")
+    context = ends.select(session, "_piece", F.lag("t", 1).over(pieces).alias("p1"), F.lag("t", 2).over(pieces).alias("p2"))
+    joined = local.join(context, [session, "_piece"])
+    before = F.col("p1.v1")
+    second = F.coalesce(F.col("p1.v2"), F.col("p2.v1"))
+    out = [F.coalesce("_l1", before).alias("lag_1")]
     if depth >= 2:
-        out.append(F.when(rn >= 3, F.col("_l2")).when(rn == 2, last_before).otherwise(second_before).alias("lag_2"))
+        out.append(F.when(F.col("_l1").isNull(), second).otherwise(F.coalesce("_l2", before)).alias("lag_2"))
     return joined.select(*rows.columns, *out)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicklens.functions.text import normalized
+from clicklens.functions.text import normalized, trimmed
 from clicklens.functions.time import seconds_between, utc_day
 
 # Duration buckets in seconds, inclusive bounds (upper None = open); a
@@ -103,7 +103,7 @@ def drop_missing_keys(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     for c in cols:
         present = F.col(c).isNotNull()
         if isinstance(df.schema[c].dataType, T.StringType):
-            present = present & (F.trim(F.col(c)) != F.lit(""))
+            present = present & (trimmed(c) != F.lit(""))
         cond = cond & present
     return df.where(cond)
 

@@ -77,8 +77,10 @@ def user_tiers(features: DataFrame, vip_min_spend: float | None = VIP_MIN_SPEND)
 
 
 def _avg_spend() -> F.Column:
-    # Mean of exact cents, rounded half up on the decimal.
-    return F.round(F.avg(F.col("total_spend").cast(MONEY_TYPE)), 2).cast("double")
+    # Exact sum of cents over the count, rounded half up once.
+    cents = F.sum(F.col("total_spend").cast(MONEY_TYPE) * F.lit(100)).cast("decimal(36,0)")
+    users = F.count("total_spend")
+    return (F.floor((cents * 2 + users) / (users * 2)) / F.lit(100)).cast("double")
 
 
 def tier_stats(tiers: DataFrame) -> DataFrame:

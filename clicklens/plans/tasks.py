@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +54,8 @@ class TaskInputs:
     users: DataFrame | None = None
     events: DataFrame | None = None
     actions_between: Callable[[object, object], DataFrame] | None = None
+    #: Whether a task's page rates replace all its stored ones, or are merged into them.
+    replace_rates: bool = False
 
     def dated_actions(self, s: TaskSettings) -> DataFrame:
         """Actions dated within the task's bounds, through ``actions_between`` when given
@@ -100,10 +102,13 @@ def session_analysis(dated: DataFrame, users: DataFrame,
 
 
 def _store_session_outputs(store: ResultStore, task_id: int, stats: DataFrame, top: DataFrame,
-                           rates: DataFrame | None) -> None:
+                           rates: DataFrame | None, replace_rates: bool = False) -> None:
     store.replace("session_aggr_stat", task_id, stats)
     store.replace("top_category_results", task_id, top.drop("rank"))
-    if rates is not None:
+    if replace_rates:
+        none = store.read("page_rate_results", task_id).limit(0)
+        store.replace("page_rate_results", task_id, none if rates is None else rates)
+    elif rates is not None:
         store.upsert("page_rate_results", task_id, rates.select("page_flow", "convert_rate"), ["page_flow"])
 
 
@@ -112,8 +117,11 @@ def run_session_task(inputs: TaskInputs, task_id: int) -> DataFrame:
     s = inputs.settings(task_id)
 
     def body():
-        stats, top, rates = session_analysis(inputs.dated_actions(s), inputs.users, s)
-        _store_session_outputs(inputs.store, task_id, stats, top, rates)
+        # Read and typed once, then used by all three analyses.
+        dated = inputs.dated_actions(s).drop(
+            "click_product_id", "order_product_ids", "pay_product_ids", "city_id").checkpoint()
+        stats, top, rates = session_analysis(dated, inputs.users, s)
+        _store_session_outputs(inputs.store, task_id, stats, top, rates, inputs.replace_rates)
         return inputs.store.read("session_aggr_stat", task_id)
 
     return _tracked(inputs, task_id, body)
@@ -215,6 +223,30 @@ def _run_tasks_in_state(inputs: TaskInputs, state: str, parallelism: int = 1) ->
     return inputs.spark.createDataFrame(outcomes, RUN_OUTCOME_SCHEMA)
 
 
+def run_task(inputs: TaskInputs, task_id: int) -> DataFrame:
+    """Run one task of the task table, whatever its status, with the analysis its type selects.
+
+    All results that the task stored before are replaced. An unknown id is an
+    error and changes nothing.
+    """
+    known = parse_task_params(inputs.tasks.where(F.col("task_id") == F.lit(int(task_id)))).select("run_as").first()
+    if known is None:
+        raise ValueError(f"no task has the id {task_id}")
+    return RUNNERS.get(known["run_as"], run_session_task)(replace(inputs, replace_rates=True), task_id)
+
+
+def stored_numbers(store: ResultStore, task_id: int) -> DataFrame:
+    """A SESSION task's stored results, one row for each number: ``result_table``, ``item``, ``measure``, ``value``."""
+    def long(table: str, name: str, item: F.Column) -> DataFrame:
+        measures = [f.name for f in store.schema(table).fields if f.dataType.typeName() in ("long", "double")]
+        pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        return store.read(table, task_id).select(F.lit(name).alias("result_table"), item.alias("item"), F.inline(pairs))
+
+    return long("session_aggr_stat", "session_stats", F.lit("")).unionByName(
+        long("top_category_results", "top_categories", F.col("category_id"))).unionByName(
+        long("page_rate_results", "page_rates", F.col("page_flow")))
+
+
 def run_pending_tasks(inputs: TaskInputs, parallelism: int = 1) -> DataFrame:
     """Run every CREATED task once with its analysis; one (task_id, run_as, status) row each.
 
@@ -230,7 +262,7 @@ def resume_interrupted_tasks(inputs: TaskInputs, parallelism: int = 1) -> DataFr
     content, so rows of the cut-off run vanish and none appears twice; a
     second call finds no RUNNING task and changes nothing.
     """
-    return _run_tasks_in_state(inputs, RUNNING, parallelism)
+    return _run_tasks_in_state(replace(inputs, replace_rates=True), RUNNING, parallelism)
 
 
 # ---------------------------------------------------------------- reading results

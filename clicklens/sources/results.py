@@ -159,6 +159,10 @@ class ResultStore:
         if task_ids:
             self._append_commits([(table, t, SEED_GENERATION) for t in task_ids])
 
+    def holds_results(self) -> bool:
+        """Whether anything was ever stored here."""
+        return self._exists(f"{self.root}/{COMMITS}")
+
     # ------------------------------------------------------------ reads
     def read(self, table: str, task_id: int | None = None) -> DataFrame:
         """Current rows of one task (partition-pruned to its generation) or of all tasks."""
@@ -177,9 +181,7 @@ class ResultStore:
                              T.StructField("gen", T.StringType())])
         data = self.spark.read.schema(full).option("basePath", self._table_root(table)).parquet(
             self._table_root(table))
-        # One row per task: the current-generation table is as small as the task table.
-        current = F.broadcast(self.current_generations(table))
-        return data.join(current, ["task_id", "gen"], "left_semi").select("task_id", *schema.names)
+        return data.join(self.current_generations(table), ["task_id", "gen"], "left_semi").select("task_id", *schema.names)
 
     # ------------------------------------------------------------ task status
     def set_status(self, task_id: int, status: str, finished: bool = False) -> None:

@@ -14,22 +14,6 @@ from clicklens.sources import readers
 from clicklens.sources.loaders import load_shop_events, load_user_profiles, load_visit_actions, raw_date_prefilter
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    A table stored as one large row group scans as a single task, and the
-    parsing fused into that scan would run on one core. Such scans are
-    redistributed round-robin once; the split names no column, so column
-    pruning still reaches the scan. Inputs already split into enough tasks
-    (the normal case for large tables) are returned unchanged, with no
-    shuffle added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class Tables:
     """Typed views of the tables in ``tables_dir``."""
 
@@ -42,12 +26,12 @@ class Tables:
         return readers.table_path(self.tables_dir, name, self.fmt)
 
     def raw_shop_events(self) -> DataFrame:
-        return spread(readers.read_raw_shop_events(self.spark, self.path("shop_events"), self.fmt))
+        return readers.read_raw_shop_events(self.spark, self.path("shop_events"), self.fmt)
 
     def raw_visit_actions(self, start=None, end=None) -> DataFrame:
         raw = readers.read_raw_visit_actions(self.spark, self.path("visit_actions"), self.fmt)
         pre = raw_date_prefilter(start, end)
-        return spread(raw if pre is None else raw.where(pre))
+        return raw if pre is None else raw.where(pre)
 
     def raw_user_profiles(self) -> DataFrame:
         return readers.read_raw_user_profiles(self.spark, self.path("user_profiles"), self.fmt)

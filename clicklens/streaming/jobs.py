@@ -8,9 +8,8 @@ batch itself writes, with exactly the same files: nothing is lost or written
 twice. Aggregating streams keep per-key state in Spark's
 state store. The session histogram and the tier counts use a stateful step
 that emits each touched key's old and new values, so their small stored
-results change by deltas per batch; the hourly counter logs each batch's
-updated (hour, shopper) counts by day and recomputes only the days a batch
-touched.
+results change by deltas per batch; the hourly counter logs each batch's own
+(hour, shopper) counts by day and sums up only the days a batch touched.
 """
 
 from __future__ import annotations
@@ -39,8 +38,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BATCH = "batch_id"
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-# Rows whose event time lies up to this far behind the newest seen still count.
-HOURLY_LATENESS = "3 days"
+# Files that one batch writes for a day at most.
+DAY_FILES = 8
 
 
 @dataclass
@@ -105,13 +104,6 @@ def _batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(full).option("basePath", path).parquet(path)
 
 
-def _latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
-    """The most recent update of every key (largest batch id)."""
-    values = [c for c in updates.columns if c not in keys and c != BATCH]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
 # ---------------------------------------------------------------- ingest and dedupe
 
 def ingest_shop_events(raw: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamRun:
@@ -290,38 +282,35 @@ _HOUR_RESULT = T.StructType([
 ])
 
 
-def hourly_active_users(raw: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                        lateness: str = HOURLY_LATENESS) -> StreamRun:
-    """Events and distinct shoppers per UTC hour, updated while late rows can still arrive.
+def hourly_active_users(raw: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamRun:
+    """Events and distinct shoppers per UTC hour, updated as late rows arrive.
 
-    State is one counter per (hour, shopper); the watermark lets Spark drop
-    an hour's state once rows for it can no longer arrive, so state stays
-    bounded however long the stream runs. Each batch appends its updated
-    counters to a log partitioned by UTC day, recomputes only the days it
-    touched from that log, and replaces those days in the result table.
+    Every row counts in its hour, however late it arrives. Each batch appends
+    its own counts per (hour, shopper) to a log partitioned by UTC day, sums up
+    only the days it touched from that log, and replaces those days in the
+    result table. The stream itself keeps no state, and a batch that runs again
+    replaces its own part of the log.
     """
     spark = raw.sparkSession
-    counts = (load_shop_events(raw).withWatermark("event_time", lateness)
-              .groupBy(F.window("event_time", "1 hour").alias("w"), F.col("user_id"))
-              .agg(F.count(F.lit(1)).alias("events"))
-              .select(F.col("w.start").alias("hour_start"), "user_id", "events"))
+    rows = load_shop_events(raw).select(F.date_trunc("hour", "event_time").alias("hour_start"), "user_id")
     updates_dir, hours_dir = f"{out_dir}/updates", f"{out_dir}/hours"
     day_key = F.floor(F.unix_seconds("hour_start") / F.lit(86400)).cast("bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.select("hour_start", "user_id", "events", day_key.alias("day_key"),
-                             F.lit(batch_id).cast("bigint").alias(BATCH))
-        (keyed.repartition("day_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        counts = batch.groupBy("hour_start", "user_id").agg(F.count(F.lit(1)).alias("events"))
+        keyed = counts.select("hour_start", "user_id", "events", day_key.alias("day_key"),
+                              F.lit(batch_id).cast("bigint").alias(BATCH)).persist()
+        # Shoppers of a day are dealt over a few tasks.
+        (keyed.repartition("day_key", F.pmod(F.hash("user_id"), F.lit(DAY_FILES))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day_key", BATCH).parquet(updates_dir))
-        # The days one batch touches are few (bounded by the lateness window
-        # for rows that still count).
-        touched = [r["day_key"] for r in keyed.select("day_key").distinct().collect()]
+        touched = [r["day_key"] for r in keyed.select("day_key").distinct().collect()]  # one for each day
+        keyed.unpersist()
         if not touched:
             return
         log = (spark.read.schema(_HOUR_UPDATES).option("basePath", updates_dir).parquet(updates_dir)
                .where(F.col("day_key").isin(*touched)))
-        latest = _latest_per_key(log.drop("day_key"), ["hour_start", "user_id"])
-        per_hour = latest.groupBy("hour_start").agg(F.sum("events").cast("bigint").alias("events"),
+        summed = log.groupBy("hour_start", "user_id").agg(F.sum("events").alias("events"))
+        per_hour = summed.groupBy("hour_start").agg(F.sum("events").cast("bigint").alias("events"),
                                                     F.count("user_id").cast("bigint").alias("active_users"))
         (per_hour.withColumn("day_key", day_key).repartition("day_key").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day_key").parquet(hours_dir))
@@ -332,7 +321,7 @@ def hourly_active_users(raw: DataFrame, out_dir: str, checkpoint: str, available
         return (spark.read.schema(_HOUR_RESULT).option("basePath", hours_dir).parquet(hours_dir)
                 .select("hour_start", "events", "active_users"))
 
-    return StreamRun(_start(counts, checkpoint, available_now, handle, mode="update"), current)
+    return StreamRun(_start(rows, checkpoint, available_now, handle), current)
 
 
 # Per-shopper state of the tier stream: event counts and purchase spend in cents.
@@ -401,19 +390,21 @@ def tier_stats(raw: DataFrame, out_dir: str, checkpoint: str, available_now: boo
     snap_dir = f"{out_dir}/tiers"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read for the old and for the new tier; the stateful step must run once
         previous = _previous_snapshot(spark, snap_dir, _TIER_SNAPSHOT, batch_id)
         total = (previous.unionByName(_tier_delta(batch)).groupBy("user_level")
                  .agg(F.sum("users").cast("bigint").alias("users"), F.sum("cents").cast("bigint").alias("cents")))
         total.coalesce(1).write.mode("overwrite").parquet(f"{snap_dir}/{BATCH}={batch_id}")
+        batch.unpersist()
 
     def current() -> DataFrame:
         snaps = _batches(spark, snap_dir, _TIER_SNAPSHOT)
         last = snaps.agg(F.max(BATCH)).scalar()
         latest = snaps.where((F.col(BATCH) == last) & (F.col("users") > 0))
-        spend = (F.col("cents").cast("decimal(38,0)") / F.lit(100)).cast("decimal(28,2)")
-        mean = (spend / F.col("users").cast("decimal(20,0)")).cast("decimal(22,6)")
+        # Rounded half up once, from exact cents.
+        mean = F.floor((F.col("cents").cast("decimal(36,0)") * 2 + F.col("users")) / (F.col("users") * 2)) / F.lit(100)
         return (latest.select("user_level", F.col("users").alias("user_count"),
-                              F.round(mean, 2).cast("double").alias("avg_spend"))
+                              mean.cast("double").alias("avg_spend"))
                 .orderBy(F.col("user_count").desc(), F.col("user_level").asc()))
 
     return StreamRun(_start(changes, checkpoint, available_now, handle, mode="update"), current)
