@@ -29,13 +29,13 @@ K1, B = 1.2, 0.75
 SHARD_TEXTS, SHARD_WORDS = 8192, 6_000_000
 BLOCK_TEXTS = 64
 #: A term is frequent in a shard if at least this share of its texts has it.
-FREQUENT = 0.1
+FREQUENT = 0.3
 #: Queries that are sent to all shards at once, about.
 QUERIES_AT_ONCE = 2048
 #: Queries whose results are merged by one call.
 MERGED = 64
 #: Blocks opened before the bound is looked at again.
-OPENED = 8
+OPENED = 16
 
 _INDEX = "ids binary, lengths binary, terms binary, sizes binary, texts binary, times binary"
 
@@ -127,30 +127,39 @@ class _Shard:
         for c, p in enumerate(place[frequent]):
             own = slice(self.begin[p], self.begin[p + 1])
             table[self.texts[own], c] = gain[own]
-        most = table.reshape(blocks, BLOCK_TEXTS, -1).max(axis=1)
+        table = table.reshape(blocks, BLOCK_TEXTS, len(frequent))
+        most = table.max(axis=1)
+        within = np.arange(BLOCK_TEXTS)
         for q, own_id in enumerate(queries.ids):
             own = slice(queries.bounds[q], queries.bounds[q + 1])
             terms, weight = queries.place[own], queries.weight[own]
-            common = column[terms] >= 0
-            rare = ~common & (place[terms] >= 0)
+            rare = (column[terms] < 0) & (place[terms] >= 0)
             at = place[terms[rare]]
             sizes = size[at]
             postings = np.repeat(self.begin[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            score = np.bincount(self.texts[postings], gain[postings] * np.repeat(weight[rare], sizes), blocks * BLOCK_TEXTS)
+            score = np.bincount(self.texts[postings], gain[postings] * np.repeat(weight[rare], sizes), blocks * BLOCK_TEXTS
+                                ).astype(float, copy=False)
             score[:n][self.ids == own_id] = -np.inf
-            used, weights = column[terms[common]], weight[common]
-            bound = score.reshape(blocks, -1).max(axis=1) + most[:, used] @ weights
+            score = score.reshape(blocks, BLOCK_TEXTS)
+            common = column[terms] >= 0
+            weights = np.zeros(len(frequent))
+            weights[column[terms[common]]] = weight[common]
+            bound = score.max(axis=1) + most @ weights
             order, least = np.argsort(-bound, kind="stable"), 0.0
             found, values = np.zeros(0, np.int64), np.zeros(0)
-            for first in range(0, blocks, OPENED):
+            first = 0
+            while first < blocks:
                 opened = order[first:first + OPENED]
                 opened = opened[bound[opened] >= least - 1e-9]  # equal scores rank by id, so they stay
                 if not len(opened):
                     break
-                texts = (opened[:, None] * BLOCK_TEXTS + np.arange(BLOCK_TEXTS)).ravel()
-                full = np.round(score[texts] + table[np.ix_(texts, used)] @ weights, 9)
-                good = (full > 0) & (full >= least) & (texts < n)
-                found, values = np.append(found, texts[good]), np.append(values, full[good])
+                first += OPENED
+                full = np.concatenate([score[b] + table[b] @ weights for b in opened]).round(9)
+                good = np.flatnonzero((full > 0) & (full >= least))
+                if not len(good):
+                    continue
+                texts = opened[good // BLOCK_TEXTS] * BLOCK_TEXTS + within[good % BLOCK_TEXTS]
+                found, values = np.concatenate((found, texts)), np.concatenate((values, full[good]))
                 best = np.lexsort((self.ids[found], -values))[:k]
                 found, values = found[best], values[best]
                 least = values[-1] if len(values) == k else 0.0
