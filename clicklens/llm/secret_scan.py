@@ -73,12 +73,12 @@ def _completes(other: Column, weak: Column) -> Column:
     return reduce(or_, fits)
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE) -> DataFrame:
-    """``docs`` with ``spans``: every secret's ``start``, ``kind`` (its place in ``KINDS``) and ``end``, in text order.
+def find_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE, into: str = "spans") -> DataFrame:
+    """``docs`` with ``into``: every secret's ``start``, ``kind`` (its place in ``KINDS``) and ``end``, in text order.
 
     Positions count code points from 0, the end excluded. A NULL or empty
     text has no spans. Spans of different kinds may overlap. A column of
-    ``docs`` that is called ``spans`` is replaced.
+    ``docs`` with that name is replaced.
     """
     if not 0 < scope <= SCOPE:
         raise ValueError(f"scope must lie between 1 and {SCOPE}")
@@ -86,8 +86,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE) ->
     strong = F.concat(*[matches(text, pattern, KINDS.index(kind), group, least)
                         for kind, (pattern, group, least) in STRONG.items()])
     weak = F.concat(*[matches(text, pattern, KINDS.index(kind)) for kind, (pattern, _) in WEAK.items()])
-    kept = docs.drop("spans").columns
-    parts = docs.drop("spans").withColumn("_strong", strong).withColumn(
+    kept = docs.drop(into).columns
+    parts = docs.drop(into).withColumn("_strong", strong).withColumn(
         "_parts", F.when(F.size("_strong") > 0, F.array_sort(F.concat("_strong", weak))).otherwise(F.col("_strong")))
 
     def completed(part: Column, at: Column) -> Column:
@@ -95,7 +95,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE) ->
         return (part["kind"] < len(STRONG)) | F.exists(near, lambda other: (
             F.abs(other["start"] - part["start"]) <= scope) & _completes(other["kind"], part["kind"]))
 
-    return parts.select(*kept, F.filter("_parts", completed).alias("spans"))
+    return parts.select(*kept, F.filter("_parts", completed).alias(into))
 
 
 def listed(spans: Column) -> Column:
@@ -114,7 +114,7 @@ def redact(docs: DataFrame, text_col: str = "text", replacement: str = REPLACEME
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), piece.alias("text"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate("spans", start, cut, lambda s: F.concat(
+    clean = F.aggregate("_found", start, cut, lambda s: F.concat(
         s["text"], F.col(text_col).substr(s["at"] + 1, F.length(text_col))))
-    found = find_secrets(docs, text_col)
-    return found.withColumn(text_col, F.when(F.size("spans") > 0, clean).otherwise(F.col(text_col))).select(*docs.columns)
+    found = find_secrets(docs, text_col, into="_found")
+    return found.withColumn(text_col, F.when(F.size("_found") > 0, clean).otherwise(F.col(text_col))).select(*docs.columns)
