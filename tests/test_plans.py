@@ -23,7 +23,8 @@ PLANNED = [
     "cohort_actions", "matching_sessions", "sample_sessions", "session_summaries", "session_details",
     "user_features", "user_features_from_actions", "user_tiers", "tier_stats", "tier_distribution",
     "tiers_by_city", "action_tier_stats", "purchase_baskets", "bought_together_pairs", "approx_daily_users",
-    "approx_category_reach", "approx_duration_quantiles", "approx_top_products",
+    "approx_category_reach", "approx_duration_quantiles", "approx_top_products", "monthly_user_retention",
+    "keyword_conversion", "rebuild_sessions",
 ]
 
 
@@ -41,6 +42,7 @@ def test_no_python_and_no_cartesian(spark, tables, name):
     plan = _plan(getattr(jobs, name)(spark, tables))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, f"{name} plans {node}"
+    assert "RoundRobinPartitioning" not in plan, f"{name} shuffles its input for no key"
 
 
 @pytest.mark.parametrize("name", ["top_categories", "brand_revenue", "top_page_paths", "sample_sessions"])

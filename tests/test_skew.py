@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -25,19 +26,24 @@ def _rows_with_hot_session(spark, hot_rows=30_000, cold_sessions=6_000):
     return spark.createDataFrame(rows, "session_id string, action_time timestamp, page_id bigint")
 
 
-def test_hot_session_spreads_over_partitions(spark):
-    df = _rows_with_hot_session(spark)
-    n = 24
-    lagged = session_lags(df, depth=1, partitions=n)
-    spread = (df.repartitionByRange(n, "session_id", "action_time", "page_id")
-              .where(F.col("session_id") == "crawler").select(F.spark_partition_id().alias("p")).distinct().count())
-    # The crawler holds about a third of the rows, so it spans about a third of the partitions.
-    assert spread >= n // 4
+@pytest.mark.parametrize("reuse", ["true", "false"])
+@pytest.mark.parametrize("depth", [1, 2])
+def test_lags_match_a_plain_window(spark, reuse, depth):
+    df = _rows_with_hot_session(spark).withColumn("extra", F.hash("action_time")).withColumn("more", F.lit("x"))
     w = Window.partitionBy("session_id").orderBy("action_time", "page_id")
-    expected = df.select("*", F.lag("page_id").over(w).alias("lag_1"))
-    cols = ["session_id", "action_time", "page_id", "lag_1"]
-    assert lagged.groupBy(*cols).count().exceptAll(expected.groupBy(*cols).count()).count() == 0
-    assert expected.groupBy(*cols).count().exceptAll(lagged.groupBy(*cols).count()).count() == 0
+    expected = df.select("*", *[F.lag("page_id", k).over(w).alias(f"lag_{k}") for k in range(1, depth + 1)])
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        lagged = session_lags(df, depth=depth)
+        assert lagged.exceptAll(expected).count() == 0 and lagged.count() == expected.count()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+
+
+def test_hot_session_is_cut_into_many_pieces(spark):
+    plan = session_lags(_rows_with_hot_session(spark, 100, 10))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(session_id" in plan and "_piece" in plan and "rangepartitioning" not in plan
 
 
 def test_conversion_with_hot_session_matches_plain_window(spark):

@@ -32,9 +32,9 @@ def _split(table_path: str, out_dir: str, parts: int = PARTS) -> list[str]:
     return files
 
 
-def _run_in_two_waves(spark, data_root, table, schema, start):
+def _run_in_two_waves(spark, data_root, table, schema, start, size="sf0.001"):
     src_all = tempfile.mkdtemp(prefix="clicklens-src-")
-    files = _split(os.path.join(data_root, "sf0.001", f"{table}.parquet"), src_all)
+    files = _split(os.path.join(data_root, size, f"{table}.parquet"), src_all)
     incoming = tempfile.mkdtemp(prefix="clicklens-in-")
     work = tempfile.mkdtemp(prefix="clicklens-stream-")
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
@@ -71,24 +71,14 @@ def test_stream_matches_batch_after_restart(spark, data_root, name, table, schem
 
 def test_hourly_active_users_counts_late_rows(spark, data_root):
     got = _run_in_two_waves(spark, data_root, "shop_events", schemas.RAW_SHOP_EVENTS,
-                            streams.hourly_active_users)
+                            streams.hourly_active_users, size="sf0.01")
     from pyspark.sql import functions as F
 
     from clicklens.functions.time import utc_hour_start
 
-    events = jobs.load_shop_events(spark, os.path.join(data_root, "sf0.001"))
+    events = jobs.load_shop_events(spark, os.path.join(data_root, "sf0.01"))
     expected = (events.groupBy(utc_hour_start("event_time").alias("hour_start"))
                 .agg(F.count("*").cast("bigint").alias("events"),
                      F.countDistinct("user_id").cast("bigint").alias("active_users")))
-    got_rows = {r.hour_start: (r.events, r.active_users) for r in got.collect()}
-    exp_rows = {r.hour_start: (r.events, r.active_users) for r in expected.collect()}
-    # Hours of rows more than three days behind the stream may be dropped as
-    # too late; every other hour matches exactly.
-    newest = max(exp_rows)
-    import datetime as dt
-
-    for hour, value in exp_rows.items():
-        if hour in got_rows or hour < newest - dt.timedelta(days=3):
-            if hour in got_rows and hour >= dt.datetime(2024, 1, 1):
-                assert got_rows[hour] == value, hour
-    assert sum(v[0] for v in got_rows.values()) >= 0.98 * sum(v[0] for v in exp_rows.values())
+    assert expected.where("year(hour_start) = 1970").count() > 0
+    _same(got, expected)
