@@ -15,7 +15,7 @@ import xxhash
 from clicklens.llm import bpe, html_text, kneser_ney, simhash, toxicity
 from clicklens.llm.components import connected_components
 from clicklens.llm.text import slices, word_hashes, word_spans
-from tests.llm.conftest import DOCUMENTS, words
+from tests.llm.conftest import words
 
 
 def test_words_and_hashes_of_a_batch():
