@@ -28,6 +28,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?", help="folder holding the exported tables")
     parser.add_argument("--out", help="write the result to this new path instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--input-format", default="parquet", choices=["parquet", "csv"],
+                        help="format of the exported tables, for batch jobs")
+    parser.add_argument("--target", help="folder of the table to replace or add to, for jobs that load one")
     parser.add_argument("--task", type=int, help="id of the task to run, for run_task_by_id")
     parser.add_argument("--store", help="folder that keeps task status and results, for jobs that run tasks")
     parser.add_argument("--show", type=int, default=20, help="rows to show when no --out is given")
@@ -45,16 +48,18 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     from clicklens import jobs
+    from clicklens.sources.tables import INPUT_FORMAT
 
     job = getattr(jobs, args.job)
-    for option, name in (("task", "task_id"), ("store", "store_dir")):
+    for option, name in (("task", "task_id"), ("store", "store_dir"), ("target", "target")):
         if getattr(args, option) is not None and name not in inspect.signature(job).parameters:
             parser.error(f"{args.job} takes no --{option}")
 
     # Batch jobs run without Spark's web UI; stage timings go to the event log if configured.
     spark = (SparkSession.builder.appName(f"clicklens-{args.job}")
              .config("spark.ui.enabled", "false").getOrCreate())
-    chosen = {"task_id": args.task, "store_dir": args.store}
+    spark.conf.set(INPUT_FORMAT, args.input_format)
+    chosen = {"task_id": args.task, "store_dir": args.store, "target": args.target}
     result = job(spark, args.tables_dir, **{k: v for k, v in chosen.items() if v is not None})
     if args.out:
         # Never replace what is already there: the path comes from the caller.

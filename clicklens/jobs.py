@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clicklens import schemas
 from clicklens.operators import approx, baskets, categories, feed, paths, sampling, sessions, shop, tiers, visits
 from clicklens.plans.params import parse_task_params as _parse_task_params
-from clicklens.sources import writers
+from clicklens.sources import parts, writers
 from clicklens.sources.tables import Tables
 from clicklens.sources.workspace import ensure_checkpoint_dir, new_run_dir
 
@@ -36,11 +36,15 @@ WATCHED_CATEGORIES = ["7", " 12 ", "N/A"]
 
 # ---------------------------------------------------------------- loading
 
-def load_shop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate the raw feed; write clean events and the quarantine in one pass; return the clean table."""
-    out = new_run_dir(spark, "shop_events")
-    writers.write_shop_events(Tables(spark, tables_dir).raw_shop_events(), out)
-    return writers.read_clean_shop_events(spark, out)
+def load_shop_events(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Validate the raw feed; write clean events and the quarantine in one pass; return the clean table.
+
+    A further run with the same ``target`` folder replaces the table there;
+    one that fails leaves it as it was.
+    """
+    target = target or new_run_dir(spark, "shop_events")
+    writers.write_shop_events(Tables(spark, tables_dir).raw_shop_events(), parts.new_part(target))
+    return writers.read_clean_shop_events(spark, parts.whole_parts(spark, target)[-1])
 
 
 def load_visit_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +61,20 @@ def load_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return writers.read_written(spark, out, schemas.USER_PROFILES)
 
 
+def import_csv_exports(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Turn CSV exports into typed tables split by day under ``target``; return what each day holds."""
+    from clicklens.plans.deliveries import import_csv
+
+    return import_csv(spark, tables_dir, target or new_run_dir(spark, "imported"))
+
+
+def merge_event_delivery(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Add the delivered shop events that the table in ``target`` lacks; return the counts of each day."""
+    from clicklens.plans.deliveries import merge_events
+
+    return merge_events(Tables(spark, tables_dir).shop_events(), target or new_run_dir(spark, "event_table"))
+
+
 def parse_task_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed settings of every task, defaults applied, with the analysis each runs."""
     return _parse_task_params(Tables(spark, tables_dir).analysis_tasks())
@@ -455,6 +473,18 @@ def run_task_by_id(spark: SparkSession, tables_dir: str, task_id: int = CHOSEN_T
     return result
 
 
+def refresh_dashboard(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Run the dashboard's three tasks and build all its charts from what they stored."""
+    from clicklens.plans import tasks as runners
+    from clicklens.plans.dashboard import charts
+
+    inputs = _task_inputs(spark, tables_dir, store_dir)
+    shown = (SESSION_TASK, PROFILE_TASK, ASSOCIATION_TASK)
+    for task_id in shown:
+        runners.run_task(inputs, task_id)
+    return charts(inputs.store, *shown)
+
+
 def run_feed_session_task(spark: SparkSession, tables_dir: str) -> DataFrame:
     from clicklens.plans import tasks as runners
     from clicklens.plans.params import TaskSettings
@@ -560,6 +590,13 @@ def stream_hourly_active_users(spark: SparkSession, tables_dir: str) -> DataFram
     return streams.hourly_active_users(_shop_stream(spark, tables_dir), out, ck).finish()
 
 
+def stream_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from clicklens.streaming import jobs as streams
+
+    out, ck = _stream_dirs(spark, "stream_daily_active_users")
+    return streams.daily_active_users(_shop_stream(spark, tables_dir), out, ck).finish()
+
+
 def stream_tier_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     from clicklens.streaming import jobs as streams
 

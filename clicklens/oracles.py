@@ -147,6 +147,7 @@ def oracle_queries() -> dict[str, str]:
         "stream_category_stats": _stats("actions"),
         "stream_session_stats": _session_stats("actions"),
         "stream_hourly_active_users": streams.HOURLY_ACTIVE_USERS_SQL,
+        "stream_daily_active_users": streams.DAILY_ACTIVE_USERS_SQL.format(daily=shop.DAILY_ACTIVE_USERS_SQL),
         "stream_tier_stats": shop_tier_stats,
     })
     return {name: _statement(body) for name, body in bodies.items()}

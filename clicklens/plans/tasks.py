@@ -105,10 +105,15 @@ def _store_session_outputs(store: ResultStore, task_id: int, stats: DataFrame, t
                            rates: DataFrame | None, replace_rates: bool = False) -> None:
     store.replace("session_aggr_stat", task_id, stats)
     store.replace("top_category_results", task_id, top.drop("rank"))
+    if rates is None:
+        if replace_rates:
+            store.replace("page_rate_results", task_id, store.read("page_rate_results", task_id).limit(0))
+        return
+    rates = rates.checkpoint()  # a row for each hop, stored in two tables
+    store.replace("page_flow_order", task_id, rates)
     if replace_rates:
-        none = store.read("page_rate_results", task_id).limit(0)
-        store.replace("page_rate_results", task_id, none if rates is None else rates)
-    elif rates is not None:
+        store.replace("page_rate_results", task_id, rates)
+    else:
         store.upsert("page_rate_results", task_id, rates.select("page_flow", "convert_rate"), ["page_flow"])
 
 

@@ -2,7 +2,9 @@
 
 Tables live in one folder as ``<name>.parquet`` (a file or a folder of part
 files). The shop exports CSV as well, as ``<name>.csv``, so every reader also
-accepts ``fmt="csv"`` (UTF-8, header line).
+accepts ``fmt="csv"`` (UTF-8, header line, quotes doubled inside quoted text).
+Quoted text may hold line breaks, so a CSV file is read by one task; large
+exports should come as several files.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.option("header", True).option("encoding", "UTF-8").option("multiLine", False).csv(path)
+        return reader.option("header", True).option("encoding", "UTF-8").option("multiLine", True).option("escape", '"').csv(path)
     raise ValueError(f"unsupported format: {fmt}")
 
 

@@ -54,6 +54,11 @@ RESULT_SCHEMAS: dict[str, T.StructType] = {
         "step_length_10_30", "step_length_30_60", "step_length_60")]),
     "top_category_results": T.StructType([f for f in schemas.TOP_CATEGORY_RESULTS.fields if f.name != "task_id"]),
     "page_rate_results": T.StructType([f for f in schemas.PAGE_RATE_RESULTS.fields if f.name != "task_id"]),
+    # Where each hop of a task's page rates stands in the task's page flow.
+    "page_flow_order": T.StructType([
+        T.StructField("position", T.IntegerType()),
+        T.StructField("page_flow", T.StringType()),
+    ]),
     "session_random_extract": T.StructType([
         T.StructField("session_id", T.StringType()),
         T.StructField("start_time", T.TimestampType()),

@@ -14,13 +14,17 @@ from clicklens.sources import readers
 from clicklens.sources.loaders import load_shop_events, load_user_profiles, load_visit_actions, raw_date_prefilter
 
 
+#: Session setting that names the format of exported tables where none is given: parquet or csv.
+INPUT_FORMAT = "spark.clicklens.inputFormat"
+
+
 class Tables:
     """Typed views of the tables in ``tables_dir``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, tables_dir: str, fmt: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.fmt = fmt
+        self.fmt = fmt or spark.conf.get(INPUT_FORMAT, "parquet")
 
     def path(self, name: str) -> str:
         return readers.table_path(self.tables_dir, name, self.fmt)

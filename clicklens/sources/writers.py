@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicklens import schemas
+from clicklens.functions.time import utc_day
 from clicklens.sources.loaders import typed_shop_events
 
 STATUS = "load_status"
@@ -34,11 +35,12 @@ def _mode(replace: bool) -> str:
     return "overwrite" if replace else "errorifexists"
 
 
-def write_shop_events(raw: DataFrame, out_dir: str, replace: bool = False) -> None:
+def write_shop_events(raw: DataFrame, out_dir: str, replace: bool = False, by_day: bool = False) -> None:
     """Validate raw events and write clean and rejected rows in one pass over the input.
 
     Rows are routed by a ``load_status`` partition column, so one scan and
-    one write job produce both the clean table and the quarantine.
+    one write job produce both the clean table and the quarantine. ``by_day``
+    also splits them by the UTC day of the event.
     """
     typed = typed_shop_events(raw)
     status = F.when(F.col("reject_reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(REJECTED))
@@ -48,7 +50,9 @@ def write_shop_events(raw: DataFrame, out_dir: str, replace: bool = False) -> No
         "reject_reason",
         status.alias(STATUS),
     )
-    out.write.mode(_mode(replace)).partitionBy(STATUS).parquet(out_dir)
+    if by_day:
+        out = out.withColumn("day", utc_day("event_time")).hint("rebalance", STATUS, "day")
+    write_table(out, out_dir, [STATUS, "day"] if by_day else [STATUS], replace)
 
 
 def _written_events(spark: SparkSession, out_dir: str) -> DataFrame:

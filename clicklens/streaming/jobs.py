@@ -8,8 +8,8 @@ batch itself writes, with exactly the same files: nothing is lost or written
 twice. Aggregating streams keep per-key state in Spark's
 state store. The session histogram and the tier counts use a stateful step
 that emits each touched key's old and new values, so their small stored
-results change by deltas per batch; the hourly counter logs each batch's own
-(hour, shopper) counts by day and sums up only the days a batch touched.
+results change by deltas per batch; the hourly and daily counters log each
+batch's own counts per shopper by day and sum up only the days a batch touched.
 """
 
 from __future__ import annotations
@@ -267,19 +267,40 @@ def session_stats(raw_actions: DataFrame, out_dir: str, checkpoint: str, availab
     return StreamRun(_start(changes, checkpoint, available_now, handle, mode="update"), current)
 
 
-_HOUR_UPDATES = T.StructType([
-    T.StructField("hour_start", T.TimestampType()),
-    T.StructField("user_id", T.LongType()),
-    T.StructField("events", T.LongType()),
-    T.StructField("day_key", T.LongType()),
-    T.StructField(BATCH, T.LongType()),
-])
-_HOUR_RESULT = T.StructType([
-    T.StructField("hour_start", T.TimestampType()),
-    T.StructField("events", T.LongType()),
-    T.StructField("active_users", T.LongType()),
-    T.StructField("day_key", T.LongType()),
-])
+_DAY_KEY = "day_key"
+
+
+def _recount_days(updates: DataFrame, batch_id: int, out_dir: str, summary: Callable[[DataFrame], DataFrame]) -> None:
+    """Log a batch's updates by UTC day, and summarise the days it touched again from the whole log.
+
+    ``updates`` has a ``day_key`` (days since 1970) and a ``user_id``;
+    ``summary`` turns logged updates into result rows with their
+    ``day_key``. A batch that runs again replaces its own part of the log.
+    """
+    spark = updates.sparkSession
+    keyed = updates.withColumn(BATCH, F.lit(batch_id).cast("bigint")).persist()
+    # Shoppers of a day are dealt over a few tasks.
+    (keyed.repartition(_DAY_KEY, F.pmod(F.hash("user_id"), F.lit(DAY_FILES))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(_DAY_KEY, BATCH).parquet(f"{out_dir}/updates"))
+    touched = [r[_DAY_KEY] for r in keyed.select(_DAY_KEY).distinct().collect()]  # one for each day
+    keyed.unpersist()
+    if touched:
+        log = spark.read.schema(keyed.schema).option("basePath", f"{out_dir}/updates").parquet(f"{out_dir}/updates")
+        (summary(log.where(F.col(_DAY_KEY).isin(*touched))).repartition(_DAY_KEY).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(_DAY_KEY).parquet(f"{out_dir}/days"))
+
+
+def _counted_days(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """The result rows of all days."""
+    wanted = T.StructType.fromDDL(schema)
+    if not _is_dir(spark, f"{out_dir}/days"):
+        return spark.createDataFrame([], wanted)
+    full = T.StructType([*wanted.fields, T.StructField(_DAY_KEY, T.LongType())])
+    return spark.read.schema(full).option("basePath", f"{out_dir}/days").parquet(f"{out_dir}/days").select(*wanted.names)
+
+
+def _day_key(time: str) -> F.Column:
+    return F.floor(F.unix_seconds(time) / F.lit(86400)).cast("bigint").alias(_DAY_KEY)
 
 
 def hourly_active_users(raw: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamRun:
@@ -293,35 +314,45 @@ def hourly_active_users(raw: DataFrame, out_dir: str, checkpoint: str, available
     """
     spark = raw.sparkSession
     rows = load_shop_events(raw).select(F.date_trunc("hour", "event_time").alias("hour_start"), "user_id")
-    updates_dir, hours_dir = f"{out_dir}/updates", f"{out_dir}/hours"
-    day_key = F.floor(F.unix_seconds("hour_start") / F.lit(86400)).cast("bigint")
+
+    def per_hour(log: DataFrame) -> DataFrame:
+        summed = log.groupBy(_DAY_KEY, "hour_start", "user_id").agg(F.sum("events").alias("events"))
+        return summed.groupBy(_DAY_KEY, "hour_start").agg(F.sum("events").alias("events"),
+                                                          F.count("user_id").alias("active_users"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("hour_start", "user_id").agg(F.count(F.lit(1)).alias("events"))
-        keyed = counts.select("hour_start", "user_id", "events", day_key.alias("day_key"),
-                              F.lit(batch_id).cast("bigint").alias(BATCH)).persist()
-        # Shoppers of a day are dealt over a few tasks.
-        (keyed.repartition("day_key", F.pmod(F.hash("user_id"), F.lit(DAY_FILES))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day_key", BATCH).parquet(updates_dir))
-        touched = [r["day_key"] for r in keyed.select("day_key").distinct().collect()]  # one for each day
-        keyed.unpersist()
-        if not touched:
-            return
-        log = (spark.read.schema(_HOUR_UPDATES).option("basePath", updates_dir).parquet(updates_dir)
-               .where(F.col("day_key").isin(*touched)))
-        summed = log.groupBy("hour_start", "user_id").agg(F.sum("events").alias("events"))
-        per_hour = summed.groupBy("hour_start").agg(F.sum("events").cast("bigint").alias("events"),
-                                                    F.count("user_id").cast("bigint").alias("active_users"))
-        (per_hour.withColumn("day_key", day_key).repartition("day_key").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day_key").parquet(hours_dir))
+        counts = batch.groupBy(_day_key("hour_start"), "hour_start", "user_id").agg(F.count(F.lit(1)).alias("events"))
+        _recount_days(counts, batch_id, out_dir, per_hour)
 
-    def current() -> DataFrame:
-        if not _is_dir(spark, hours_dir):
-            return spark.createDataFrame([], "hour_start timestamp, events bigint, active_users bigint")
-        return (spark.read.schema(_HOUR_RESULT).option("basePath", hours_dir).parquet(hours_dir)
-                .select("hour_start", "events", "active_users"))
+    return StreamRun(_start(rows, checkpoint, available_now, handle), lambda: _counted_days(
+        spark, out_dir, "hour_start timestamp, events bigint, active_users bigint"))
 
-    return StreamRun(_start(rows, checkpoint, available_now, handle), current)
+
+def daily_active_users(raw: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamRun:
+    """Distinct shoppers, distinct buyers and exact revenue per UTC day, updated as late rows arrive.
+
+    Works like :func:`hourly_active_users`, with one logged row for each day
+    and shopper of a batch.
+    """
+    spark = raw.sparkSession
+    bought = F.coalesce(F.col("event_type") == F.lit("purchase"), F.lit(False))
+    rows = load_shop_events(raw).select("event_time", "user_id", bought.alias("bought"),
+                                        F.when(bought, exact_money("price")).alias("spent"))
+
+    def per_day(log: DataFrame) -> DataFrame:
+        shoppers = log.groupBy(_DAY_KEY, "user_id").agg(F.bool_or("bought").alias("bought"), F.sum("spent").alias("spent"))
+        return shoppers.groupBy(_DAY_KEY).agg(
+            F.count("user_id").alias("active_users"), F.count_if("bought").alias("buyers"),
+            F.coalesce(F.sum("spent"), F.lit(0)).cast("double").alias("revenue")).select(
+            F.date_from_unix_date(F.col(_DAY_KEY).cast("int")).alias("day"), "active_users", "buyers", "revenue", _DAY_KEY)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        shoppers = batch.groupBy(_day_key("event_time"), "user_id").agg(
+            F.bool_or("bought").alias("bought"), F.sum("spent").alias("spent"))
+        _recount_days(shoppers, batch_id, out_dir, per_day)
+
+    return StreamRun(_start(rows, checkpoint, available_now, handle), lambda: _counted_days(
+        spark, out_dir, "day date, active_users bigint, buyers bigint, revenue double"))
 
 
 # Per-shopper state of the tier stream: event counts and purchase spend in cents.
@@ -419,3 +450,5 @@ DEDUPE_STREAM_SQL = "SELECT DISTINCT * FROM events"
 HOURLY_ACTIVE_USERS_SQL = """SELECT date_trunc('hour', event_time) AS hour_start, count(*)::BIGINT AS events,
        count(DISTINCT user_id)::BIGINT AS active_users
 FROM events GROUP BY 1"""
+
+DAILY_ACTIVE_USERS_SQL = "SELECT day, active_users, buyers, revenue FROM ({daily}) d"

@@ -82,3 +82,11 @@ def test_hourly_active_users_counts_late_rows(spark, data_root):
                      F.countDistinct("user_id").cast("bigint").alias("active_users")))
     assert expected.where("year(hour_start) = 1970").count() > 0
     _same(got, expected)
+
+
+def test_daily_active_users_counts_late_rows(spark, data_root):
+    got = _run_in_two_waves(spark, data_root, "shop_events", schemas.RAW_SHOP_EVENTS,
+                            streams.daily_active_users, size="sf0.01")
+    expected = jobs.daily_active_users(spark, os.path.join(data_root, "sf0.01")).drop("events")
+    assert expected.where("year(day) = 1970").count() > 0
+    _same(got, expected)
