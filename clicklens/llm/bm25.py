@@ -5,10 +5,11 @@ depend on are taken over all shards, so a text gets the same score wherever it
 lies and the shards' best merge into the exact best.
 
 Within a shard, texts lie in blocks, and for every frequent term the largest
-contribution that it makes in each block is known. Rare terms are added up
-first. A block is opened only if their largest sum there, together with the
-maxima of the frequent terms, beats the k-th best score so far, the bound by
-which WAND skips texts. Most texts are therefore never scored in full.
+contribution that it makes in each block is known. All other terms are added
+up first, the less rare of them for many queries at once. A block is opened
+only if their largest sum there, together with the maxima of the frequent
+terms, beats the k-th best score so far, the bound by which WAND skips texts.
+Most texts are therefore never scored in full.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ SHARD_TEXTS, SHARD_WORDS = 8192, 6_000_000
 BLOCK_TEXTS = 64
 #: A term is frequent in a shard if at least this share of its texts has it.
 FREQUENT = 0.3
+#: Less frequent terms, of at least this share, whose sums are taken for many queries at once; so many at most.
+MEDIUM, MEDIUM_TERMS = 0.03, 512
+#: Queries whose sums are taken at once.
+SUMMED = 64
 #: Queries that are sent to all shards at once, about.
 QUERIES_AT_ONCE = 2048
 #: Queries whose results are merged by one call.
@@ -44,8 +49,9 @@ def _terms(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     """Distinct pairs of a row and a word's hash, how often each occurs, and each row's number of words."""
     starts, ends, counts = word_spans(part)
     hashes, row = word_hashes(part, starts, ends), np.repeat(np.arange(part.rows), counts)
-    order = np.lexsort((hashes, row))
-    hashes, row = hashes[order], row[order]
+    last = np.cumsum(counts)
+    for a, b in zip((last - counts).tolist(), last.tolist()):
+        hashes[a:b].sort()
     first = np.flatnonzero(np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])))) if len(row) else row
     return row[first], hashes[first], np.diff(np.append(first, len(row))), counts
 
@@ -56,7 +62,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def shard() -> pa.RecordBatch:
         ids, row, term, times, lengths = (np.concatenate(c) for c in zip(*held))
-        order = np.lexsort((row, term))
+        order = np.argsort(term)  # the texts of a term may stand in any order
         term = term[order]
         first = np.flatnonzero(np.concatenate(([True], term[1:] != term[:-1]))) if len(term) else np.zeros(0, np.int64)
         columns = (ids, lengths.astype(np.int64), term[first], np.diff(np.append(first, len(term))).astype(np.int64),
@@ -117,6 +123,7 @@ class _Shard:
         """For each query, positions and scores of its best texts here."""
         norm = K1 * (1 - B + B * self.lengths / max(mean_length, 1))
         gain = self.times * (K1 + 1) / (self.times + norm[self.texts])
+        all_texts = self.texts.astype(np.int64)
         place, n = self.find(queries.terms), len(self.ids)
         size = np.diff(self.begin)
         frequent = np.flatnonzero((place >= 0) & (size[place] >= max(FREQUENT * n, 1))) if len(size) else np.zeros(0, int)
@@ -128,17 +135,34 @@ class _Shard:
             own = slice(self.begin[p], self.begin[p + 1])
             table[self.texts[own], c] = gain[own]
         table = table.reshape(blocks, BLOCK_TEXTS, len(frequent))
+        medium = np.flatnonzero((place >= 0) & (column < 0) & (size[place] >= MEDIUM * n)) if len(size) else frequent
+        medium = medium[np.argsort(-size[place[medium]])[:MEDIUM_TERMS]]
+        line = np.full(len(queries.terms), -1)
+        line[medium] = np.arange(len(medium))
+        lines = np.zeros((len(medium), blocks * BLOCK_TEXTS))
+        for c, p in enumerate(place[medium]):
+            own = slice(self.begin[p], self.begin[p + 1])
+            lines[c, self.texts[own]] = gain[own]
         most = table.max(axis=1)
         within = np.arange(BLOCK_TEXTS)
         for q, own_id in enumerate(queries.ids):
+            if q % SUMMED == 0:
+                bounds = queries.bounds[q:q + SUMMED + 1]
+                own = slice(bounds[0], bounds[-1])
+                at = line[queries.place[own]]
+                shares = np.zeros((len(bounds) - 1, len(medium)))
+                shares[np.repeat(np.arange(len(shares)), np.diff(bounds))[at >= 0], at[at >= 0]] = queries.weight[own][at >= 0]
+                sums = shares @ lines
             own = slice(queries.bounds[q], queries.bounds[q + 1])
             terms, weight = queries.place[own], queries.weight[own]
-            rare = (column[terms] < 0) & (place[terms] >= 0)
+            rare = (column[terms] < 0) & (line[terms] < 0) & (place[terms] >= 0)
             at = place[terms[rare]]
-            sizes = size[at]
-            postings = np.repeat(self.begin[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            score = np.bincount(self.texts[postings], gain[postings] * np.repeat(weight[rare], sizes), blocks * BLOCK_TEXTS
-                                ).astype(float, copy=False)
+            postings = [slice(a, b) for a, b in zip(self.begin[at].tolist(), self.begin[at + 1].tolist())]
+            score = sums[q % SUMMED]
+            if postings:
+                gains = np.concatenate([gain[p] for p in postings])
+                gains *= np.repeat(weight[rare], size[at])
+                score += np.bincount(np.concatenate([all_texts[p] for p in postings]), gains, len(score))
             score[:n][self.ids == own_id] = -np.inf
             score = score.reshape(blocks, BLOCK_TEXTS)
             common = column[terms] >= 0
