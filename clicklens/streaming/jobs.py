@@ -224,10 +224,13 @@ def _histogram_delta(changes: DataFrame) -> DataFrame:
 
 
 def _previous_snapshot(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """The stored snapshot of the latest batch before ``batch_id`` (empty if none)."""
-    snaps = _batches(spark, path, schema).where(F.col(BATCH) < F.lit(batch_id))
-    last = snaps.agg(F.max(BATCH)).scalar()
-    return snaps.where(F.col(BATCH) == last).drop(BATCH)
+    """The snapshot stored by the batch before ``batch_id`` (empty before the first).
+
+    Batches are numbered without gaps and each stores its snapshot before the next starts.
+    """
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/{BATCH}={batch_id - 1}")
 
 
 def session_stats(raw_actions: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamRun:
