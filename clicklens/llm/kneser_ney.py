@@ -1,7 +1,7 @@
-"""An interpolated modified Kneser-Ney model of word pairs, counted in Spark.
+"""An interpolated modified Kneser-Ney model of order three, counted in Spark.
 
-The model is as large as the corpus makes it: every word and every pair of
-neighbouring words is kept. It lies in the shared folder as sorted arrays of
+The model is as large as the corpus makes it: every word and every two and
+three neighbouring words are kept. It lies in the shared folder as sorted arrays of
 hashes with their counts, cut into shards, and workers map the shards into
 memory and search them there. Nothing of it passes through the driver except
 totals.
@@ -34,7 +34,7 @@ HELD = 4_000_000
 ADDED = 0.1
 
 _ODD, _BACK = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
-_HALF = np.uint64(32)
+_HALF, _LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 
 
 def _scatter(pair: np.ndarray) -> np.ndarray:
@@ -86,6 +86,28 @@ def _shard_bounds(shards: int) -> np.ndarray:
     return np.array([(k << 64) // shards for k in range(1, shards)], dtype=np.uint64)
 
 
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """The same numbers, none negative, in the smallest type that holds them all."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def _search(held: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value stands in its own sorted range of ``held``; -1 if absent."""
+    at, end = low.astype(np.int64), high.astype(np.int64)
+    left = np.flatnonzero(at < end)
+    while len(left):
+        middle = (at[left] + end[left]) >> 1
+        less = held[middle] < wanted[left]
+        at[left[less]] = middle[less] + 1
+        end[left[~less]] = middle[~less]
+        left = left[at[left] < end[left]]
+    inside = np.flatnonzero(at < high)
+    out = np.full(len(at), -1, dtype=np.int64)
+    inside = inside[held[at[inside]] == wanted[inside]]
+    out[inside] = at[inside]
+    return out
+
+
 def _save(folder: str, name: str, values: np.ndarray) -> None:
     """Write a file in one step, so that a task which runs again replaces it by the same."""
     part = os.path.join(folder, f".{name}-{uuid.uuid4().hex}")
@@ -115,30 +137,54 @@ def _before(values: np.ndarray, sizes: np.ndarray, start) -> np.ndarray:
     return out
 
 
-def _count_keys(keys_of: Callable[[Slice], np.ndarray], shards: int):
-    """Count what ``keys_of`` yields and ship it by range of hashes."""
+def _by_hash(shards: int):
+    """Count keys and cut them into shards by their ranges."""
+
+    def split(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        keys, counts = _counted(keys)
+        return _ranges(keys, counts, shards)
+
+    return split
+
+
+def _ranges(keys: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    bounds = np.concatenate(([0], np.searchsorted(keys, _shard_bounds(shards)), [len(keys)]))
+    for k in np.flatnonzero(np.diff(bounds)):
+        yield k, keys[bounds[k]:bounds[k + 1]], counts[bounds[k]:bounds[k + 1]]
+
+
+def _by_shard(found: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Count the keys in the second row for each shard in the first."""
+    shard = _narrow(found[0])
+    order = np.argsort(shard, kind="stable")
+    shard, keys = shard[order], found[1][order]
+    bounds = np.concatenate(([0], np.flatnonzero(shard[1:] != shard[:-1]) + 1, [len(shard)]))
+    for first, last in zip(bounds[:-1], bounds[1:]):
+        if first < last:
+            yield shard[first], *_counted(keys[first:last])
+
+
+def _packed(parts: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    rows = [(int(k), _pack_sorted(keys), _pack(counts.astype(np.uint32))) for k, keys, counts in parts]
+    shard, keys, counts = zip(*rows) if rows else ((), (), ())
+    return pa.record_batch([pa.array(shard, pa.int32()), pa.array(keys, pa.binary()), pa.array(counts, pa.binary())],
+                           names=["shard", "keys", "counts"])
+
+
+def _count_keys(keys_of: Callable[[Slice], np.ndarray], split: Callable[[np.ndarray], Iterator]):
+    """Count what ``keys_of`` yields and ship it by the shards that ``split`` finds."""
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for part in slices(batch.column(0)):
                 held.append(keys_of(part))
-                size += len(held[-1])
+                size += held[-1].shape[-1]
                 if size >= HELD:
-                    yield ship(held)
+                    yield _packed(split(np.concatenate(held, axis=-1)))
                     held, size = [], 0
         if held:
-            yield ship(held)
-
-    def ship(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = _counted(np.concatenate(held))
-        bounds = np.concatenate(([0], np.searchsorted(keys, _shard_bounds(shards)), [len(keys)]))
-        full = np.flatnonzero(np.diff(bounds))
-        return pa.record_batch([
-            pa.array(full.astype(np.int32)),
-            pa.array([_pack_sorted(keys[bounds[k]:bounds[k + 1]]) for k in full], pa.binary()),
-            pa.array([_pack(counts[bounds[k]:bounds[k + 1]].astype(np.uint32)) for k in full], pa.binary()),
-        ], names=["shard", "keys", "counts"])
+            yield _packed(split(np.concatenate(held, axis=-1)))
 
     return per_partition
 
@@ -167,7 +213,7 @@ def discounts(levels: list[int]) -> np.ndarray:
 
 
 @dataclass
-class PairModel:
+class NgramModel:
     """Where the shards lie, and the totals that turn their counts into probabilities."""
 
     folder: str
@@ -175,6 +221,7 @@ class PairModel:
     tokens: int = 0
     texts: int = 0
     pairs: int = 0
+    triple_levels: list[int] = field(default_factory=lambda: [0] * 4)
     pair_levels: list[int] = field(default_factory=lambda: [0] * 4)
     word_levels: list[int] = field(default_factory=lambda: [0] * 4)
 
@@ -234,7 +281,7 @@ class PairModel:
         known = ids >= 0
         count = np.zeros(len(ids))
         count[known] = self._values("counts", ids[known], first)
-        stats = np.zeros((len(ids), 4))
+        stats = np.zeros((len(ids), 5))
         if known.any():
             stats[known] = self._values("stats", ids[known], first)
         plain = np.log10((count + ADDED) / (self.tokens + ADDED * (self.vocabulary + 1)))
@@ -242,45 +289,64 @@ class PairModel:
         take, pairs = discounts(self.word_levels), max(self.pairs, 1)
         levels = [*self.word_levels[:2], self.vocabulary - sum(self.word_levels[:2])]
         spare = take[1:] @ levels / pairs if self.pairs else 1.0
-        preceded = stats[:, 3]
+        preceded = stats[:, 4]
         alone = np.maximum(preceded - take[np.minimum(preceded, 3).astype(int)], 0) / pairs + spare / (self.vocabulary + 1)
+        # A pair's probability follows from how many different words precede it, or at the start of a text from its count.
         take = discounts(self.pair_levels)
-        followed = stats[:, :3].sum(1) > 0
-        rest = np.where(followed, stats[:, :3] @ take[1:] / np.maximum(count, 1), 1.0)
+        size = np.maximum(stats[:, 3], 1)
+        rest = np.where(stats[:, 3] > 0, stats[:, :3] @ take[1:] / size, 1.0)
         before = _before(place, sizes, start)
-        times = self._pair_counts(ids[before], ids[place])
-        likely = np.maximum(times - take[np.minimum(times, 3)], 0) / np.maximum(count[before], 1) + rest[before] * alone[place]
+        lefts, part, rest_of_triples = self._contexts(ids[before], ids[place], sizes)
+        likely = np.maximum(lefts - take[np.minimum(lefts, 3)], 0) / size[before] + rest[before] * alone[place]
+        likely = part + rest_of_triples * likely
         begin = np.cumsum(sizes) - sizes
         return {"n_tokens": sizes, "n_known": np.add.reduceat((count > 0)[place], begin, dtype=np.int64),
                 "base_score": np.add.reduceat(plain[place], begin), "score": np.add.reduceat(np.log10(likely), begin)}
 
-    def _pair_counts(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(ids), dtype=np.int64)
+    def _contexts(self, before: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token: the count of its pair, its discounted share among what follows the two words before it, and the weight left for the pair."""
+        lefts, part, rest = np.zeros(len(ids), dtype=np.int64), np.zeros(len(ids)), np.ones(len(ids))
+        take = discounts(self.triple_levels)
+        inner = np.ones(len(ids), dtype=bool)
+        inner[np.cumsum(sizes) - 1] = False
+        for shard, rows, at in self.pairs_at(before, ids):
+            lefts[rows] = self._file(f"lefts-{shard}.npy")[at]
+            at, rows = at[inner[rows]], rows[inner[rows]] + 1
+            times, ends = self._file(f"times-{shard}.npy")[at].astype(float), self._file(f"ends-{shard}.npy")
+            low, high = ends[at].astype(np.int64), ends[at + 1].astype(np.int64)
+            once, twice = (self._file(f"{name}-{shard}.npy")[at].astype(np.int64) for name in ("once", "twice"))
+            rest[rows] = (take[1] * once + take[2] * twice + take[3] * (high - low - once - twice)) / times
+            found = _search(self._file(f"thirds-{shard}.npy"), low, high, ids[rows])
+            hit = found >= 0
+            seen = self._file(f"triples-{shard}.npy")[found[hit]].astype(np.int64)
+            part[rows[hit]] = np.maximum(seen - take[np.minimum(seen, 3)], 0) / times[hit]
+        return lefts, part, rest
+
+    def pairs_at(self, before: np.ndarray, ids: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each shard that holds some of the pairs: which pairs, and their positions in it."""
         seen = np.flatnonzero((before >= 0) & (ids >= 0))
         codes = _scatter((before[seen].astype(np.uint64) << _HALF) | ids[seen].astype(np.uint64))
         order = np.argsort(codes)
-        codes = codes[order]
-        bounds = np.concatenate(([0], np.searchsorted(codes, _shard_bounds(len(self.words))), [len(codes)]))
-        for shard in np.flatnonzero(np.diff(bounds)):
-            held, counts = self._file(f"pairs-{shard}.npy"), self._file(f"times-{shard}.npy")
-            own = codes[bounds[shard]:bounds[shard + 1]]
+        for shard, own, rows in _ranges(codes[order], seen[order], len(self.words)):
+            held = self._file(f"pairs-{shard}.npy")
             if len(held):
                 at = np.minimum(np.searchsorted(held, own), len(held) - 1)
-                out[seen[order[bounds[shard]:bounds[shard + 1]]]] = np.where(held[at] == own, counts[at], 0)
-        return out
+                hit = held[at] == own
+                if hit.any():
+                    yield shard, rows[hit], at[hit]
 
 
 def _shared_folder(spark, folder: str | None) -> str:
     """A new folder for a model, as a path that Python on every worker can open."""
-    folder = folder or new_run_dir(spark, "pair-model")
+    folder = folder or new_run_dir(spark, "ngram-model")
     scheme, _, path = folder.rpartition("://")
     if scheme not in ("", "file"):
         raise ValueError(f"workers map the model's files into memory, so name a folder that is mounted on all of them, not {folder}")
     return path.removeprefix("file:")
 
 
-def fit(texts: DataFrame, text_col: str = "text", folder: str | None = None, shards: int | None = None) -> PairModel:
-    """Count all words and pairs of neighbouring words of the texts.
+def fit(texts: DataFrame, text_col: str = "text", folder: str | None = None, shards: int | None = None) -> NgramModel:
+    """Count all words and all two and three neighbouring words of the texts.
 
     ``folder`` must be new and lie where all workers can open it; it defaults
     to a fresh one in the session's shared folder. There are as many shards
@@ -293,7 +359,7 @@ def fit(texts: DataFrame, text_col: str = "text", folder: str | None = None, sha
     counted = "shard int, keys binary, counts binary"
 
     os.makedirs(folder)
-    for name, kind in (("words", np.uint64), ("counts", np.int64), ("pairs", np.uint64), ("times", np.uint32)):
+    for name, kind in (("words", np.uint64), ("counts", np.int64), ("pairs", np.uint64)):
         for shard in range(shards):  # tasks replace those that have entries
             _save(folder, f"{name}-{shard}.npy", np.zeros(0, kind))
 
@@ -308,10 +374,10 @@ def fit(texts: DataFrame, text_col: str = "text", folder: str | None = None, sha
         starts = int(counts[keys == START].sum())
         return pa.table({"shard": pa.array([shard], pa.int32()), "words": [len(keys)], "tokens": [int(counts.sum()) - starts], "texts": [starts]})
 
-    found = rows.mapInArrow(_count_keys(words_of, shards), counted).groupBy("shard").applyInArrow(
+    found = rows.mapInArrow(_count_keys(words_of, _by_hash(shards)), counted).groupBy("shard").applyInArrow(
         keep_words, "shard int, words long, tokens long, texts long").collect()  # one row a shard
     sizes = {r["shard"]: r["words"] for r in found}
-    model = PairModel(folder, [sizes.get(k, 0) for k in range(shards)], sum(r["tokens"] for r in found),
+    model = NgramModel(folder, [sizes.get(k, 0) for k in range(shards)], sum(r["tokens"] for r in found),
                       sum(r["texts"] for r in found))
     if not found:
         return model
@@ -324,19 +390,69 @@ def fit(texts: DataFrame, text_col: str = "text", folder: str | None = None, sha
         return _scatter((_before(own[:-1], sizes, own[-1]) << _HALF) | own[:-1])
 
     def keep_pairs(table: pa.Table) -> pa.Table:
-        """Save a shard's pairs, and tell each word how many follow it once, twice and more often, and how many precede it."""
         shard, codes, times = _merged(table)
         _save(folder, f"pairs-{shard}.npy", codes)
-        _save(folder, f"times-{shard}.npy", times.astype(np.uint32))
-        pair = _gather(codes)
-        before, after = (pair >> _HALF).astype(np.int64), (pair & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        _save(folder, f"times-{shard}.npy", _narrow(times))
+        return pa.table({"pairs": [len(codes)]})
+
+    model.pairs = sum(r["pairs"] for r in rows.mapInArrow(_count_keys(pairs_of, _by_hash(shards)), counted).groupBy(
+        "shard").applyInArrow(keep_pairs, "pairs long").collect())  # one row a shard
+    # Shards without entries take part too, so that each has all its files.
+    every = spark.range(0, shards, 1, 1).select(F.col("id").cast("int").alias("shard"), F.lit(b"").alias("keys"), F.lit(b"").alias("counts"))
+
+    def triples_of(part: Slice) -> np.ndarray:
+        """The shard of each pair that a token follows, and the pair's position there with the token."""
+        hashes, sizes = tokens(part)
+        ids, place = model.word_ids(np.append(hashes, START))
+        own = ids[place[:-1]]
+        inner = np.ones(len(own), dtype=bool)
+        inner[np.cumsum(sizes) - 1] = False
+        out = np.zeros((2, len(own)), dtype=np.uint64)
+        for shard, rows, at in model.pairs_at(_before(own, sizes, ids[place[-1]]), own):
+            at, rows = at[inner[rows]], rows[inner[rows]]
+            out[0, rows] = shard
+            out[1, rows] = (at.astype(np.uint64) << _HALF) | own[rows + 1].astype(np.uint64)
+        return out[:, inner]
+
+    def keep_triples(table: pa.Table) -> pa.Table:
+        """Save what follows a shard's pairs, and tell each pair how many different words precede it."""
+        shard, keys, times = _merged(table)
+        codes = np.load(os.path.join(folder, f"pairs-{shard}.npy"), mmap_mode="r")
+        at, third = (keys >> _HALF).astype(np.int64), keys & _LOW
+        ends = np.concatenate(([0], np.cumsum(np.bincount(at, minlength=len(codes)))))
+        for name, values in (("ends", ends), ("triples", times), ("once", np.bincount(at[times == 1], minlength=len(codes))),
+                             ("twice", np.bincount(at[times == 2], minlength=len(codes)))):
+            _save(folder, f"{name}-{shard}.npy", _narrow(values))
+        _save(folder, f"thirds-{shard}.npy", third.astype(np.uint32))
+        later, lefts = _counted(_scatter((_gather(codes[at]) << _HALF) | third))
+        parts = []
+        for other, own, counts in _ranges(later, lefts, shards):
+            held = np.load(os.path.join(folder, f"pairs-{other}.npy"), mmap_mode="r")
+            parts.append((other, np.searchsorted(held, own).astype(np.uint64), counts))
+        out = pa.Table.from_batches([_packed(iter(parts))])
+        levels = [_levels(times) if k == 0 else [0] * 4 for k in range(len(parts))]
+        return out.append_column("levels", pa.array(levels, pa.list_(pa.int64())))
+
+    def keep_lefts(table: pa.Table) -> pa.Table:
+        """Save the counts of a shard's pairs, and tell each word how they spread over what follows it, and how many words precede it."""
+        shard, at, lefts = _merged(table)
+        codes = np.load(os.path.join(folder, f"pairs-{shard}.npy"), mmap_mode="r")
+        pair = _gather(codes[:])
+        before, after = (pair >> _HALF).astype(np.int64), (pair & _LOW).astype(np.int64)
+        size = np.zeros(len(codes), dtype=np.int64)
+        size[at.astype(np.int64)] = lefts
+        if len(codes):
+            opening = before == model.word_ids(np.array([START]))[0][0]
+            size[opening] = np.load(os.path.join(folder, f"times-{shard}.npy"), mmap_mode="r")[opening]
+        _save(folder, f"lefts-{shard}.npy", _narrow(size))
         ids, place = np.unique(np.concatenate([before, after]), return_inverse=True)
         front, back = place[:len(before)], place[len(before):]
-        stats = np.stack([np.bincount(front[np.minimum(times, 3) == k], minlength=len(ids)) for k in (1, 2, 3)]
-                         + [np.bincount(back, minlength=len(ids))]).astype(np.uint32)
+        stats = np.stack([np.bincount(front[np.minimum(size, 3) == k], minlength=len(ids)) for k in (1, 2, 3)]
+                         + [np.bincount(front, size, minlength=len(ids)), np.bincount(back, minlength=len(ids))]).astype(np.int64)
         bounds = np.searchsorted(ids, first)
         full = np.flatnonzero(np.diff(bounds))
-        levels = [_levels(times) + [len(times)] if k == full[0] else [0] * 5 for k in full]
+        triples = np.sum(table["levels"].to_pylist(), axis=0).tolist()
+        levels = [triples + _levels(size) if k == full[0] else [0] * 8 for k in full]
         return pa.table([
             pa.array(full.astype(np.int32)), pa.array([_pack_sorted(ids[bounds[k]:bounds[k + 1]]) for k in full], pa.binary()),
             pa.array([_pack(stats[:, bounds[k]:bounds[k + 1]].ravel()) for k in full], pa.binary()),
@@ -344,23 +460,26 @@ def fit(texts: DataFrame, text_col: str = "text", folder: str | None = None, sha
 
     def keep_stats(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
-        total = np.zeros((model.words[shard], 4), dtype=np.int64)
+        total = np.zeros((model.words[shard], 5), dtype=np.int64)
         for ids, stats in zip(table["ids"], table["stats"]):
             own = _unpack_sorted(ids.as_py(), np.int64) - first[shard]
-            total[own] += _unpack(stats.as_py(), np.uint32).reshape(4, -1).T
-        _save(folder, f"stats-{shard}.npy", total.astype(np.uint32))
+            total[own] += _unpack(stats.as_py(), np.int64).reshape(5, -1).T
+        _save(folder, f"stats-{shard}.npy", _narrow(total))
         return pa.table([pa.array([np.sum(table["levels"].to_pylist(), axis=0).tolist()], pa.list_(pa.int64())),
-                         pa.array([_levels(total[:, 3])], pa.list_(pa.int64()))], names=["pairs", "words"])
-
-    totals = rows.mapInArrow(_count_keys(pairs_of, shards), counted).groupBy("shard").applyInArrow(
-        keep_pairs, "shard int, ids binary, stats binary, levels array<long>").groupBy("shard").applyInArrow(
-        keep_stats, "pairs array<long>, words array<long>").collect()
-    *model.pair_levels, model.pairs = np.sum([r["pairs"] for r in totals], axis=0).tolist()
+                         pa.array([_levels(total[:, 4])], pa.list_(pa.int64()))], names=["levels", "words"])
+
+    totals = rows.mapInArrow(_count_keys(triples_of, _by_shard), counted).unionByName(every).groupBy("shard").applyInArrow(
+        keep_triples, f"{counted}, levels array<long>").unionByName(
+        every.withColumn("levels", F.array(*[F.lit(0).cast("long")] * 4))).groupBy("shard").applyInArrow(
+        keep_lefts, "shard int, ids binary, stats binary, levels array<long>").groupBy("shard").applyInArrow(
+        keep_stats, "levels array<long>, words array<long>").collect()
+    levels = np.sum([r["levels"] for r in totals], axis=0).tolist()
+    model.triple_levels, model.pair_levels = levels[:4], levels[4:]
     model.word_levels = np.sum([r["words"] for r in totals], axis=0).tolist()
     return model
 
 
-def score(docs: DataFrame, model: PairModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: its id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``, all over the whole text.
 
     ``score`` is the log10 probability of the text with its end under the

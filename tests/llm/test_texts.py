@@ -137,48 +137,53 @@ def test_toxicity_without_labels_rejects_nothing(spark, odd_documents):
     assert toxicity.keep_clean(odd_documents, toxicity.train(odd_documents, none)).count() == 9
 
 
-def plain_pair_model(texts):
-    """A text's log10 probability by the textbook formula, and the sum of all words' probabilities after a word."""
-    rows = [[*words(t), "</s>"] for t in texts]
-    count = Counter(w for r in rows for w in r)
-    pairs = Counter(p for r in rows for p in zip(["<s>", *r], r))
+def plain_model(texts):
+    """A text's log10 probability by the textbook formula, and the sum of all words' probabilities after two words."""
+    rows = [["<s>", *words(t), "</s>"] for t in texts]
+    triples = Counter(x for r in rows for x in zip(r, r[1:], r[2:]))
+    pairs = Counter(x[1:] for x in triples) + Counter(tuple(r[:2]) for r in rows)
     before = Counter(w for _, w in pairs)
-    after = defaultdict(lambda: [0, 0, 0])
-    for (u, _), n in pairs.items():
-        after[u][min(n, 3) - 1] += 1
-    size = count + Counter({"<s>": len(rows)})
 
-    def levels(values):
-        return [sum(v == k for v in values) for k in (1, 2, 3, 4)]
+    def discounted(counts):
+        take = kneser_ney.discounts([sum(v == k for v in counts.values()) for k in (1, 2, 3, 4)])
+        size, spare = Counter(), Counter()
+        for key, n in counts.items():
+            size[key[:-1]] += n
+            spare[key[:-1]] += take[min(n, 3)]
+        return lambda key, lower: lower if key[:-1] not in size else (
+            max(counts[key] - take[min(counts[key], 3)], 0) + spare[key[:-1]] * lower) / size[key[:-1]]
 
-    take, low = kneser_ney.discounts(levels(pairs.values())), kneser_ney.discounts(levels(before.values()))
-    spare = sum(low[min(n, 3)] for n in before.values()) / len(pairs)
+    one, two, three = discounted(Counter({(w,): n for w, n in before.items()})), discounted(pairs), discounted(triples)
 
-    def chance(u, w):
-        alone = max(before[w] - low[min(before[w], 3)], 0) / len(pairs) + spare / (len(count) + 1)
-        if u not in after:
-            return alone
-        n = pairs[u, w]
-        return (max(n - take[min(n, 3)], 0) + sum(a * b for a, b in zip(take[1:], after[u])) * alone) / size[u]
+    def chance(*key):
+        lower = two(key[-2:], one(key[-1:], 1 / (len(before) + 1)))
+        return three(key, lower) if len(key) == 3 else lower
 
     def score(text):
-        row = [*words(text), "</s>"]
-        return sum(math.log10(chance(u, w)) for u, w in zip(["<s>", *row], row))
+        row = ["<s>", *words(text), "</s>"]
+        return sum(math.log10(chance(*row[max(i - 2, 0):i + 1])) for i in range(1, len(row)))
 
-    return score, sum(chance("ta", w) for w in [*count, "never seen"])
+    return score, sum(chance("ta", "ta", w) for w in [*before, "never seen"])
 
 
 def test_language_model_matches_the_formula(spark):
     texts = [t for t, _ in made_up_texts(150, 3)] + [None, "", "ta ta ta ta", "ta ta ta ta"]
     docs = spark.createDataFrame(list(enumerate(texts + ["new words here", "ta new"])), "doc_id long, text string")
     model = kneser_ney.fit(docs.where(f"doc_id < {len(texts)}"), shards=5)
-    score, total = plain_pair_model(texts)
+    score, total = plain_model(texts)
     assert total == pytest.approx(1)
     for row in kneser_ney.score(docs, model).join(docs, "doc_id").collect():
         assert row.score == pytest.approx(score(row.text)), row.text
         assert row.n_tokens == len(words(row.text)) + 1
 
 
+def test_language_model_looks_two_words_back(spark):
+    texts = ["red cat sleeps", "blue cat runs"] * 20
+    docs = spark.createDataFrame(list(enumerate([*texts, "red cat runs"])), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in kneser_ney.score(docs, kneser_ney.fit(docs.where("doc_id < 40"))).collect()}
+    assert found[0] > found[40] + 0.5
+
+
 def test_language_model_of_nothing(spark, odd_documents):
     found = kneser_ney.score(odd_documents, kneser_ney.fit(odd_documents.limit(0))).collect()
     assert len(found) == 9 and all(math.isfinite(r.score) for r in found)
