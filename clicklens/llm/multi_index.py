@@ -6,8 +6,9 @@ distances to their two centroids, which a heap yields without looking at all
 pairs, until it has seen the wanted share of all entries. These entries are
 ranked by exact distance.
 
-Entries and queries meet by a shuffle on shards of cells. A cell that holds
-very many entries is spread over several shards.
+Entries and queries meet by a shuffle on shards of cells and blocks of
+queries, so a task holds a bounded number of both. A cell that holds very many
+entries is spread over several shards.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ FIT_STEPS = 15
 VISITED = 0.5
 VISITED_LEAST = 1000
 SHARD_ROWS = 10_000
+#: Queries that meet a shard in one task, about; each block of them gets a copy of the entries.
+BLOCK_QUERIES = 10_000
 QUERIES_AT_ONCE = 64
 
 
@@ -105,7 +108,9 @@ def _search_shard(k: int):
         ids, cells, x = entries["vec"].to_numpy(), entries["cell"].to_numpy(), _matrix(entries["vector"])
         squares = (x ** 2).sum(1)
         asked = _matrix(probes["vector"])
-        wanted, queries = probes["cells"].to_pylist(), probes["query"].to_numpy()
+        queries, lists = probes["query"].to_numpy(), probes["cells"].combine_chunks()
+        ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)) if len(queries) else np.zeros(0, np.int64)
+        wanted = np.split(lists.flatten().to_numpy(), ends[:-1])
         for first in range(0, len(queries) if len(ids) else 0, QUERIES_AT_ONCE):
             rough = squares - 2 * asked[first:first + QUERIES_AT_ONCE] @ x.T
             for at, near in enumerate(rough, first):
@@ -156,7 +161,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, visited: float =
     kind = rows.schema["vector"].dataType.simpleString()
     entries = rows.mapInArrow(assign, f"vec long, vector {kind}, asks boolean, cell int").checkpoint()
     # At most centroids * centroids rows.
-    counts = {r["cell"]: r["count"] for r in entries.groupBy("cell").count().collect()}
+    sizes = entries.groupBy("cell").agg(F.count("*").alias("count"), F.count_if("asks").alias("asks")).collect()
+    counts = {r["cell"]: r["count"] for r in sizes}
+    blocks = sum(r["asks"] for r in sizes) // BLOCK_QUERIES + 1
     index.counts[list(counts)] = list(counts.values())
     # Neighbouring cells share a shard until it is full; a larger cell gets several shards of its own.
     shards = np.cumsum(index.counts) // SHARD_ROWS
@@ -166,20 +173,30 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, visited: float =
     least = max(VISITED_LEAST, k + 1, visited * index.counts.sum())
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(index.visited(_matrix(batch.column("vector")), least)) if batch.num_rows else []
-            shared = [np.unique(np.concatenate([np.arange(before[c], shards[c] + 1) for c in cells])) for cells in found]
-            at = np.repeat(np.arange(len(found)), [len(s) for s in shared])
-            yield pa.record_batch([
-                batch.column("vec").take(pa.array(at)), batch.column("vector").take(pa.array(at)),
-                pa.array(np.concatenate(shared) if shared else [], pa.int64()),
-                pa.array([found[i] for i in at], pa.list_(pa.int32()))], names=["query", "vector", "shard", "cells"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, QUERIES_AT_ONCE):
+                batch = whole.slice(start, QUERIES_AT_ONCE)
+                found = list(index.visited(_matrix(batch.column("vector")), least))
+                cells = np.concatenate(found).astype(np.int64)
+                parts = shards[cells] - before[cells] + 1
+                # One row for each cell in each of its shards, then one for each query and shard.
+                shard = np.repeat(before[cells] - np.cumsum(parts) + parts, parts) + np.arange(parts.sum())
+                at = np.repeat(np.repeat(np.arange(len(found)), [len(f) for f in found]), parts)
+                order = np.lexsort((shard, at))
+                at, shard, cells = at[order], shard[order], np.repeat(cells, parts)[order]
+                first = np.flatnonzero(np.diff(at, prepend=-1) | np.diff(shard, prepend=-1))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(cells)), pa.int32()), pa.array(cells, pa.int32()))
+                asked = pa.array(at[first])
+                yield pa.record_batch([batch.column("vec").take(asked), batch.column("vector").take(asked),
+                                       pa.array(shard[first], pa.int64()), lists], names=["query", "vector", "shard", "cells"])
 
     probes = entries.where("asks").select("vec", "vector").mapInArrow(
-        probe, f"query long, vector {kind}, shard long, cells array<int>")
+        probe, f"query long, vector {kind}, shard long, cells array<int>").withColumn(
+        "block", F.pmod(F.xxhash64("query", "vector"), F.lit(blocks)))
     # The plan has one row a cell.
     placed = entries.join(F.broadcast(plan), "cell").select(
-        "vec", "vector", "cell", (F.col("first") + F.pmod(F.xxhash64("vec", "vector"), "parts")).alias("shard"))
-    found = placed.groupBy("shard").cogroup(probes.groupBy("shard")).applyInArrow(_search_shard(k), result)
+        "vec", "vector", "cell", (F.col("first") + F.pmod(F.xxhash64("vec", "vector"), "parts")).alias("shard"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
+    found = placed.groupBy("shard", "block").cogroup(probes.groupBy("shard", "block")).applyInArrow(_search_shard(k), result)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -127,6 +127,31 @@ def test_nearest_vectors_recall_and_scores(spark):
     assert len(found) == 300 and hits >= 0.9 * 300
 
 
+def test_vector_search_holds_few_queries_at_once(spark, monkeypatch):
+    monkeypatch.setattr(multi_index, "SHARD_ROWS", 500)
+    monkeypatch.setattr(multi_index, "BLOCK_QUERIES", 100, raising=False)
+    plain = multi_index._search_shard
+
+    def watched(k):
+        search = plain(k)
+
+        def checked(entries, probes):
+            cells = {c for own in probes["cells"].to_pylist() for c in own}
+            # The first and the last cell may have all their entries in the neighbouring shard.
+            assert probes.num_rows < 200 and len(cells - set(entries["cell"].to_pylist())) <= 2
+            return search(entries, probes)
+
+        return checked
+
+    monkeypatch.setattr(multi_index, "_search_shard", watched)
+    x = np.random.default_rng(2).normal(size=(2000, 4))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = multi_index.nearest(vectors, F.col("vec_id") < 1000, k=1, visited=1.0).collect()
+    far = np.sqrt(((x[:1000, None] - x) ** 2).sum(2))
+    far[np.arange(1000), np.arange(1000)] = np.inf
+    assert {r.query_id: r.vec_id for r in found} == dict(enumerate(far.argmin(1).tolist()))
+
+
 def test_nearest_of_few_vectors(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<float>")
     found = multi_index.nearest(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
