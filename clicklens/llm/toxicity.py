@@ -1,9 +1,11 @@
 """Toxic texts by a support vector machine over a subsequence string kernel.
 
 Two strings are alike under the kernel if they share many subsequences of
-three and four letters, where a subsequence may skip a letter at a discount.
-An insult with inserted letters, or with punctuation or spaces between its
-letters, therefore stays close to the plain one.
+three and four letters, where a subsequence may skip one letter after each of
+its own, at a discount for every letter skipped. An insult with a letter or
+digit inserted here and there, or with punctuation or spaces between its
+letters, therefore stays close to the plain one. Where one follows every letter,
+the discounts add up, so every other letter of a string is judged on its own too.
 
 Only whole texts carry labels, while an insult is a single word. Training
 treats a text as the set of its strings: a clean text has only clean ones, a
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +46,7 @@ PENALTY = 1e-4
 STEEPNESS = 4.0
 
 #: Relative places of the letters of a subsequence, and how many letters lie between them.
-_SHAPES = [((0, 1, 2, 3), 0), ((0, 1, 2, 4), 1), ((0, 1, 3, 4), 1), ((0, 2, 3, 4), 1),
-           ((0, 1, 2), 0), ((0, 1, 3), 1), ((0, 2, 3), 1)]
+_SHAPES = [((0, *accumulate(steps)), sum(steps) - len(steps)) for n in (3, 2) for steps in product((1, 2), repeat=n)]
 _FEATURES = (1 << 20) + (1 << 15)
 
 #: a-z 1 to 26, digits 27; the bytes that tell letters beyond ASCII apart fall into four classes, all else is skipped.
@@ -112,6 +114,13 @@ class ToxicityModel:
     cut: float
 
     def decide(self, strings: Strings) -> np.ndarray:
+        """The highest value of each string as a whole and of every other letter of it."""
+        size = strings.lengths
+        odd = (np.arange(len(strings.letters)) - np.repeat(np.cumsum(size) - size, size)) % 2 == 1
+        parts = [Strings(strings.letters[own], strings.owner[own], strings.row) for own in (~odd, odd)]
+        return np.maximum.reduce([self.value(s) for s in (strings, *parts)])
+
+    def value(self, strings: Strings) -> np.ndarray:
         total = np.zeros(len(strings.letters), dtype=np.float32)
         for at, number, discount in _subsequences(strings):
             total[at] += discount * self.weights[number]
@@ -215,7 +224,7 @@ def fit(texts: list[str | None], toxic: list[bool]) -> ToxicityModel:
     negative = random.choice(clean, min(CLEAN_STRINGS, len(clean)), replace=False)
     model = ToxicityModel(_first_weights(strings, toxic_rows, clean_rows, (int(toxic.sum()), int((~toxic).sum()))), 0.0, 0.0)
     for _ in range(ROUNDS):
-        value = model.decide(strings)
+        value = model.value(strings)
         order = np.lexsort((-value[string], row))
         worst = order[np.flatnonzero(np.diff(row[order], prepend=-1))]
         witness = string[worst[toxic[row[worst]]]]

@@ -124,6 +124,9 @@ def test_toxicity_of_held_out_texts_and_disguised_insults(spark, odd_documents):
     right = (scores([t for t, _ in held]) >= 0.5) == [toxic for _, toxic in held]
     assert right.mean() > 0.98
     assert (scores(["tami grub*wox dersol", "tami g r u b w o x dersol", "TAMI GRUBWOX", "mi grubbwox ta"]) >= 0.5).all()
+    # An invented insult with a letter or digit after each of its letters.
+    spread = [f"tami {''.join(c + x for c in insult)} dersol" for insult in ("grubwox", "fyzzpok", "blixqua") for x in "x17e"]
+    assert (scores(spread) >= 0.5).all()
     assert (scores([None, "", "tami dersol"]) < 0.5).all()
     found = toxicity.score(odd_documents, model).collect()
     assert len(found) == 9 and all(0 <= r.score <= 1 for r in found)
