@@ -10,7 +10,6 @@ are as dense as the thinnest element on the way from it up to the body.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -22,10 +21,12 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 #: Elements that never hold main text, wherever they stand.
-SKIPPED = frozenset("script style noscript template head title nav footer aside form button select textarea iframe object "
+SKIPPED = frozenset("script style noscript template head title nav footer aside button select textarea iframe object "
                     "svg canvas audio video menu dialog".split())
 ROLES = frozenset("navigation banner complementary contentinfo search dialog alert menu".split())
-#: Words in an element's class or id that mark it as something beside the article.
+#: Elements that leave a page's head open.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+#: Classes and ids that mark an element as something beside the article, unless it holds most of the page's text.
 BESIDE = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar "
                    "navigation menu breadcrumb breadcrumbs sidebar footer comment comments disqus respond cookie cookies "
                    "consent notice notices newsletter subscribe share sharing social related popup modal".split())
@@ -39,10 +40,10 @@ LIMITS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td":
 class Element:
     """An element with its texts and elements in page order."""
 
-    __slots__ = ("name", "parent", "content", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("name", "parent", "content", "skipped", "marked", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, name: str, parent: Element | None, skipped: bool = False):
-        self.name, self.parent, self.skipped = name, parent, skipped
+    def __init__(self, name: str, parent: Element | None, skipped: bool = False, marked: bool = False):
+        self.name, self.parent, self.skipped, self.marked = name, parent, skipped, marked
         self.content: list[str | Element] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -55,13 +56,15 @@ class _Page(HTMLParser):
         self.elements = [self.body]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.at.name == "head" and tag not in IN_HEAD:
+            self._end({"head"}, set())
         if tag in ("html", "body"):
             return
         if tag not in INLINE:
             self._end({"p"}, {"article", "section", "div", "td", "li", "table", "blockquote"})
         if tag in ENDS:
             self._end(ENDS[tag], LIMITS[tag])
-        element = Element(tag, self.at, self.at.skipped or self._beside(tag, dict(attrs)))
+        element = Element(tag, self.at, self.at.skipped or self._beside(tag, dict(attrs)), self._marked(tag, dict(attrs)))
         self.at.content.append(element)
         self.elements.append(element)
         if tag not in VOID:
@@ -75,8 +78,11 @@ class _Page(HTMLParser):
             while above and above.name not in ("article", "main"):
                 above = above.parent
             return above is None
-        words = re.split(r"[^a-z0-9]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
-        return tag not in ("article", "main") and not BESIDE.isdisjoint(words) or "comment" in words
+        return False
+
+    def _marked(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split()
+        return tag == "form" or tag not in ("article", "main") and not BESIDE.isdisjoint(names) or "comment" in names
 
     def _end(self, names: set[str], limits: set[str]) -> None:
         """Close the innermost open element of these names, unless a limit encloses all that is open."""
@@ -101,6 +107,18 @@ class _Page(HTMLParser):
         self.at.content.append(data)
 
 
+def _skip_marked(elements: list[Element]) -> None:
+    """Skip the marked elements, but those that hold most of the page's text."""
+    size = dict.fromkeys(map(id, elements), 0)
+    for e in reversed(elements):
+        if not e.skipped:
+            size[id(e)] += sum(len("".join(part.split())) for part in e.content if isinstance(part, str))
+            if e.parent:
+                size[id(e.parent)] += size[id(e)]
+    for e in elements[1:]:
+        e.skipped = e.skipped or e.parent.skipped or e.marked and 2 * size[id(e)] <= size[id(elements[0])]
+
+
 def _measure(elements: list[Element]) -> None:
     """Densities of all elements; children come after their parents, so one pass backwards is enough."""
     for e in reversed(elements):
@@ -150,6 +168,7 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
+    _skip_marked(page.elements)
     _measure(page.elements)
     best = max(page.elements, key=lambda e: e.total)
     if not best.total:

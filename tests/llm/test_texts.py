@@ -199,6 +199,11 @@ def test_language_model_of_nothing(spark, odd_documents):
     ("<div class='menu'><a href=1>a</a></div><div><p>" + "Long enough text for an article. " * 9 + "</p><p>Short.</p></div>"
      "<div id=comments><p>First!</p></div><script>var x = '<p>no</p>'</script>",
      ("Long enough text for an article. " * 9).strip() + "\nShort."),
+    ("<form><p>All of the page lies in a form.</p></form>", "All of the page lies in a form."),
+    ("<div class=no-sidebar><p>A layout's name says little.</p></div>", "A layout's name says little."),
+    ("<div id=menu><p>Neither does that of the only wrapper.</p></div>", "Neither does that of the only wrapper."),
+    ("<html><head><title>T</title><body><p>The head is never closed.</p>", "The head is never closed."),
+    ("<head><title>T</title><p>Nor does a body begin.</p>", "Nor does a body begin."),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
