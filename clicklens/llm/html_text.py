@@ -4,7 +4,8 @@ Every element gets the density of its text: characters per tag, lowered where
 much of the text is link text. Menus and footers have many tags and links for
 little text, an article the reverse. The element whose children's densities
 have the largest sum holds the article. Its surroundings join it where they
-are as dense as the thinnest element on the way from it up to the body.
+are as dense as the thinnest element on the way from it up to the body; within
+an <article> or <main> around it, thinner ones join too unless they are mostly links.
 """
 
 from __future__ import annotations
@@ -104,6 +105,8 @@ class _Page(HTMLParser):
             self.at = above.parent
 
     def handle_data(self, data: str) -> None:
+        if self.at.name == "head" and data.strip():
+            self._end({"head"}, set())
         self.at.content.append(data)
 
 
@@ -177,16 +180,16 @@ def main_text(html: str | None) -> str:
     while above:
         path.append(above)
         above = above.parent
-    # An article that encloses the densest element is the whole of what the page has to say.
-    chosen = next((e for e in reversed(path) if e.name in ("article", "main")), page.body)
-    if chosen is page.body:
-        least, known = min(e.density for e in path), set(map(id, path))
-        for element in path[1:]:
-            for part in element.content:
-                if isinstance(part, Element) and id(part) not in known and part.density < least:
-                    part.skipped = True
+    least, known = min(e.density for e in path), set(map(id, path))
+    within = False
+    for element in reversed(path[1:]):
+        within = within or element.name in ("article", "main")
+        for part in element.content:
+            if isinstance(part, Element) and id(part) not in known and part.density < least:
+                # Headings and short blocks are thin as well, so an article keeps all but its lists of links.
+                part.skipped = part.skipped or not within or part.name == "article" or 2 * part.link_chars > part.chars
     blocks: list[list[str]] = [[]]
-    _blocks(chosen, blocks)
+    _blocks(page.body, blocks)
     lines = (" ".join("".join(b).split()) for b in blocks)
     return "\n".join(line for line in lines if line)
 

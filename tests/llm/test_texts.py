@@ -209,6 +209,13 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+def test_main_text_of_several_articles():
+    texts = [f"Report {k} tells at length what happened on that day." for k in range(4)]
+    page = "".join(f"<article><p>{t}</p><p>{t}</p></article>" for t in texts)
+    assert html_text.main_text(f"<div>{page}</div><div><a href=x>More</a> <a href=y>Less</a></div>") == "\n".join(
+        t for t in texts for _ in range(2))
+
+
 def test_main_text_of_deep_nesting():
     assert html_text.main_text("<div>" * 20_000 + "deep") == "deep"
 
