@@ -4,7 +4,7 @@ Some secrets have a form that gives them away: an assignment to a name such
 as ``password``, an access identifier, a long hexadecimal run. Other parts of
 a credential look like ordinary text: a bare 40-character key, a service
 endpoint, a user name. These weak candidates are reported only if a part that
-completes them begins within a scope of characters around them, which an
+completes them lies within a scope of characters around them, which an
 interval join of a text's parts decides. The join runs inside each row, so a
 corpus is scanned once and nothing is shuffled; all work is done by DataFrame
 functions.
@@ -12,6 +12,7 @@ functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -34,10 +35,8 @@ WEAK = {
                 ("assign",)),
 }
 KINDS = [*STRONG, *WEAK]
-#: Characters between the starts of two parts, at most, for them to belong together.
+#: Characters from the end of one part to the start of the next, at most, for them to belong together.
 SCOPE = 200
-#: Parts that can start within a scope on one side: matches of a kind don't overlap and have at least 6 characters.
-NEIGHBOURS = len(KINDS) * (SCOPE // 6 + 1)
 REPLACEMENT = "[secret]"
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -67,10 +66,34 @@ def matches(text: Column, pattern: str, kind: int, group: int = 0, least: int =
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
-def _completes(other: Column, weak: Column) -> Column:
-    fits = [(weak == KINDS.index(kind)) & other.isin([KINDS.index(k) for k in others])
-            for kind, (_, others) in WEAK.items()]
-    return reduce(or_, fits)
+def _completed(parts: Column, scope: int) -> Column:
+    """The parts in text order without the weak ones that nothing within ``scope`` completes.
+
+    Matches of a kind don't overlap, so only the nearest of each kind on
+    either side matters, however long it is: one pass in each direction
+    carries it along.
+    """
+    completing = sorted({k for _, others in WEAK.values() for k in others})
+
+    def passed(parts: Column, none: int, edge: str, gap: Callable[[Column, Column], Column]) -> Column:
+        def add(state: Column, part: Column) -> Column:
+            near = reduce(or_, [(part["kind"] == KINDS.index(kind)) & (gap(part, state[k]) <= scope)
+                                for kind, (_, others) in WEAK.items() for k in others])
+            row = F.struct(part["start"].alias("start"), part["kind"].alias("kind"), part["end"].alias("end"),
+                           (part["near"] | near).alias("near"))
+            last = [F.when(part["kind"] == KINDS.index(k), part[edge]).otherwise(state[k]).alias(k) for k in completing]
+            return F.struct(*last, F.concat(state["found"], F.array(row)).alias("found"))
+
+        start = F.struct(*[F.lit(none).alias(k) for k in completing],
+                         F.array().cast("array<struct<start:int,kind:int,end:int,near:boolean>>").alias("found"))
+        return F.reverse(F.aggregate(parts, start, add)["found"])
+
+    marked = F.transform(parts, lambda p: F.struct(p["start"].alias("start"), p["kind"].alias("kind"), p["end"].alias("end"),
+                                                   (p["kind"] < len(STRONG)).alias("near")))
+    marked = passed(marked, -SCOPE - 1, "end", lambda part, before: part["start"] - before)
+    marked = passed(marked, 2 ** 31 - 1, "start", lambda part, after: after - part["end"])
+    return F.transform(F.filter(marked, lambda p: p["near"]), lambda p: F.struct(
+        p["start"].alias("start"), p["kind"].alias("kind"), p["end"].alias("end")))
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE, into: str = "spans") -> DataFrame:
@@ -90,12 +113,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE, in
     parts = docs.drop(into).withColumn("_strong", strong).withColumn(
         "_parts", F.when(F.size("_strong") > 0, F.array_sort(F.concat("_strong", weak))).otherwise(F.col("_strong")))
 
-    def completed(part: Column, at: Column) -> Column:
-        near = F.slice(F.col("_parts"), F.greatest(at + 1 - NEIGHBOURS, F.lit(1)), F.lit(2 * NEIGHBOURS + 1))
-        return (part["kind"] < len(STRONG)) | F.exists(near, lambda other: (
-            F.abs(other["start"] - part["start"]) <= scope) & _completes(other["kind"], part["kind"]))
-
-    return parts.select(*kept, F.filter("_parts", completed).alias(into))
+    only_strong = F.size("_parts") == F.size("_strong")
+    return parts.select(*kept, F.when(only_strong, F.col("_parts")).otherwise(_completed(F.col("_parts"), scope)).alias(into))
 
 
 def listed(spans: Column) -> Column:

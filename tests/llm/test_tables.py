@@ -26,6 +26,9 @@ KEY, BARE = "AKIA" + "Q7" * 8, "aB3" + "xY9z" * 9 + "k"
     ("0123456789abcdef" * 2 + "0", "hex:0:33"),
     (f"{BARE}", ""), (f"{KEY} {BARE}", f"access:0:{len(KEY)},bare_key:{len(KEY) + 1}:{len(KEY) + 41}"),
     (f"{KEY}{' ' * 300}{BARE}", f"access:0:{len(KEY)}"),
+    (f"token={'x' * 300} user=anna", "assign:0:306,account:307:316"),
+    (f"user={'x' * 300} token=abcdefgh", "account:0:305,assign:306:320"),
+    (f"token={'x' * 300}{' ' * 201}user=anna", "assign:0:306"),
     ("user=anna", ""), ("user=anna password=longenough", "account:0:9,assign:10:29"),
 ])
 def test_secret_spans(spark, text, spans):
