@@ -212,7 +212,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 
 
 def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` that stand for their group: those whose id is the group's smallest, each once."""
-    found = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
-    kept = found.where(F.col(id_col) == F.col("component_id")).select(id_col)
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns)
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest id.
+
+    A row is known by its id and its text, so different texts under one id
+    stay apart, and a row without an id stands for its group if no other has one.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    keyed = docs.withColumn("_row", key)
+    found = near_duplicates(keyed, id_col="_row", text_col=text_col, **options)
+    kept = found.where(F.col("_row") == F.col("component_id")).select("_row")
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)

@@ -85,6 +85,13 @@ def test_near_duplicates_of_odd_documents(spark, odd_documents):
     assert simhash.near_duplicates(odd_documents.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_kept(spark):
+    texts = ["a first text about the sea", "quite another one on mountains", "and this is on neither of them"]
+    rows = [(None, texts[0]), (None, texts[0]), (1, texts[1]), (1, texts[2]), (None, texts[2])]
+    kept = simhash.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, texts[0]), (1, texts[1]), (1, texts[2])], key=str)
+
+
 def test_tokens_equal_those_of_the_whole_text(spark, odd_documents):
     tokenizers = pytest.importorskip("tokenizers")
     plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
