@@ -3,8 +3,9 @@
 Tables live in one folder as ``<name>.parquet`` (a file or a folder of part
 files). The shop exports CSV as well, as ``<name>.csv``, so every reader also
 accepts ``fmt="csv"`` (UTF-8, header line, quotes doubled inside quoted text).
-Quoted text may hold line breaks, so a CSV file is read by one task; large
-exports should come as several files.
+Quoted text may hold line breaks, so a CSV file is read by one task. For exports
+without such breaks, set ``spark.clicklens.csvMultiLine`` to false in the session, and
+Spark splits large files over tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import types as T
 
 from clicklens import schemas
 
+#: Session setting: whether quoted text in CSV files may hold line breaks.
+CSV_MULTI_LINE = "spark.clicklens.csvMultiLine"
+
 
 def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
     """Location of table ``name`` inside a folder of exported tables (``<name>.parquet`` or ``<name>.csv``)."""
@@ -28,7 +32,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.option("header", True).option("encoding", "UTF-8").option("multiLine", True).option("escape", '"').csv(path)
+        breaks = spark.conf.get(CSV_MULTI_LINE, "true")
+        return reader.option("header", True).option("encoding", "UTF-8").option("multiLine", breaks).option("escape", '"').csv(path)
     raise ValueError(f"unsupported format: {fmt}")
 
 

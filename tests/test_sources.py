@@ -45,6 +45,22 @@ def test_dirty_csv_actions(spark):
     assert b.pay_category_ids == ["9"] and b.pay_product_ids == [21] and b.city_id == 2
 
 
+def test_csv_without_line_breaks_is_split_over_tasks(spark):
+    head, *rows = EVENTS_CSV.splitlines(True)
+    t = Tables(spark, _folder({"shop_events": head + "".join(rows) * 500}), fmt="csv")
+    whole = t.raw_shop_events()
+    settings = {"spark.clicklens.csvMultiLine": "false", "spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        split = t.raw_shop_events()
+        assert split.rdd.getNumPartitions() > 1
+        assert split.count() == 1500 and split.exceptAll(whole).count() == 0
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def test_header_only_csv(spark):
     t = Tables(spark, _folder({"visit_actions": ACTIONS_CSV.split("\r\n")[0] + "\r\n"}), fmt="csv")
     assert t.visit_actions().count() == 0
