@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import bm25, bpe, html_text, kneser_ney, mixing, multi_index, secret_scan, simhash, toxicity
+from clicklens.llm import bm25, bpe, html_text, kneser_ney, mixing, multi_index, repeats, secret_scan, simhash, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -87,3 +87,10 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match every fiftieth document best, by BM25 over whole texts."""
     return bm25.search(_table(spark, tables_dir, "documents"), F.col("doc_id") % 50 == 0)
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur in an earlier one."""
+    found = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
