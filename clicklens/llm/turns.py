@@ -115,9 +115,26 @@ class Repair:
                 self._offer(ways, _DUE[place], ways[place], COST[INSERT], INSERT, (_ROLE[_DUE[place]], ""))
         return ways
 
+    @staticmethod
+    def _drop_hopeless(ways: list[tuple | None]) -> None:
+        """Drop ways that another one beats whatever turns follow; they would keep the tree from being settled.
+
+        After an assistant turn, all goes on as at the start, except that a
+        system turn must be deleted. Between the other two roles, one inserted
+        turn leads on.
+        """
+        cost = [way[0] if way else float("inf") for way in ways]
+        complete = min(cost[ASSISTANT], cost[USER] + COST[INSERT])
+        limits = {START: complete + COST[DELETE], SYSTEM: complete, ASSISTANT: cost[USER] + COST[INSERT],
+                  USER: min(cost[START], cost[SYSTEM], cost[ASSISTANT]) + COST[INSERT]}
+        for place, limit in limits.items():
+            if cost[place] > limit:
+                ways[place] = None
+
     def _settle(self, new: list[tuple | None]) -> None:
         """Put the new best ways into the tree, drop what none of them uses, and let go of what all of them share."""
         old = [way[1] for way in self.ways if way]
+        self._drop_hopeless(new)
         for place, way in enumerate(new):
             if way:
                 edit = way[1]
