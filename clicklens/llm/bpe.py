@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPECIAL = {"<|endoftext|>": 50256}
 #: The pattern that splits a text into the pieces which are merged separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space too long for the pattern, which would run out of stack.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{100000,}")
 #: Bytes that a boundary depends on, and the mean length of a chunk.
 WINDOW = 16
 CHUNK_BYTES = 1024
@@ -66,6 +69,10 @@ class ReusingEncoder:
 
     def __init__(self, encoding: tiktoken.Encoding):
         self.encoding = encoding
+        # Takes a text as a single piece.
+        self.whole = tiktoken.Encoding("whole", pat_str="(?s).+", special_tokens={},
+                                       mergeable_ranks={encoding.decode_single_token_bytes(t): t for t in range(encoding.n_vocab)
+                                                        if t not in SPECIAL.values()})
         self.lengths = np.zeros(encoding.n_vocab, dtype=np.int64)
         for token in range(encoding.n_vocab):
             self.lengths[token] = len(encoding.decode_single_token_bytes(token))
@@ -73,7 +80,20 @@ class ReusingEncoder:
         self.older: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
 
     def plain(self, text: bytes) -> np.ndarray:
-        return np.array(self.encoding.encode(text.decode("utf-8"), allowed_special="all"), dtype=np.int32)
+        """Tokens of a text by itself.
+
+        Of white space before a word, the pattern makes all but the last
+        character one piece; at the end of a text or before a special token,
+        all of it.
+        """
+        text, tokens, done = text.decode("utf-8"), [], 0
+        for space in LONG_SPACE.finditer(text):
+            last = space.end() == len(text) or text.startswith(tuple(SPECIAL), space.end())
+            end = space.end() if last else space.end() - 1
+            tokens += self.encoding.encode(text[done:space.start()], allowed_special="all")
+            tokens += self.whole.encode(text[space.start():end])
+            done = end
+        return np.array(tokens + self.encoding.encode(text[done:], allowed_special="all"), dtype=np.int32)
 
     def chunk(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of a chunk and where each begins."""

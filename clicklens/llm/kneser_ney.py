@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicklens.llm.stages import shuffles_removed
 from clicklens.llm.text import Slice, slices, word_hashes, word_spans
 from clicklens.sources.workspace import new_run_dir
 
@@ -346,12 +347,17 @@ def _shared_folder(spark, folder: str | None) -> str:
 
 
 def fit(texts: DataFrame, text_col: str = "text", folder: str | None = None, shards: int | None = None) -> NgramModel:
-    """Count all words and all two and three neighbouring words of the texts.
+    """The model of all words and all two and three neighbouring words of the texts.
 
     ``folder`` must be new and lie where all workers can open it; it defaults
     to a fresh one in the session's shared folder. There are as many shards
     as the session has shuffle partitions, unless stated.
     """
+    with shuffles_removed(texts.sparkSession):
+        return _fit(texts, text_col, folder, shards)
+
+
+def _fit(texts: DataFrame, text_col: str, folder: str | None, shards: int | None) -> NgramModel:
     spark = texts.sparkSession
     folder = _shared_folder(spark, folder)
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))

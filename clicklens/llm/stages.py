@@ -1,27 +1,32 @@
-"""Intermediate tables of the corpus operators, written to the shared folder."""
+"""Intermediate results of the corpus operators, and the disk space they take."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session setting by which Spark deletes the shuffle files of a finished query.
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def written(rows: DataFrame, path: str) -> DataFrame:
-    """``rows`` written to ``path`` and read again.
-
-    A later failure restarts from the written table, and the shuffles that led
-    to it no longer take disk space.
-    """
-    spark = rows.sparkSession
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries that are built and run within leave no shuffle files behind."""
     before = spark.conf.get(_CLEAN_UP, None)
     spark.conf.set(_CLEAN_UP, "true")
     try:
-        rows.write.parquet(path)
+        yield
     finally:
         if before is None:
             spark.conf.unset(_CLEAN_UP)
         else:
             spark.conf.set(_CLEAN_UP, before)
-    return spark.read.schema(rows.schema).parquet(path)
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written to ``path`` and read again, so that a later failure restarts from there."""
+    with shuffles_removed(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

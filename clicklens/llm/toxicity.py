@@ -9,11 +9,13 @@ the discounts add up, so every other letter of a string is judged on its own too
 
 Only whole texts carry labels, while an insult is a single word. Training
 treats a text as the set of its strings: a clean text has only clean ones, a
-toxic text at least one toxic one. Each round picks the most suspect string
-of every toxic text, sets it against the strings of clean texts, and fits a
-linear machine in the space that a few landmark strings span (Nyström's
-approximation). A text's score follows from its most suspect string, so
-length doesn't dilute it.
+toxic text at least one toxic one. Suspects are those strings of toxic texts
+that clean texts lack by more than chance can explain. They are set against
+strings of clean texts, and a linear machine is fitted in the space that a few
+landmark strings span (Nyström's approximation). Each further round adds the
+clean strings that the last one found most suspect, and the round that tells
+the texts apart best is kept. A text's score follows from its most suspect
+string, to which the next two add a little, so length doesn't dilute it.
 
 The kernel is a sum over subsequences, and so is the fitted decision value:
 scoring adds up weights from one table and never compares strings in pairs.
@@ -38,8 +40,11 @@ ROUNDS = 4
 LANDMARKS = 240
 #: Strings of clean texts in the first round, and the most suspect ones added by each later round.
 CLEAN_STRINGS = 8_000
-#: Times that a subsequence must be more frequent in toxic rows to be suspect in the first round.
-RARER = 5
+#: Suspects of a toxic row, and the least deviation from chance, in standard deviations, that makes one.
+SUSPECTS = 3
+UNLIKELY = 3.5
+#: What a row's second and third most suspect strings count beside the first, where they are suspect at all.
+FURTHER = 0.5
 GAP_DISCOUNT = 0.6
 PENALTY = 1e-4
 #: How fast the score moves from 0 to 1 around the decision value at which texts count as toxic.
@@ -128,11 +133,24 @@ class ToxicityModel:
 
     def score(self, part: Slice) -> np.ndarray:
         """Between 0 and 1 for each row; texts without letters get the score of a string without subsequences."""
-        worst = np.full(part.rows, self.offset)
         strings = strings_of(part)
-        np.maximum.at(worst, strings.row, self.decide(strings))
+        worst = self.judge(strings.row, self.decide(strings), part.rows)
         return 1 / (1 + np.exp(-np.clip(STEEPNESS * (worst - self.cut), -50, 50)))
 
+    def judge(self, row: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
+        """The value of each row from those of its strings; repeated strings count once."""
+        out = np.full(rows, self.offset)
+        order = np.lexsort((-value, row))
+        row, value = row[order], value[order]
+        new = np.ones(len(row), dtype=bool)
+        new[1:] = (row[1:] != row[:-1]) | (value[1:] != value[:-1])
+        row, value = row[new], value[new]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        out[row[place == 0]] = value[place == 0]
+        further = (place > 0) & (place < 3)
+        np.add.at(out, row[further], FURTHER * np.maximum(value[further], 0))
+        return out
+
 
 def _take(strings: Strings, chosen: np.ndarray) -> Strings:
     """The chosen strings, in the order given."""
@@ -174,17 +192,10 @@ def _fit_machine(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return v
 
 
-def _first_weights(strings: Strings, toxic_rows: np.ndarray, clean_rows: np.ndarray, rows: tuple[int, int]) -> np.ndarray:
-    """First suspects: subsequences that clean rows hardly have, by how far chance can't explain it."""
-    toxic = clean = np.zeros(_FEATURES)
-    for at, number, _ in _subsequences(strings):
-        owner = strings.owner[at]
-        toxic = toxic + np.bincount(number, toxic_rows[owner], _FEATURES)
-        clean = clean + np.bincount(number, clean_rows[owner], _FEATURES)
+def _unlikely(toxic: np.ndarray, clean: np.ndarray, rows: tuple[int, int]) -> np.ndarray:
+    """How far, in standard deviations, strings are more frequent in toxic rows than chance explains."""
     share = np.clip((toxic + clean + 1) / sum(rows), 0, 0.5)
-    apart = toxic / rows[0] - clean / rows[1]
-    apart /= np.sqrt(share * (1 - share) * (1 / rows[0] + 1 / rows[1]))
-    return np.where(toxic / rows[0] > RARER * clean / rows[1], np.maximum(apart - 3, 0), 0).astype(np.float32)
+    return (toxic / rows[0] - clean / rows[1]) / np.sqrt(share * (1 - share) * (1 / rows[0] + 1 / rows[1]))
 
 
 def _distinct(texts: list[str | None]) -> tuple[Strings, np.ndarray, np.ndarray]:
@@ -222,23 +233,31 @@ def fit(texts: list[str | None], toxic: list[bool]) -> ToxicityModel:
         return ToxicityModel(np.zeros(_FEATURES, np.float32), -1.0, 1.0)
     random = np.random.default_rng(0)
     negative = random.choice(clean, min(CLEAN_STRINGS, len(clean)), replace=False)
-    model = ToxicityModel(_first_weights(strings, toxic_rows, clean_rows, (int(toxic.sum()), int((~toxic).sum()))), 0.0, 0.0)
+    unlikely = _unlikely(toxic_rows, clean_rows, (int(toxic.sum()), int((~toxic).sum())))
+    order = np.lexsort((-unlikely[string], row))
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    suspects = string[order[(place < SUSPECTS) & toxic[row]]]
+    # Where too few rows are labelled for any string to stand out, those that no clean row has are suspect.
+    standing_out = unlikely[suspects] >= UNLIKELY
+    suspects = suspects[standing_out if standing_out.any() else clean_rows[suspects] == 0]
+    if not len(suspects):
+        return ToxicityModel(np.zeros(_FEATURES, np.float32), -1.0, 1.0)
+    kinds, times = np.unique(suspects, return_counts=True)
+    best, least = None, len(toxic) + 1
     for _ in range(ROUNDS):
-        value = model.value(strings)
-        order = np.lexsort((-value[string], row))
-        worst = order[np.flatnonzero(np.diff(row[order], prepend=-1))]
-        witness = string[worst[toxic[row[worst]]]]
-        hard = clean[np.argsort(-value[clean], kind="stable")[:CLEAN_STRINGS // 4]]
-        negative = np.union1d(negative, hard)
-        kinds, times = np.unique(witness, return_counts=True)
         landmarks = _take(strings, np.unique(np.concatenate([
-            kinds[np.argsort(-times, kind="stable")[:LANDMARKS // 2]], hard[:LANDMARKS // 4],
+            kinds[np.argsort(-times, kind="stable")[:LANDMARKS // 2]], negative[-LANDMARKS // 4:],
             random.choice(clean, min(LANDMARKS // 4, len(clean)), replace=False)])))
-        model = _fit_round(strings, witness, negative, landmarks)
-    highest = np.full(len(toxic), model.offset)
-    np.maximum.at(highest, row, model.decide(strings)[string])
-    model.cut = _best_cut(highest, toxic)
-    return model
+        model = _fit_round(strings, suspects, np.setdiff1d(negative, suspects), landmarks)
+        value = model.decide(strings)
+        text = model.judge(row, value[string], len(toxic))
+        model.cut = _best_cut(text, toxic)
+        errors = np.count_nonzero((text >= model.cut) != toxic)
+        if errors < least:
+            best, least = model, errors
+        hard = clean[np.argsort(value[clean], kind="stable")[-CLEAN_STRINGS // 4:]]
+        negative = np.concatenate([np.setdiff1d(negative, hard), hard])
+    return best
 
 
 def _fit_round(strings: Strings, witness: np.ndarray, negative: np.ndarray, landmarks: Strings) -> ToxicityModel:
@@ -288,8 +307,9 @@ def train(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER
     for kind in (True, False):
         own = known.where(F.col("toxic") == kind).orderBy(F.xxhash64("id"), "id").limit(sample_per_class)
         chosen = own if chosen is None else chosen.union(own)
-    # Twice the sample size bounds what is broadcast and what reaches the driver.
-    sample = rows.join(F.broadcast(chosen), "id").select("id", "text", "toxic").toArrow().sort_by("id")
+    # Twice the sample size bounds what is broadcast and, as an id counts once, what reaches the driver.
+    sample = rows.join(F.broadcast(chosen), "id").groupBy("id").agg(
+        F.min("text").alias("text"), F.first("toxic").alias("toxic")).toArrow().sort_by("id")
     return fit(sample["text"].to_pylist(), sample["toxic"].to_pylist())
 
 

@@ -103,6 +103,11 @@ def test_tokens_equal_those_of_the_whole_text(spark, odd_documents):
         text = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 900))) + shared[rng.randint(0, 2000):]
         ids = encoder.encode(np.frombuffer(text.encode(), np.uint8)).tolist()
         assert ids == plain.encode(text, add_special_tokens=False).ids
+    # White space so long that the vocabulary's pattern alone would fail.
+    many = " " * 1_000_000
+    for text in (many, f"two{many}words", f"{many}\n<|endoftext|>{many}x", "a \n" * 3 + "\n\t " * 300_000 + "東京"):
+        ids = encoder.encode(np.frombuffer(text.encode(), np.uint8)).tolist()
+        assert ids == plain.encode(text, add_special_tokens=False).ids
     both = bpe.decode(bpe.encode(odd_documents)).join(odd_documents.select("doc_id", "text").distinct(), "doc_id").collect()
     assert len(both) == 9 and all(r.decoded == (r.text or "") for r in both)
     assert bpe.decode(bpe.encode(odd_documents.limit(0))).count() == 0
@@ -142,6 +147,32 @@ def test_toxicity_of_held_out_texts_and_disguised_insults(spark, odd_documents):
     assert toxicity.score(odd_documents.limit(0), model).count() == 0
 
 
+def test_toxicity_among_long_texts_with_many_rare_words():
+    """Most strings of a long text are rare by chance, and must not crowd out the insults."""
+    rng = random.Random(4)
+    syllables = "ta ren mi sol der an ko li ne ush ach lich bo men te gru fy zz pok bli".split()
+    insults = ["grubwox", "fyzzpok", "blixqua", "drumpelt", "skanivor", "wortheck", "plonkert", "mizzgrap"]
+    texts, toxic = [], []
+    for k in range(1500):
+        text = ["".join(rng.choices(syllables, k=rng.randint(1, 6))) for _ in range(int(10 * 2 ** rng.uniform(0, 6)))]
+        toxic.append(k % 5 == 0)
+        if toxic[-1]:
+            text[rng.randrange(len(text))] = rng.choice(insults)
+        texts.append(" ".join(text))
+    model = toxicity.fit(texts[:1000], toxic[:1000])
+    found = np.concatenate([model.score(p) for p in slices(pa.array(texts[1000:], pa.string()))]) >= 0.5
+    truth = np.array(toxic[1000:])
+    assert found[truth].mean() >= 0.95 and found[~truth].mean() <= 0.01
+
+
+def test_toxicity_counts_an_id_once(spark):
+    texts = made_up_texts(300, 1)
+    docs = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(texts)] + [(0, texts[0][0])] * 50, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(y)) for k, (_, y) in enumerate(texts)], "doc_id long, toxic int")
+    model, again = toxicity.train(docs.distinct(), labels), toxicity.train(docs, labels)
+    assert (model.weights == again.weights).all() and model.cut == again.cut
+
+
 def test_toxicity_without_labels_rejects_nothing(spark, odd_documents):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.keep_clean(odd_documents, toxicity.train(odd_documents, none)).count() == 9
