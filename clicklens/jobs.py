@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicklens import schemas
-from clicklens.operators import approx, baskets, categories, feed, paths, sampling, sessions, shop, tiers, visits
+from clicklens.operators import (approx, audiences, baskets, categories, feed, journeys, paths, sampling, sessions, shop,
+                                 tiers, visits)
 from clicklens.plans.params import parse_task_params as _parse_task_params
 from clicklens.sources import parts, writers
 from clicklens.sources.tables import Tables
@@ -32,6 +34,7 @@ SAMPLE_START, SAMPLE_END = "2024-01-01", "2024-06-30"
 SAMPLE_SEED = 42
 EVENT_SAMPLE_RATE = 0.1
 WATCHED_CATEGORIES = ["7", " 12 ", "N/A"]
+ACTION_KEYS = ["user_id", "session_id", "page_id", "action_time"]
 
 
 # ---------------------------------------------------------------- loading
@@ -75,6 +78,14 @@ def merge_event_delivery(spark: SparkSession, tables_dir: str, target: str | Non
     return merge_events(Tables(spark, tables_dir).shop_events(), target or new_run_dir(spark, "event_table"))
 
 
+def refresh_daily_figures(spark: SparkSession, tables_dir: str, target: str | None = None, store: str | None = None) -> DataFrame:
+    """Merge the delivered shop events into the table in ``target`` and bring the figures in ``store`` up to date."""
+    from clicklens.plans.figures import merge_and_refresh
+
+    return merge_and_refresh(Tables(spark, tables_dir).shop_events(), target or new_run_dir(spark, "event_table"),
+                             store or new_run_dir(spark, "figures"))
+
+
 def parse_task_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed settings of every task, defaults applied, with the analysis each runs."""
     return _parse_task_params(Tables(spark, tables_dir).analysis_tasks())
@@ -260,6 +271,11 @@ def matching_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.matching_sessions(Tables(spark, tables_dir).visit_actions(), MATCH_KEYWORDS, MATCH_CATEGORIES)
 
 
+def drop_missing_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The actions that session and path analyses can use: with user, session, page and time."""
+    return sessions.drop_missing_keys(Tables(spark, tables_dir).visit_actions(), ACTION_KEYS)
+
+
 # ---------------------------------------------------------------- sampling
 
 def sample_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,7 +360,7 @@ def recommend_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories that the mined rules suggest to each buyer."""
     ensure_checkpoint_dir(spark)
     bought = baskets.purchase_baskets(Tables(spark, tables_dir).shop_events(), min_items=1).checkpoint()
-    rules = baskets.association_rules(bought.where(F.size("items") >= 2))
+    rules = baskets.mined_rules(bought.where(F.size("items") >= 2))
     return baskets.recommend(bought, rules)
 
 
@@ -597,6 +613,14 @@ def stream_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame
     return streams.daily_active_users(_shop_stream(spark, tables_dir), out, ck).finish()
 
 
+def stream_cart_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cart with the purchase made within a day, kept current as the shop feed streams in."""
+    from clicklens.streaming import jobs as streams
+
+    out, ck = _stream_dirs(spark, "stream_cart_outcomes")
+    return streams.cart_outcomes(_shop_stream(spark, tables_dir), out, ck).finish()
+
+
 def stream_tier_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     from clicklens.streaming import jobs as streams
 
@@ -636,3 +660,42 @@ def category_affinity_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame
     """The five categories bought by most shoppers of each value tier."""
     events = Tables(spark, tables_dir).shop_events()
     return shop.category_affinity_by_tier(events, tiers.user_tiers(tiers.user_features(events)))
+
+
+# ---------------------------------------------------------------- journeys and audiences
+
+def page_flow_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many sessions get how far along the page flow within half an hour."""
+    return journeys.page_flow_funnel(Tables(spark, tables_dir).visit_actions(), STANDARD_FLOW)
+
+
+def attribute_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every purchase with the view that led to it."""
+    return journeys.attribute_purchases(Tables(spark, tables_dir).shop_events())
+
+
+def return_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases per category, and those by shoppers who came back after a view."""
+    return journeys.return_purchases(Tables(spark, tables_dir).shop_events())
+
+
+def category_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories that shoppers often buy one after another."""
+    return journeys.category_sequences(Tables(spark, tables_dir).shop_events())
+
+
+def sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by day, category and brand with all subtotals."""
+    return shop.sales_subtotals(Tables(spark, tables_dir).shop_events())
+
+
+def audience_overlap(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Sizes of all audiences that viewed one category and never bought another.
+
+    The summary of the delivered events joins those in ``store``, which answer
+    further questions (:func:`clicklens.operators.audiences.audience`).
+    """
+    store = store or new_run_dir(spark, "audiences")
+    writers.write_table(audiences.audience_summary(Tables(spark, tables_dir).shop_events()), parts.new_part(store))
+    stored = parts.read_all(spark, store, T.StructType.fromDDL(audiences.SUMMARY))
+    return audiences.audience_overlap(audiences.merged_summaries(stored))

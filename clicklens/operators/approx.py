@@ -3,13 +3,12 @@
 Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a
 relative standard deviation well inside a 5% budget; quantiles use Spark's
 Greenwald-Khanna summary (``percentile_approx``) at a rank accuracy finer
-than 1%; the most viewed products are counted exactly, since the product
-catalogue does not grow with the data.
+than 1%; the most viewed products come from a frequent-items summary.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.category import CATEGORY_BUCKETS, folded_category
@@ -20,6 +19,8 @@ from clicklens.functions.time import utc_day
 DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most N / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Counters of the frequent-items summary, for a product that has all views.
+FREQUENT_COUNTERS = 100
 
 
 def approx_daily_users(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -46,18 +47,16 @@ def approx_duration_quantiles(metrics: DataFrame, accuracy: int = QUANTILE_ACCUR
 
 
 def approx_top_products(events: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Products with at least ``min_share`` of all views, with their view counts.
+    """Products with at least ``min_share`` of all views, and estimates of their view counts.
 
-    View counts per product are exact: one hash aggregate, combined map-side,
-    whose size is bounded by the product catalogue (which does not grow with
-    the number of events), followed by a filter against their sum. The feed is
-    read once. At most ``1 / min_share`` products can pass.
-    Exact counts satisfy any error budget for the reported counts.
+    Each task counts in a frequent-items summary (Misra and Gries) of fixed
+    size, and the summaries merge into one, so memory doesn't grow with the
+    catalogue. An estimate is off by less than a twentieth of the share asked
+    for. Products with less than half of that share are never listed.
     """
-    views = events.where(F.coalesce(F.col("event_type") == F.lit("view"), F.lit(False))
-                         & F.col("product_id").isNotNull())
-    counts = views.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    # One row per product, so the unpartitioned window stays as small as the catalogue.
-    total = F.sum("n").over(Window.partitionBy())
-    return (counts.withColumn("total", total).where(F.col("n") >= F.col("total") * F.lit(min_share))
-            .select("product_id", F.col("n").cast("double").alias("approx_views")))
+    views = events.where((F.col("event_type") == "view") & F.col("product_id").isNotNull())
+    tracked = int(FREQUENT_COUNTERS / min_share)
+    found = views.agg(F.count(F.lit(1)).alias("views"),
+                      F.call_function("approx_top_k", F.col("product_id"), F.lit(int(2 / min_share)), F.lit(tracked)).alias("top"))
+    return found.select("views", F.inline("top")).where(F.col("count") >= F.col("views") * F.lit(0.75 * min_share)).select(
+        F.col("item").alias("product_id"), F.col("count").cast("double").alias("approx_views"))

@@ -29,6 +29,8 @@ RULE_SCHEMA = T.StructType([
     T.StructField("confidence", T.DoubleType()),
     T.StructField("lift", T.DoubleType()),
 ])
+# As mined, with the left side as an array.
+MINED_RULE_SCHEMA = T.StructType([T.StructField("antecedent", T.ArrayType(T.StringType())), *RULE_SCHEMA.fields[1:]])
 
 ITEMSET_SCHEMA = T.StructType([
     T.StructField("items", T.ArrayType(T.StringType())),
@@ -84,22 +86,21 @@ def _materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
-def association_rules(baskets: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT,
-                      min_confidence: float = DEFAULT_MIN_CONFIDENCE,
-                      min_baskets: int = MIN_BASKETS) -> DataFrame:
+def mined_rules(baskets: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT,
+                min_confidence: float = DEFAULT_MIN_CONFIDENCE, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Rules X => y with support n(X+y)/N, confidence n(X+y)/n(X) and lift confidence/(n(y)/N).
 
-    Fewer than ``min_baskets`` baskets gives an empty, typed result.
-    Antecedents are sorted and comma-joined.
+    The antecedent X is a sorted array. Fewer than ``min_baskets`` baskets
+    gives an empty, typed result.
     """
     spark = baskets.sparkSession
     kept = baskets.select("items").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if kept.count() < min_baskets:
-            return spark.createDataFrame([], RULE_SCHEMA)
+            return spark.createDataFrame([], MINED_RULE_SCHEMA)
         model = _fit(kept, min_support, min_confidence)
         rules = model.associationRules.select(
-            F.array_join(F.array_sort("antecedent"), ",").alias("antecedent"),
+            F.array_sort("antecedent").alias("antecedent"),
             F.element_at("consequent", 1).alias("consequent"),
             F.col("support").cast("double"),
             F.col("confidence").cast("double"),
@@ -110,6 +111,14 @@ def association_rules(baskets: DataFrame, min_support: float = DEFAULT_MIN_SUPPO
         kept.unpersist()
 
 
+def association_rules(baskets: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT,
+                      min_confidence: float = DEFAULT_MIN_CONFIDENCE,
+                      min_baskets: int = MIN_BASKETS) -> DataFrame:
+    """The rules of :func:`mined_rules` with comma-joined antecedents, as reports and stored results show them."""
+    return mined_rules(baskets, min_support, min_confidence, min_baskets).withColumn(
+        "antecedent", F.array_join("antecedent", ","))
+
+
 def _rule_order() -> list[F.Column]:
     return [F.col("confidence").desc(), F.col("lift").desc(), F.col("antecedent").asc(),
             F.col("consequent").asc()]
@@ -132,14 +141,14 @@ def top_rules(rules: DataFrame, k: int = TOP_RULES, max_len: int | None = None)
 
 
 def recommend(bought: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per buyer of ``bought(user_id, items)``, the categories that a rule suggests and they haven't bought, best first.
+    """Per buyer of ``bought(user_id, items)``, the categories that a mined rule suggests and they haven't bought, best first.
 
     A rule is looked up by the first category of its left side, so only
     buyers who have that one meet it; then all of the left side must be
     there. Of several rules for a category the highest confidence and lift
     count.
     """
-    sides = rules.select(F.split("antecedent", ",").alias("needs"), "consequent", "confidence", "lift")
+    sides = rules.select(F.col("antecedent").alias("needs"), "consequent", "confidence", "lift")
     keyed = sides.withColumn("item", F.get("needs", F.lit(0)))
     met = bought.select("user_id", "items", F.explode("items").alias("item")).join(keyed, "item").where(
         (F.size(F.array_except("needs", "items")) == 0) & ~F.array_contains("items", F.col("consequent")))

@@ -101,6 +101,24 @@ def new_users_per_day(events: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_new")).cast("bigint").alias("returning_users"))
 
 
+def sales_subtotals(events: DataFrame, category_buckets: int = CATEGORY_BUCKETS) -> DataFrame:
+    """Purchases, exact revenue and distinct buyers by day, category and brand, with every subtotal and the grand total.
+
+    ``by_day``, ``by_category`` and ``by_brand`` tell which of the three a row
+    is for, so a NULL brand there means purchases without one. The feed is read
+    once, and the levels are formed from one row per shopper and finest group.
+    """
+    levels = ["day", "category", "brand"]
+    purchases = events.where(_is("purchase")).select(
+        utc_day("event_time").alias("day"),
+        folded_category("category_code", "category_id", category_buckets).alias("category"), "brand", "user_id", "price")
+    finest = purchases.groupBy(*levels, "user_id").agg(F.count(F.lit(1)).alias("n"), _money_sum().alias("spent"))
+    out = finest.cube(*levels).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in levels], F.sum("n").alias("purchases"),
+        F.sum("spent").cast("double").alias("revenue"), F.countDistinct("user_id").alias("buyers"))
+    return out.select(*[f"by_{c}" for c in levels], *levels, "purchases", "revenue", "buyers")
+
+
 def brand_revenue(events: DataFrame, k: int = TOP_BRANDS) -> DataFrame:
     """The ``k`` brands with most exact purchase revenue, with purchases and distinct buyers."""
     purchases = events.where(_is("purchase") & F.col("brand").isNotNull()).select("brand", "user_id", "price")
@@ -174,6 +192,14 @@ def cart_abandonment(events: DataFrame, category_buckets: int = CATEGORY_BUCKETS
 _SQL_CATEGORY = "coalesce(category_code, CAST(abs(coalesce(category_id, 0) % 50) + 1 AS VARCHAR))"
 _SQL_MONEY = "coalesce(CAST(price AS DECIMAL(18, 2)), 0)"
 
+SALES_SUBTOTALS_SQL = """SELECT grouping(day) = 0 AS by_day, grouping(category) = 0 AS by_category, grouping(brand) = 0 AS by_brand,
+       day, category, brand, count(*) AS purchases, CAST(sum(coalesce(CAST(price AS DECIMAL(18,2)), 0)) AS DOUBLE) AS revenue,
+       count(DISTINCT user_id) AS buyers
+FROM (SELECT *, CAST(event_time AS DATE) AS day,
+             coalesce(category_code, CAST(abs(coalesce(category_id, 0) % 50) + 1 AS VARCHAR)) AS category
+      FROM events WHERE event_type = 'purchase') p
+GROUP BY CUBE (day, category, brand) HAVING count(*) > 0"""
+
 DAILY_ACTIVE_USERS_SQL = f"""SELECT CAST(event_time AS DATE) AS day, count(*)::BIGINT AS events,
        count(DISTINCT user_id)::BIGINT AS active_users,
        count(DISTINCT CASE WHEN event_type = 'purchase' THEN user_id END)::BIGINT AS buyers,

@@ -11,7 +11,7 @@ twin here; their tests check them by other means.
 from __future__ import annotations
 
 from clicklens import jobs
-from clicklens.operators import baskets, categories, feed, paths, sessions, shop, tiers
+from clicklens.operators import audiences, baskets, categories, feed, journeys, paths, sessions, shop, tiers
 from clicklens.plans import params, tasks
 from clicklens.sources import loaders
 from clicklens.streaming import jobs as streams
@@ -129,6 +129,16 @@ def oracle_queries() -> dict[str, str]:
         "category_affinity_by_tier": shop.CATEGORY_AFFINITY_BY_TIER_SQL.format(tiers=shop_tiers),
         "bought_together_pairs": baskets.BOUGHT_TOGETHER_PAIRS_SQL.format(baskets=baskets.PURCHASE_BASKETS_SQL),
     }
+    flow = ", ".join(f"({k}, {page})" for k, page in enumerate(jobs.STANDARD_FLOW, 1))
+    keys = " AND ".join(f"{c} IS NOT NULL" for c in jobs.ACTION_KEYS)
+    bodies.update({
+        "drop_missing_keys": f"SELECT * FROM actions WHERE {keys}",
+        "page_flow_funnel": journeys.PAGE_FLOW_FUNNEL_SQL.format(steps=flow),
+        "attribute_purchases": journeys.ATTRIBUTE_PURCHASES_SQL,
+        "return_purchases": journeys.RETURN_PURCHASES_SQL,
+        "sales_subtotals": shop.SALES_SUBTOTALS_SQL,
+        "audience_overlap": audiences.AUDIENCE_OVERLAP_SQL,
+    })
     bodies.update(_task_bodies(ws))
     rules = baskets.association_rules_sql(baskets.PURCHASE_BASKETS_SQL)
     top = baskets.TOP_RULES_SQL.format(rules=rules)
@@ -148,6 +158,7 @@ def oracle_queries() -> dict[str, str]:
         "stream_session_stats": _session_stats("actions"),
         "stream_hourly_active_users": streams.HOURLY_ACTIVE_USERS_SQL,
         "stream_daily_active_users": streams.DAILY_ACTIVE_USERS_SQL.format(daily=shop.DAILY_ACTIVE_USERS_SQL),
+        "stream_cart_outcomes": streams.CART_OUTCOMES_SQL,
         "stream_tier_stats": shop_tier_stats,
     })
     return {name: _statement(body) for name, body in bodies.items()}

@@ -19,12 +19,13 @@ from dataclasses import dataclass
 from typing import Callable
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clicklens import schemas
+from clicklens.functions.category import folded_category
 from clicklens.functions.numeric import exact_money
 from clicklens.operators import categories, sessions, tiers
 from clicklens.sources import writers
@@ -40,6 +41,8 @@ ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 # Files that one batch writes for a day at most.
 DAY_FILES = 8
+# How long after a cart a purchase counts as its outcome.
+CART_SECONDS = 24 * 3600
 
 
 @dataclass
@@ -273,12 +276,14 @@ def session_stats(raw_actions: DataFrame, out_dir: str, checkpoint: str, availab
 _DAY_KEY = "day_key"
 
 
-def _recount_days(updates: DataFrame, batch_id: int, out_dir: str, summary: Callable[[DataFrame], DataFrame]) -> None:
+def _recount_days(updates: DataFrame, batch_id: int, out_dir: str, summary: Callable[[DataFrame], DataFrame],
+                  ahead: int = 0) -> None:
     """Log a batch's updates by UTC day, and summarise the days it touched again from the whole log.
 
     ``updates`` has a ``day_key`` (days since 1970) and a ``user_id``;
     ``summary`` turns logged updates into result rows with their
-    ``day_key``. A batch that runs again replaces its own part of the log.
+    ``day_key``. A day's results may depend on updates of up to ``ahead`` days
+    after it. A batch that runs again replaces its own part of the log.
     """
     spark = updates.sparkSession
     keyed = updates.withColumn(BATCH, F.lit(batch_id).cast("bigint")).persist()
@@ -289,7 +294,9 @@ def _recount_days(updates: DataFrame, batch_id: int, out_dir: str, summary: Call
     keyed.unpersist()
     if touched:
         log = spark.read.schema(keyed.schema).option("basePath", f"{out_dir}/updates").parquet(f"{out_dir}/updates")
-        (summary(log.where(F.col(_DAY_KEY).isin(*touched))).repartition(_DAY_KEY).write.mode("overwrite")
+        again = {day - k for day in touched for k in range(ahead + 1)}
+        results = summary(log.where(F.col(_DAY_KEY).isin({day + k for day in again for k in range(ahead + 1)})))
+        (results.where(F.col(_DAY_KEY).isin(again)).repartition(_DAY_KEY).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(_DAY_KEY).parquet(f"{out_dir}/days"))
 
 
@@ -358,6 +365,37 @@ def daily_active_users(raw: DataFrame, out_dir: str, checkpoint: str, available_
         spark, out_dir, "day date, active_users bigint, buyers bigint, revenue double"))
 
 
+def cart_outcomes(raw: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamRun:
+    """Every cart with the first purchase of its category within 24 hours, corrected when late rows arrive.
+
+    Carts and purchases come in one stream in any order. Works like
+    :func:`hourly_active_users`: a batch logs the seconds in which a shopper
+    put something of a category in the cart or bought it, then matches the
+    carts of the days it touched, and of the days before them, once more.
+    """
+    spark = raw.sparkSession
+    rows = load_shop_events(raw).where(F.col("event_type").isin("cart", "purchase")).select(
+        "user_id", folded_category().alias("category"), "event_time", "event_type")
+    key = ["user_id", "category"]
+
+    def outcomes(log: DataFrame) -> DataFrame:
+        seconds = log.groupBy(_DAY_KEY, *key, "event_time").agg(F.bool_or("carted").alias("carted"), F.bool_or("bought").alias("bought"))
+        # Read backwards, the last purchase seen is the next one in time.
+        onwards = Window.partitionBy(*key).orderBy(F.desc("event_time"))
+        bought = F.last(F.when(F.col("bought"), F.col("event_time")), ignorenulls=True).over(onwards)
+        in_time = F.unix_seconds("bought_at") - F.unix_seconds("event_time") <= CART_SECONDS
+        return seconds.withColumn("bought_at", bought).where("carted").select(
+            *key, F.col("event_time").alias("cart_time"), F.when(in_time, F.col("bought_at")).alias("purchase_time"), _DAY_KEY)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seconds = batch.groupBy(_day_key("event_time"), *key, "event_time").agg(
+            F.bool_or(F.col("event_type") == "cart").alias("carted"), F.bool_or(F.col("event_type") == "purchase").alias("bought"))
+        _recount_days(seconds, batch_id, out_dir, outcomes, ahead=1)
+
+    return StreamRun(_start(rows, checkpoint, available_now, handle), lambda: _counted_days(
+        spark, out_dir, "user_id bigint, category string, cart_time timestamp, purchase_time timestamp"))
+
+
 # Per-shopper state of the tier stream: event counts and purchase spend in cents.
 _SHOPPER_STATE = "views long, carts long, purchases long, cents long"
 _SHOPPER_CHANGE = ("user_id long, old_views long, old_carts long, old_purchases long, old_cents long, "
@@ -455,3 +493,11 @@ HOURLY_ACTIVE_USERS_SQL = """SELECT date_trunc('hour', event_time) AS hour_start
 FROM events GROUP BY 1"""
 
 DAILY_ACTIVE_USERS_SQL = "SELECT day, active_users, buyers, revenue FROM ({daily}) d"
+
+CART_OUTCOMES_SQL = """WITH e AS (
+  SELECT DISTINCT user_id, coalesce(category_code, CAST(abs(coalesce(category_id, 0) % 50) + 1 AS VARCHAR)) AS category,
+         event_time, event_type FROM events)
+SELECT c.user_id, c.category, c.event_time AS cart_time, min(p.event_time) AS purchase_time
+FROM e c LEFT JOIN e p ON p.event_type = 'purchase' AND p.user_id = c.user_id AND p.category = c.category
+  AND p.event_time >= c.event_time AND p.event_time <= c.event_time + INTERVAL 24 HOUR
+WHERE c.event_type = 'cart' GROUP BY ALL"""

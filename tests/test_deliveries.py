@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklens import jobs, schemas
-from clicklens.plans import dashboard, deliveries
+from clicklens.functions.time import utc_day
+from clicklens.operators import shop
+from clicklens.plans import dashboard, deliveries, figures
 from clicklens.sources import parts, writers
 from clicklens.sources.results import ResultStore
 from clicklens.sources.tables import INPUT_FORMAT, Tables
@@ -117,3 +119,40 @@ def test_dashboard_is_built_from_stored_rows(spark, data_root, folder):
     assert tiers == {r.user_level: r.user_count for r in jobs.tier_stats(spark, tables).collect()}
     none = dashboard.charts(ResultStore(spark, f"{folder}/empty"), 1, 4, 5)
     assert none.count() == 0
+
+
+def test_figures_follow_the_table(spark, data_root, folder):
+    """After every delivery the stored figures equal a full computation, and only changed days are read again."""
+    events = Tables(spark, os.path.join(data_root, "sf0.001")).shop_events().distinct()
+    day = utc_day("event_time")
+    table, store = f"{folder}/table", f"{folder}/figures"
+    deliveries.add_events(events.where(day < "2024-03-10"), table)
+
+    def expected(rows):
+        weeks = rows.select(F.explode(F.sequence(day, F.date_add(day, 6))).alias("day"), "user_id").groupBy("day").agg(
+            F.countDistinct("user_id").alias("week_users"))
+        return normalized_rows(shop.daily_active_users(rows).join(weeks, "day").collect())
+
+    first = figures.merge_and_refresh(events.where(day == "2024-03-09"), table, store)
+    assert first.where("refreshed").count() == 0
+    assert normalized_rows(first.drop("refreshed").collect()) == expected(events.where(day < "2024-03-10"))
+    late = events.where((day == "2024-03-20") | (day == "2024-03-08"))
+    new = late.limit(3).union(late.withColumn("user_id", F.col("user_id") + 10 ** 9))
+    second = figures.merge_and_refresh(new, table, store)
+    assert {str(r.day) for r in second.where("refreshed").collect()} == {"2024-03-08", "2024-03-20"}
+    held = parts.read_all(spark, table, deliveries.EVENTS_BY_DAY).select(*schemas.SHOP_EVENT_COLUMNS)
+    assert normalized_rows(second.drop("refreshed").collect()) == expected(held)
+    written = os.listdir(parts.whole_parts(spark, f"{store}/shoppers")[-1].removeprefix("file:"))
+    assert {name for name in written if name.startswith("day=")} == {"day=2024-03-08", "day=2024-03-20"}
+
+
+def test_figures_make_up_for_a_failed_refresh(spark, folder, monkeypatch):
+    table, store = f"{folder}/table", f"{folder}/figures"
+    figures.merge_and_refresh(_events(spark, EVENTS[:2]), table, store)
+    deliveries.merge_events(_events(spark, EVENTS[3:4]), table)
+    with monkeypatch.context() as broken:
+        broken.setattr(figures.writers, "write_table", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            figures.refresh_figures(spark, table, store)
+    assert [str(d) for d in figures.refresh_figures(spark, table, store)] == ["2024-03-02"]
+    assert {str(r.day): r.week_users for r in figures.daily_figures(spark, store).collect()} == {"2024-03-01": 1, "2024-03-02": 2}

@@ -90,3 +90,27 @@ def test_daily_active_users_counts_late_rows(spark, data_root):
     expected = jobs.daily_active_users(spark, os.path.join(data_root, "sf0.01")).drop("events")
     assert expected.where("year(day) = 1970").count() > 0
     _same(got, expected)
+
+
+def test_cart_outcomes_are_corrected_by_late_rows(spark, data_root):
+    got = _run_in_two_waves(spark, data_root, "shop_events", schemas.RAW_SHOP_EVENTS, streams.cart_outcomes,
+                            size="sf0.01")
+    whole = jobs.stream_cart_outcomes(spark, os.path.join(data_root, "sf0.01"))
+    assert whole.where("purchase_time IS NULL").count() and whole.where("purchase_time IS NOT NULL").count()
+    _same(got, whole)
+
+
+def test_a_purchase_counts_for_exactly_a_day(spark):
+    # Made-up events that arrive one a batch: purchases before their carts, at both ends of the day, and repeated rows.
+    def row(time, kind, user=1):
+        return f"2024-03-{time} UTC", kind, 1, 7, "a", None, 1.0, user, "s"
+
+    rows = [row("02 10:00:00", "purchase"), row("01 10:00:00", "cart"), row("01 09:59:59", "cart"), row("02 10:00:00", "cart"),
+            row("03 00:00:00", "cart"), row("03 00:00:00", "cart"), row("03 23:59:59", "purchase"), row("03 12:00:00", "purchase", 2)]
+    source, work = tempfile.mkdtemp(prefix="clicklens-src-"), tempfile.mkdtemp(prefix="clicklens-stream-")
+    for k, r in enumerate(rows):
+        spark.createDataFrame([r], schemas.RAW_SHOP_EVENTS).toPandas().astype({"product_id": "int64"}).to_parquet(f"{source}/{k}.parquet")
+        found = streams.cart_outcomes(streams.read_stream(spark, source, schemas.RAW_SHOP_EVENTS), f"{work}/out", f"{work}/ck").finish()
+    assert {(r.cart_time.strftime("%d %H:%M:%S"), r.purchase_time and r.purchase_time.strftime("%d %H:%M:%S")) for r in found.collect()} == {
+        ("01 10:00:00", "02 10:00:00"), ("01 09:59:59", None), ("02 10:00:00", "02 10:00:00"), ("03 00:00:00", "03 23:59:59")}
+    assert found.count() == 4

@@ -60,8 +60,8 @@ def test_sessions_split_at_long_pauses(spark, tables):
 
 
 def test_recommendations_follow_from_rules(spark):
-    rules = spark.createDataFrame([("a", "b", 0.1, 0.5, 1.0), ("a,c", "b", 0.1, 0.4, 2.0), ("c", "d", 0.1, 0.9, 1.0)],
-                                  baskets.RULE_SCHEMA)
+    rules = spark.createDataFrame([(["a"], "b", 0.1, 0.5, 1.0), (["a", "c"], "b", 0.1, 0.4, 2.0), (["c"], "d", 0.1, 0.9, 1.0)],
+                                  baskets.MINED_RULE_SCHEMA)
     bought = spark.createDataFrame([(1, ["a", "c"]), (2, ["a", "b"]), (3, ["x"])], "user_id long, items array<string>")
     found = sorted(tuple(r) for r in baskets.recommend(bought, rules).collect())
     assert found == [(1, 1, "d", 0.9, 1.0), (1, 2, "b", 0.5, 2.0)]
