@@ -11,6 +11,7 @@ an <article> or <main> around it, thinner ones join too unless they are mostly l
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -31,6 +32,13 @@ IN_HEAD = frozenset("base link meta noscript script style template title".split(
 BESIDE = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar "
                    "navigation menu breadcrumb breadcrumbs sidebar footer comment comments disqus respond cookie cookies "
                    "consent notice notices newsletter subscribe share sharing social related popup modal".split())
+COMMENTS = frozenset(("comment", "comments"))
+#: Words that turn such a name into its opposite, as in ``no-sidebar``.
+OPPOSITE = frozenset("no not without with has hide hidden show is".split())
+#: Parts of a page's frame, which together with the second kind of words name a layout, as in ``content-sidebar-wrap``.
+FRAME = frozenset("sidebar nav navbar navigation menu banner".split())
+LAYOUT = frozenset("wrap wrapper layout page content main body".split())
+HEADINGS = frozenset("h1 h2".split())
 #: Open elements that a new one of the given name ends, and the elements that limit the search for them.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -82,8 +90,12 @@ class _Page(HTMLParser):
         return False
 
     def _marked(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split()
-        return tag == "form" or tag not in ("article", "main") and not BESIDE.isdisjoint(names) or "comment" in names
+        marks = COMMENTS if tag in ("article", "main") else BESIDE | COMMENTS
+        for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
+            words = {w.lower() for w in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
+            if words & marks and not words & OPPOSITE and not (words & LAYOUT and words & marks <= FRAME):
+                return True
+        return tag == "form"
 
     def _end(self, names: set[str], limits: set[str]) -> None:
         """Close the innermost open element of these names, unless a limit encloses all that is open."""
@@ -166,6 +178,11 @@ def _blocks(element: Element, out: list[list[str]]) -> None:
             todo += [*edge, *reversed(part.content), *edge]
 
 
+def _headed(element: Element) -> bool:
+    """Whether a heading stands directly in the element, so that what follows belongs to one text."""
+    return any(isinstance(part, Element) and part.name in HEADINGS and not part.skipped for part in element.content)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line for each block of text; empty if there is none."""
     page = _Page()
@@ -183,7 +200,7 @@ def main_text(html: str | None) -> str:
     least, known = min(e.density for e in path), set(map(id, path))
     within = False
     for element in reversed(path[1:]):
-        within = within or element.name in ("article", "main")
+        within = within or element.name in ("article", "main") or _headed(element)
         for part in element.content:
             if isinstance(part, Element) and id(part) not in known and part.density < least:
                 # Headings and short blocks are thin as well, so an article keeps all but its lists of links.

@@ -2,11 +2,11 @@
 
 Each source gets a share of all words by its weight. A source whose target is
 r times its own size contributes floor(r) certain copies of every document,
-and a sample of its documents fills the rest. For the sample every document
-gets a uniform random number u and is ranked by its odds u / (1 - u) divided
-by the odds of its inclusion probability, which differs between sources; the
-lowest ranks are taken until the words that the source still lacks are
-reached.
+and a sample of its documents fills the rest. Documents differ in how likely
+they are to be in it: the odds grow with the square root of their length, as
+longer texts hold more context. Every document gets a uniform random number u
+and is ranked by u / (1 - u) divided by the odds of its inclusion; the lowest
+ranks are taken until the words that the source still lacks are reached.
 """
 
 from __future__ import annotations
@@ -124,8 +124,14 @@ def _uniform(id_col: str, text_col: str, seed: int) -> Column:
     return (bits + F.lit(0.5)) / F.lit(float(1 << 53))
 
 
+def _likelier(text_col: str) -> Column:
+    """How much a document's length raises its odds."""
+    return F.sqrt(1 + F.coalesce(F.length(text_col), F.lit(0)))
+
+
 def _rank() -> Column:
-    odds = F.col("_u") / (1 - F.col("_u")) / (F.col("p") / (1 - F.col("p")))
+    """Between 0 and 1. What all odds of a source have in common doesn't change the order, so ``p`` needn't be exact."""
+    odds = F.col("_u") / (1 - F.col("_u")) / (F.col("p") / (1 - F.col("p")) * F.col("_likelier"))
     return F.when(F.col("p") > 0, odds / (1 + odds))
 
 
@@ -159,7 +165,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = M
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sized = docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("source"),
-                        word_count(F.col(text_col)).alias("size"), _uniform(id_col, text_col, seed).alias("_u")).checkpoint()
+                        word_count(F.col(text_col)).alias("size"), _uniform(id_col, text_col, seed).alias("_u"),
+                        _likelier(text_col).alias("_likelier")).checkpoint()
     return _with_source(sized, _plan(sized, weights, max_copies)).select(
         F.col("_id").alias(id_col), "source", "size", "source_size", "target", _copies().alias("copies"),
         (_copies() * F.col("size")).alias("taken"))
@@ -170,8 +177,8 @@ def repeat_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_co
                      source_col: str = "source") -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it. Texts are never shuffled."""
     ensure_checkpoint_dir(docs.sparkSession)
-    uniform = _uniform(id_col, text_col, seed).alias("_u")
-    sized = docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), uniform).checkpoint()
-    whole = docs.select(F.struct(*docs.columns).alias("_row"), F.col(source_col).alias("source"), uniform)
+    chances = [_uniform(id_col, text_col, seed).alias("_u"), _likelier(text_col).alias("_likelier")]
+    sized = docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), *chances).checkpoint()
+    whole = docs.select(F.struct(*docs.columns).alias("_row"), F.col(source_col).alias("source"), *chances)
     taken = _with_source(whole, _plan(sized, weights, max_copies)).withColumn("_copies", _copies().cast("int"))
     return taken.where("_copies > 0").select("_row", F.explode(F.sequence(F.lit(1), "_copies")).alias("_n")).select("_row.*")

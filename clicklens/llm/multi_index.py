@@ -137,7 +137,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, visited: float =
     ``score`` is the Euclidean distance in double precision; equal ones rank
     by id. Rows with the query's own id are no candidates. Vectors that are
     NULL, zero or not finite take no part, nor do those of another length than
-    most. All other rows are indexed, repeated ones too.
+    most. All other rows are indexed, repeated ones too. Query rows that share
+    an id are searched once.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -146,11 +147,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, visited: float =
         F.coalesce(is_query, F.lit(False)).alias("asks"))
     usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     result = "query_id long, vec_id long, score double"
-    if usual is None or usual["n"] < 2:
+    if usual is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("vector") == usual["n"])
+    if usual["n"] == 1:  # a second component of 0 changes no distance, and gives the second codebook its half
+        rows = rows.withColumn("vector", F.concat("vector", F.array(F.lit(0).cast(rows.schema["vector"].dataType.elementType))))
     sample = _matrix(rows.orderBy(F.xxhash64("vec"), "vec").limit(FIT_ROWS).select("vector").toArrow()["vector"])
-    half = usual["n"] // 2
+    half = max(usual["n"] // 2, 1)
     index = MultiIndex(fit_codebook(sample[:, :half], centroids), fit_codebook(sample[:, half:], centroids))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +193,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, visited: float =
                 yield pa.record_batch([batch.column("vec").take(asked), batch.column("vector").take(asked),
                                        pa.array(shard[first], pa.int64()), lists], names=["query", "vector", "shard", "cells"])
 
-    probes = entries.where("asks").select("vec", "vector").mapInArrow(
+    probes = entries.where("asks").groupBy("vec").agg(F.min("vector").alias("vector")).mapInArrow(
         probe, f"query long, vector {kind}, shard long, cells array<int>").withColumn(
         "block", F.pmod(F.xxhash64("query", "vector"), F.lit(blocks)))
     # The plan has one row a cell.

@@ -71,6 +71,25 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.repeat_documents(docs).count() == sum(r.copies for r in found)
 
 
+def test_longer_documents_are_likelier_in_the_mix(spark):
+    # Two sources of equal size; the second wants a third more than it has, the first a third less.
+    texts = ["a" * 8, "a" * 80, "a" * 800]
+    docs = spark.range(24_000).selectExpr("id AS doc_id", f"element_at(array('{"', '".join(texts)}'), int(id % 3) + 1) AS text",
+                                          "if(id < 12000, 'a', 'b') AS source")
+    rows = mixing.mix(docs).groupBy("source", (F.col("doc_id") % 3).alias("kind")).agg(
+        F.avg(F.col("copies") - F.floor(F.col("target") / F.col("source_size"))).alias("rate"), F.first("target").alias("target")).collect()
+    for source in "ab":
+        rates = [r.rate for r in sorted((r for r in rows if r.source == source), key=lambda r: r.kind)]
+        share = next(r.target for r in rows if r.source == source) / 12_000 % 1
+        weights = [math.sqrt(1 + len(t)) for t in texts]
+        low, high = 0.0, 1e6
+        for _ in range(100):  # the common factor at which the expected words are those that the source lacks
+            factor = (low + high) / 2
+            chances = [factor * w / (1 + factor * w) for w in weights]
+            low, high = (factor, high) if sum(chances) / 3 < share else (low, factor)
+        assert rates == pytest.approx(chances, abs=0.03)
+
+
 def test_mix_of_odd_documents(spark, odd_documents):
     found = mixing.mix(odd_documents)
     assert found.count() == 9 and found.where("size IS NULL OR taken > 3 * size").count() == 0
@@ -155,6 +174,15 @@ def test_vector_search_holds_few_queries_at_once(spark, monkeypatch):
     assert {r.query_id: r.vec_id for r in found} == dict(enumerate(far.argmin(1).tolist()))
 
 
+def test_nearest_of_numbers_and_repeated_queries(spark):
+    rows = [(i, [float((i * 7) % 101 + 1)]) for i in range(100)]
+    vectors = spark.createDataFrame(rows + rows[:1] * 3, "vec_id long, embedding array<float>")
+    found = multi_index.nearest(vectors, F.col("vec_id") % 50 == 0, k=4).orderBy("query_id", "rank").collect()
+    for q in (0, 50):
+        best = sorted((abs(v[0] - rows[q][1][0]), i) for i, v in rows if i != q)[:4]
+        assert [(r.score, r.vec_id) for r in found if r.query_id == q] == best
+
+
 def test_nearest_of_few_vectors(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<float>")
     found = multi_index.nearest(vectors, F.col("vec_id") == 0).orderBy("rank").collect()

@@ -247,6 +247,25 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+LONG = "The farmers of the valley brought in their apples before the first frost of the year arrived. " * 4
+ARTICLE = f"<h1>Title</h1><p>Lead.</p><div class=s><p>{LONG}</p><p>{LONG}</p></div><div class=s><p>Short end.</p></div>"
+NOTE = f"<p>{LONG[:93]}</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<div class=top><a href=1>Home</a> <a href=2>News</a></div><div id=page>{a}</div><div class=footer>Ours</div>",
+    "<div class=cookie-banner>{n}</div><article>{a}</article>", "<div id=cookieConsent>{n}</div><div id=content>{a}</div>",
+    "<div class=has-sidebar>{a}</div><div class=sidebar-left>{n}</div>", "<div class='content-sidebar-wrap'>{a}</div>",
+    "{a}", "<header><h2>Site</h2></header>{a}<footer>Ours</footer>", "<div id=main>{a}</div><div class=comments-area>{n}</div>",
+    "<main>{a}</main><article class='comment-body'>{n}</article>", "<section>{a}<div class='ad-slot'>{n}</div></section>",
+    "<table><tr><td><a href=1>Home</a><td>{a}</table>", "<form id=f><div class=no-nav>{a}</div><div class='share_buttons'>{n}</div></form>",
+    "<div><div><div class=entry>{a}</div></div></div><div class='newsletter-signup'>{n}</div>",
+])
+def test_whole_articles_of_many_layouts(page):
+    text = "\n".join(["Title", "Lead.", LONG.strip(), LONG.strip(), "Short end."])
+    assert html_text.main_text(f"<html><head><title>T</title></head><body>{page.format(a=ARTICLE, n=NOTE)}</body></html>") == text
+
+
 def test_main_text_of_several_articles():
     texts = [f"Report {k} tells at length what happened on that day." for k in range(4)]
     page = "".join(f"<article><p>{t}</p><p>{t}</p></article>" for t in texts)
