@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.stages import shuffles_removed
+from clicklens.llm.stages import shuffles_removed, written
 from clicklens.llm.text import Slice, slices, word_hashes, word_spans
 from clicklens.sources.workspace import new_run_dir
 
@@ -474,8 +474,10 @@ def _fit(texts: DataFrame, text_col: str, folder: str | None, shards: int | None
         return pa.table([pa.array([np.sum(table["levels"].to_pylist(), axis=0).tolist()], pa.list_(pa.int64())),
                          pa.array([_levels(total[:, 4])], pa.list_(pa.int64()))], names=["levels", "words"])
 
-    totals = rows.mapInArrow(_count_keys(triples_of, _by_shard), counted).unionByName(every).groupBy("shard").applyInArrow(
-        keep_triples, f"{counted}, levels array<long>").unionByName(
+    # Written first, so that the counts of triples leave the disk before those of what precedes a pair are dealt out.
+    preceding = written(rows.mapInArrow(_count_keys(triples_of, _by_shard), counted).unionByName(every).groupBy(
+        "shard").applyInArrow(keep_triples, f"{counted}, levels array<long>"), new_run_dir(spark, "ngram-counts"))
+    totals = preceding.unionByName(
         every.withColumn("levels", F.array(*[F.lit(0).cast("long")] * 4))).groupBy("shard").applyInArrow(
         keep_lefts, "shard int, ids binary, stats binary, levels array<long>").groupBy("shard").applyInArrow(
         keep_stats, "levels array<long>, words array<long>").collect()
