@@ -39,7 +39,44 @@ KINDS = [*STRONG, *WEAK]
 SCOPE = 200
 REPLACEMENT = "[secret]"
 
+#: Characters of the pieces that a text is cut into before its secrets are replaced.
+PIECE = 1024
+
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
+#: Elements whose running results are worked out together.
+_BLOCK = 256
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each element, what ``combine`` (associative) makes of it and all before it.
+
+    An array that grows by an element is copied each time, so only blocks are
+    gathered that way, and then the last results of all blocks.
+    """
+    def gathered(items: Column) -> Column:
+        def add(done: Column, x: Column) -> Column:
+            return F.concat(done, F.array(F.when(F.size(done) == 0, x).otherwise(combine(F.get(done, F.size(done) - 1), x))))
+        return F.aggregate(items, F.slice(items, 1, 0), add)
+
+    def joined(state: Column) -> Column:
+        def carry(block: Column, i: Column) -> Column:
+            return F.when(i == 0, block).otherwise(F.transform(block, lambda x: combine(F.get(state["last"], i - 1), x)))
+        return F.flatten(F.transform(state["blocks"], carry))
+
+    blocks = _let(values, lambda v: F.transform(
+        F.sequence(F.lit(0), F.floor(F.greatest(F.size(v) - 1, F.lit(0)) / _BLOCK).cast("int")),
+        lambda b: _let(F.slice(v, b * _BLOCK + 1, F.lit(_BLOCK)), gathered)))
+    return _let(_let(blocks, lambda b: F.struct(b.alias("blocks"), _let(
+        F.transform(b, lambda block: F.get(block, F.size(block) - 1)), gathered).alias("last"))), joined)
+
+
+def _span(start: Column, kind: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), kind.alias("kind"), end.alias("end"))
 
 
 def matches(text: Column, pattern: str, kind: int, group: int = 0, least: int = 0) -> Column:
@@ -49,51 +86,55 @@ def matches(text: Column, pattern: str, kind: int, group: int = 0, least: int =
     matching. Positions follow from the lengths of the matches and of the
     text between them.
     """
-    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    gaps = F.slice(F.transform(F.split(text, pattern, -1), F.length), F.lit(1), F.size(whole))
-    rows = F.zip_with(F.zip_with(whole, value, lambda w, v: F.struct(F.length(w).alias("n"), F.length(v).alias("v"))),
-                      gaps, lambda m, gap: F.struct(gap.alias("gap"), m["n"].alias("n"), m["v"].alias("v")))
+    whole = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
+    value = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length) if group else whole
+    between = F.transform(F.split(text, pattern, -1), F.length)
 
-    def add(state: Column, row: Column) -> Column:
-        start = state["at"] + row["gap"]
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + row["n"]).alias("end"))
-        found = F.when(row["v"] >= least, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct((start + row["n"]).alias("at"), found.alias("found"))
+    def placed(found: Column) -> Column:
+        steps = F.zip_with(found["whole"], F.slice(found["between"], F.lit(1), F.size(found["whole"])), lambda n, gap: n + gap)
+        spans = F.zip_with(_running(steps, lambda a, b: a + b), found["whole"],
+                           lambda end, n: _span(end - n, F.lit(kind), end))
+        return F.filter(spans, lambda _, i: F.get(found["value"], i) >= least)
 
-    none = F.array().cast(_SPANS)
-    spans = F.aggregate(rows, F.struct(F.lit(0).alias("at"), none.alias("found")), add)["found"]
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    found = F.struct(whole.alias("whole"), value.alias("value"), between.alias("between"))
+    return F.when(text.rlike(pattern), _let(found, placed)).otherwise(F.array().cast(_SPANS))
 
 
 def _completed(parts: Column, scope: int) -> Column:
     """The parts in text order without the weak ones that nothing within ``scope`` completes.
 
     Matches of a kind don't overlap, so only the nearest of each kind on
-    either side matters, however long it is: one pass in each direction
-    carries it along.
+    either side matters, however long it is.
     """
     completing = sorted({k for _, others in WEAK.values() for k in others})
 
-    def passed(parts: Column, none: int, edge: str, gap: Callable[[Column, Column], Column]) -> Column:
-        def add(state: Column, part: Column) -> Column:
-            near = reduce(or_, [(part["kind"] == KINDS.index(kind)) & (gap(part, state[k]) <= scope)
-                                for kind, (_, others) in WEAK.items() for k in others])
-            row = F.struct(part["start"].alias("start"), part["kind"].alias("kind"), part["end"].alias("end"),
-                           (part["near"] | near).alias("near"))
-            last = [F.when(part["kind"] == KINDS.index(k), part[edge]).otherwise(state[k]).alias(k) for k in completing]
-            return F.struct(*last, F.concat(state["found"], F.array(row)).alias("found"))
+    def edges(parts: Column, edge: str) -> Column:
+        return F.transform(parts, lambda p: F.struct(
+            *[F.when(p["kind"] == KINDS.index(k), p[edge]).alias(k) for k in completing]))
+
+    def nearest(choose: Callable[..., Column]) -> Callable[[Column, Column], Column]:
+        return lambda a, b: F.struct(*[choose(a[k], b[k]).alias(k) for k in completing])
+
+    def kept(state: Column) -> Column:
+        def near(part: Column, i: Column) -> Column:
+            before, after = F.get(state["ends"], i), F.get(state["starts"], i)
+            linked = [(part["kind"] == KINDS.index(kind)) & F.coalesce(gap <= scope, F.lit(False))
+                      for kind, (_, others) in WEAK.items() for k in others
+                      for gap in (part["start"] - before[k], after[k] - part["end"])]
+            return reduce(or_, linked, part["kind"] < len(STRONG))
+        return F.filter(state["parts"], near)
 
-        start = F.struct(*[F.lit(none).alias(k) for k in completing],
-                         F.array().cast("array<struct<start:int,kind:int,end:int,near:boolean>>").alias("found"))
-        return F.reverse(F.aggregate(parts, start, add)["found"])
+    return _let(F.struct(
+        parts.alias("parts"), _running(edges(parts, "end"), nearest(F.greatest)).alias("ends"),
+        F.reverse(_running(F.reverse(edges(parts, "start")), nearest(F.least))).alias("starts")), kept)
 
-    marked = F.transform(parts, lambda p: F.struct(p["start"].alias("start"), p["kind"].alias("kind"), p["end"].alias("end"),
-                                                   (p["kind"] < len(STRONG)).alias("near")))
-    marked = passed(marked, -SCOPE - 1, "end", lambda part, before: part["start"] - before)
-    marked = passed(marked, 2 ** 31 - 1, "start", lambda part, after: after - part["end"])
-    return F.transform(F.filter(marked, lambda p: p["near"]), lambda p: F.struct(
-        p["start"].alias("start"), p["kind"].alias("kind"), p["end"].alias("end")))
+
+def _free(docs: DataFrame, name: str) -> str:
+    """A name like ``name`` that no column of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE, into: str = "spans") -> DataFrame:
@@ -101,20 +142,19 @@ def find_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE, in
 
     Positions count code points from 0, the end excluded. A NULL or empty
     text has no spans. Spans of different kinds may overlap. A column of
-    ``docs`` with that name is replaced.
+    ``docs`` with that name is replaced; all others stay.
     """
     if not 0 < scope <= SCOPE:
         raise ValueError(f"scope must lie between 1 and {SCOPE}")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    strong = F.concat(*[matches(text, pattern, KINDS.index(kind), group, least)
-                        for kind, (pattern, group, least) in STRONG.items()])
+    strong, parts = _free(docs, "strong"), _free(docs, "parts")
     weak = F.concat(*[matches(text, pattern, KINDS.index(kind)) for kind, (pattern, _) in WEAK.items()])
-    kept = docs.drop(into).columns
-    parts = docs.drop(into).withColumn("_strong", strong).withColumn(
-        "_parts", F.when(F.size("_strong") > 0, F.array_sort(F.concat("_strong", weak))).otherwise(F.col("_strong")))
-
-    only_strong = F.size("_parts") == F.size("_strong")
-    return parts.select(*kept, F.when(only_strong, F.col("_parts")).otherwise(_completed(F.col("_parts"), scope)).alias(into))
+    found = docs.withColumn(strong, F.concat(*[matches(text, pattern, KINDS.index(kind), group, least)
+                                               for kind, (pattern, group, least) in STRONG.items()]))
+    found = found.withColumn(parts, F.when(F.size(strong) > 0, F.array_sort(F.concat(strong, weak))).otherwise(F.col(strong)))
+    linked = F.when(F.size(parts) == F.size(strong), F.col(parts)).otherwise(_completed(F.col(parts), scope))
+    result = _free(found, "linked")
+    return found.withColumn(result, linked).drop(strong, parts, into).withColumnRenamed(result, into)
 
 
 def listed(spans: Column) -> Column:
@@ -124,16 +164,30 @@ def listed(spans: Column) -> Column:
         ":", F.get(name, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))))
 
 
+def _cut(pieces: Column, start: Column, end: Column) -> Column:
+    """The text between two positions, from pieces of ``PIECE`` characters."""
+    first, last = F.floor(start / PIECE).cast("int"), F.floor(end / PIECE).cast("int")
+    across = F.concat(F.get(pieces, first).substr(start % PIECE + 1, F.lit(PIECE)),
+                      F.array_join(F.slice(pieces, first + 2, last - first - 1), ""),
+                      F.coalesce(F.get(pieces, last).substr(F.lit(1), end % PIECE), F.lit("")))
+    return F.when(start >= end, "").when(first == last, F.get(pieces, first).substr(start % PIECE + 1, end - start)).otherwise(across)
+
+
 def redact(docs: DataFrame, text_col: str = "text", replacement: str = REPLACEMENT) -> DataFrame:
     """``docs`` with every secret in its text replaced; texts without one stay as they are."""
-    def cut(state: Column, span: Column) -> Column:
-        piece = F.when(span["start"] >= state["at"], F.concat(
-            state["text"], F.col(text_col).substr(state["at"] + 1, span["start"] - state["at"]), F.lit(replacement))
-                       ).otherwise(state["text"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), piece.alias("text"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate("_found", start, cut, lambda s: F.concat(
-        s["text"], F.col(text_col).substr(s["at"] + 1, F.length(text_col))))
-    found = find_secrets(docs, text_col, into="_found")
-    return found.withColumn(text_col, F.when(F.size("_found") > 0, clean).otherwise(F.col(text_col))).select(*docs.columns)
+    text, found = F.col(text_col), _free(docs, "found")
+    spans = F.col(found)
+
+    def replaced(state: Column) -> Column:
+        def before(span: Column, i: Column) -> Column:
+            reached = F.coalesce(F.get(state["reached"], i - 1), F.lit(0))
+            return F.when(span["start"] >= reached, F.concat(
+                _cut(state["pieces"], reached, span["start"]), F.lit(replacement))).otherwise("")
+        rest = _cut(state["pieces"], F.element_at(state["reached"], -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, before), ""), rest)
+
+    reached = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    clean = _let(F.struct(reached.alias("reached"), pieces.alias("pieces")), replaced)
+    return find_secrets(docs, text_col, into=found).withColumn(
+        text_col, F.when(F.size(spans) > 0, clean).otherwise(text)).drop(found)

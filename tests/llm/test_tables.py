@@ -36,6 +36,28 @@ def test_secret_spans(spark, text, spans):
     assert secret_scan.find_secrets(docs).select(secret_scan.listed(F.col("spans"))).first()[0] == spans
 
 
+def test_texts_with_many_secrets(spark):
+    # Credentials made up for the test; they fill several blocks and pieces of a text.
+    rng = random.Random(8)
+    secrets = [KEY, BARE, "password=longenough", "user=anna", "0123456789abcdef" * 2]
+    parts = [(rng.choice(secrets), " é\n" * rng.choice([1, 30, 700])) for _ in range(1500)]
+    docs = spark.createDataFrame([(1, "".join(s + gap for s, gap in parts), 2)], "doc_id long, text string, parts int")
+    found = secret_scan.find_secrets(docs).select("parts", secret_scan.listed(F.col("spans"))).first()
+    at, placed = 0, []
+    for secret, gap in parts:
+        placed.append((at, at + len(secret), secrets.index(secret)))
+        at += len(secret) + len(gap)
+    linked = {0: (), 1: (0,), 2: (), 3: (2,), 4: ()}  # a bare key needs an identifier, a user name a password
+    kinds = ["access", "bare_key", "assign", "account", "hex"]
+    kept = [(start, end, kind) for i, (start, end, kind) in enumerate(placed) if not linked[kind] or any(
+        other in linked[kind] and max(start - b, a - end) <= secret_scan.SCOPE for a, b, other in placed[max(0, i - 80):i + 80])]
+    assert tuple(found) == (2, ",".join(f"{kinds[kind]}:{start}:{end}" for start, end, kind in kept))
+    text, masked, at = docs.first().text, "", 0
+    for start, end, _ in kept:
+        masked, at = masked + text[at:start] + secret_scan.REPLACEMENT, end
+    assert tuple(secret_scan.redact(docs).first()) == (1, masked + text[at:], 2)
+
+
 def test_masked_texts(spark, odd_documents):
     docs = spark.createDataFrame([(1, f"a {KEY} b secret=abcdefghij", "x")], "doc_id long, text string, spans string")
     assert secret_scan.redact(docs).collect() == [(1, "a [secret] b [secret]", "x")]
