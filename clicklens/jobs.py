@@ -689,6 +689,24 @@ def sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shop.sales_subtotals(Tables(spark, tables_dir).shop_events())
 
 
+def related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products most often viewed together with each product."""
+    return baskets.related_products(Tables(spark, tables_dir).shop_events())
+
+
+def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and spend scores of every buyer."""
+    ensure_checkpoint_dir(spark)
+    return tiers.rfm_scores(Tables(spark, tables_dir).shop_events())
+
+
+def erase_shoppers(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
+    """Load all tables and erase the shoppers in ``requests(user_id)`` from them; return what each table lost."""
+    from clicklens.plans.erasure import LoadedTables
+
+    return LoadedTables(Tables(spark, tables_dir), new_run_dir(spark, "loaded")).erase(requests)
+
+
 def audience_overlap(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Sizes of all audiences that viewed one category and never bought another.
 

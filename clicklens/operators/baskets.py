@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from clicklens.functions.category import CATEGORY_BUCKETS, folded_category
 from clicklens.functions.numeric import round_half_up
+from clicklens.operators.sessions import long_sessions
 
 DEFAULT_MIN_SUPPORT = 0.01
 DEFAULT_MIN_CONFIDENCE = 0.3
@@ -191,6 +192,25 @@ def bought_together_pairs(baskets: DataFrame) -> DataFrame:
     return exploded.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).cast("bigint").alias("baskets"))
 
 
+def related_products(events: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products most often viewed in the same sessions as each product, ties to the smaller id.
+
+    Crawler-like sessions are left out, so a session holds at most as many
+    products as :func:`long_sessions` allows it rows, and its pairs are made
+    in place. Each pair is counted once and listed for both of its products.
+    """
+    viewed = events.where((F.col("event_type") == "view") & F.col("product_id").isNotNull() & F.col("user_session").isNotNull())
+    seen = viewed.select("user_session", "product_id").distinct().join(
+        long_sessions(events).select("user_session"), "user_session", "left_anti")
+    pairs = bought_together_pairs(seen.groupBy("user_session").agg(F.sort_array(F.collect_set("product_id")).alias("items")))
+    both = pairs.select(F.inline(F.array(
+        F.struct(F.col("item_a").alias("product_id"), F.col("item_b").alias("related_id"), F.col("baskets").alias("sessions")),
+        F.struct(F.col("item_b").alias("product_id"), F.col("item_a").alias("related_id"), F.col("baskets").alias("sessions")))))
+    order = Window.partitionBy("product_id").orderBy(F.col("sessions").desc(), "related_id")
+    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "product_id", "rank", "related_id", "sessions")
+
+
 # ---------------------------------------------------------------------------
 # DuckDB twins over the clean shop events ``events``; used by the tests as
 # independent oracles.
@@ -200,6 +220,17 @@ FROM (SELECT user_id, coalesce(category_code, CAST(abs(coalesce(category_id, 0)
       FROM events WHERE event_type = 'purchase' AND user_id IS NOT NULL) p
 GROUP BY user_id HAVING count(DISTINCT item) >= 2"""
 
+RELATED_PRODUCTS_SQL = """WITH seen AS (
+  SELECT DISTINCT user_session, product_id FROM events
+  WHERE event_type = 'view' AND product_id IS NOT NULL AND user_session IN (
+    SELECT user_session FROM events GROUP BY user_session HAVING count(*) <= 1000))
+SELECT product_id, CAST(rank AS INTEGER) AS rank, related_id, sessions FROM (
+  SELECT x.product_id, y.product_id AS related_id, count(*)::BIGINT AS sessions,
+         row_number() OVER (PARTITION BY x.product_id ORDER BY count(*) DESC, y.product_id) AS rank
+  FROM seen x JOIN seen y ON x.user_session = y.user_session AND x.product_id <> y.product_id
+  GROUP BY x.product_id, y.product_id) r
+WHERE rank <= 10"""
+
 BOUGHT_TOGETHER_PAIRS_SQL = """WITH e AS (SELECT user_id, unnest(items) AS item FROM ({baskets}) b)
 SELECT x.item AS item_a, y.item AS item_b, count(*)::BIGINT AS baskets
 FROM e x JOIN e y ON x.user_id = y.user_id AND x.item < y.item

@@ -107,6 +107,45 @@ def tiers_by_city(tiers: DataFrame, users: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("users"), _avg_spend().alias("avg_spend")))
 
 
+def _fifths(buyers: DataFrame, value: str) -> F.Column:
+    """The least ``value`` of each score from 2 to 5, as a scalar array; NULL for a score that nobody reaches.
+
+    Buyers are counted per value, and the values dealt out in order over the
+    tasks: each task adds up its own, and only one sum per task is ordered as
+    a whole.
+    """
+    counts = buyers.groupBy(F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    dealt = counts.repartitionByRange("value").withColumn("piece", F.spark_partition_id()).checkpoint()
+    pieces = dealt.groupBy("piece").agg(F.sum("n").alias("held"))
+    pieces = pieces.select("piece", (F.sum("held").over(Window.orderBy("piece")) - F.col("held")).alias("before"),
+                           F.sum("held").over(Window.partitionBy()).alias("buyers"))
+    worse = F.col("before") + F.sum("n").over(Window.partitionBy("piece").orderBy("value")) - F.col("n")
+    placed = dealt.join(F.broadcast(pieces), "piece").select("value", "buyers", worse.alias("worse"))
+    return placed.agg(F.array(*[F.min(F.when(F.col("worse") * 5 >= F.col("buyers") * k, F.col("value")))
+                                for k in range(1, 5)])).scalar()
+
+
+def rfm_scores(events: DataFrame) -> DataFrame:
+    """Recency, frequency and spend of every buyer, each scored from 1 to 5 by the share of buyers who do worse.
+
+    Equal values get equal scores. Recency counts the days from a buyer's
+    last purchase to the last purchase of all.
+    """
+    last = (events.where((F.col("event_type") == "purchase") & F.col("user_id").isNotNull())
+            .groupBy("user_id").agg(F.max(utc_day("event_time")).alias("last_day")))
+    buyers = user_features(events).where("purchases > 0").join(last, "user_id").select(
+        "user_id", "last_day", "purchases", "total_spend").checkpoint()
+    measures = {"recency_score": "last_day", "frequency_score": "purchases", "spend_score": "total_spend"}
+    scored = buyers.select("*", buyers.agg(F.max("last_day")).scalar().alias("latest"),
+                           *[_fifths(buyers, value).alias(f"{value}_steps") for value in measures.values()])
+
+    def reached(value: str) -> F.Column:
+        return 1 + F.size(F.filter(f"{value}_steps", lambda step: step <= F.col(value)))
+
+    return scored.select("user_id", F.date_diff("latest", "last_day").alias("recency_days"), "purchases", "total_spend",
+                         *[reached(value).alias(score) for score, value in measures.items()])
+
+
 # ---------------------------------------------------------------------------
 # DuckDB twins over the clean shop events ``events`` and the loaded action
 # log ``actions``; used by the tests as independent oracles.
@@ -119,6 +158,13 @@ USER_FEATURES_SQL = """SELECT user_id, count_if(coalesce(event_type = 'view', fa
        count(DISTINCT user_session)::BIGINT AS sessions
 FROM events WHERE user_id IS NOT NULL GROUP BY user_id"""
 
+RFM_SCORES_SQL = """SELECT user_id, CAST(max(last_day) OVER () - last_day AS INTEGER) AS recency_days, purchases, total_spend,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_day) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_spend) - 1) // count(*) OVER () AS INTEGER) AS spend_score
+FROM ({features}) f JOIN (SELECT user_id, max(CAST(event_time AS DATE)) AS last_day FROM events
+                          WHERE event_type = 'purchase' GROUP BY user_id) d USING (user_id)"""
+
 USER_FEATURES_FROM_ACTIONS_SQL = """SELECT user_id, count(DISTINCT page_id)::BIGINT AS views,
        count_if(len(order_product_ids) > 0)::BIGINT AS carts, count_if(len(pay_product_ids) > 0)::BIGINT AS purchases,
        0.0::DOUBLE AS total_spend

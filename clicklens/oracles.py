@@ -120,6 +120,8 @@ def oracle_queries() -> dict[str, str]:
         "action_tier_stats": tiers.TIER_STATS_SQL.format(
             tiers=_tiers(tiers.USER_FEATURES_FROM_ACTIONS_SQL, vip_spend="")),
         "purchase_baskets": baskets.PURCHASE_BASKETS_SQL,
+        "related_products": baskets.RELATED_PRODUCTS_SQL,
+        "rfm_scores": tiers.RFM_SCORES_SQL.format(features=_features()),
         "session_funnel_by_day": shop.SESSION_FUNNEL_BY_DAY_SQL,
         "brand_funnel": shop.BRAND_FUNNEL_SQL,
         "session_paths_by_tier": paths.SESSION_PATHS_BY_TIER_SQL.format(

@@ -23,7 +23,7 @@ CLEAN, REJECTED = "clean", "rejected"
 
 # Layout of the written shop events: typed columns, the raw time text and
 # the reject reason (both NULL on clean rows), partitioned by load status.
-_SHOP_EVENT_FILE_SCHEMA = T.StructType([
+SHOP_EVENT_FILE_SCHEMA = T.StructType([
     *schemas.SHOP_EVENTS.fields,
     T.StructField("raw_event_time", T.StringType()),
     T.StructField("reject_reason", T.StringType()),
@@ -56,7 +56,7 @@ def write_shop_events(raw: DataFrame, out_dir: str, replace: bool = False, by_da
 
 
 def _written_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(_SHOP_EVENT_FILE_SCHEMA).option("basePath", out_dir).parquet(out_dir)
+    return spark.read.schema(SHOP_EVENT_FILE_SCHEMA).option("basePath", out_dir).parquet(out_dir)
 
 
 def read_clean_shop_events(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklens import jobs, schemas
-from clicklens.operators import approx, audiences, baskets, journeys
+from clicklens.operators import approx, audiences, baskets, journeys, tiers
 
 START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 ACTIONS = "session_id string, page_id long, action_time timestamp"
@@ -135,3 +135,21 @@ def test_recommendations_for_a_category_with_a_comma(spark):
     rules = spark.createDataFrame([(["a,b"], "c", 0.1, 0.5, 1.0)], baskets.MINED_RULE_SCHEMA)
     bought = spark.createDataFrame([(1, ["a,b"]), (2, ["a", "b"])], "user_id long, items array<string>")
     assert [tuple(r) for r in baskets.recommend(bought, rules).collect()] == [(1, 1, "c", 0.5, 1.0)]
+
+
+def test_related_products_leave_crawlers_out(spark):
+    rows = [(1, 0, "view", "a", p, "s1") for p in (1, 2, 3, 2)] + [(2, 0, "view", "a", p, "s2") for p in (1, 3, None)]
+    rows += [(3, t, "view", "a", t % 7, "crawler") for t in range(1001)] + [(4, 0, "cart", "a", 9, "s2"), (5, 0, "view", "a", 1, None)]
+    found = {tuple(r) for r in baskets.related_products(shop_events(spark, rows), k=1).collect()}
+    assert found == {(1, 1, 3, 2), (2, 1, 1, 1), (3, 1, 1, 2)}
+
+
+def test_scores_of_equal_buyers_are_equal(spark):
+    day = 86_400
+    rows = [(user, user // 3 * day, "purchase", "a", 1, "s") for user in range(10)] + [(99, 0, "view", "a", 1, "s")]
+    jobs.ensure_checkpoint_dir(spark)
+    found = {r.user_id: r for r in tiers.rfm_scores(shop_events(spark, rows)).collect()}
+    assert {u: r.recency_days for u, r in found.items()} == {u: 3 - u // 3 for u in range(10)}
+    assert {u: r.recency_score for u, r in found.items()} == {u: 1 + 5 * (u // 3 * 3) // 10 for u in range(10)}
+    assert {(r.frequency_score, r.spend_score) for r in found.values()} == {(1, 1)}
+    assert tiers.rfm_scores(shop_events(spark, rows[-1:])).count() == 0
