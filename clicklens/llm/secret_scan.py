@@ -42,7 +42,6 @@ REPLACEMENT = "[secret]"
 #: Characters of the pieces that a text is cut into before its secrets are replaced.
 PIECE = 1024
 
-_SPANS = "array<struct<start:int,kind:int,end:int>>"
 #: Elements whose running results are worked out together.
 _BLOCK = 256
 
@@ -79,25 +78,28 @@ def _span(start: Column, kind: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), kind.alias("kind"), end.alias("end"))
 
 
-def matches(text: Column, pattern: str, kind: int, group: int = 0, least: int = 0) -> Column:
-    """The spans of ``pattern`` in code points, leftmost first and without overlap.
+def matches(text: Column, patterns: dict[str, tuple[str, int, int]]) -> Column:
+    """The spans of each kind in ``patterns`` in code points, leftmost first and without overlap within a kind.
 
-    A match whose ``group`` is shorter than ``least`` is dropped after
-    matching. Positions follow from the lengths of the matches and of the
-    text between them.
+    ``patterns`` gives a kind's pattern, a group of it and the group's least
+    length; shorter ones are dropped after matching. Positions follow from
+    the lengths of the matches and of the text between them.
     """
-    whole = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
-    value = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length) if group else whole
-    between = F.transform(F.split(text, pattern, -1), F.length)
+    def lengths(kind: str) -> Column:
+        pattern, group, least = patterns[kind]
+        whole, value = (F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(g)), F.length) for g in (0, group))
+        between = F.transform(F.split(text, pattern, -1), F.length)
+        return F.when(text.rlike(pattern), F.struct(
+            F.lit(KINDS.index(kind)).alias("kind"), F.lit(least).alias("least"), whole.alias("whole"),
+            (value if group else whole).alias("value"), between.alias("between")))
 
     def placed(found: Column) -> Column:
         steps = F.zip_with(found["whole"], F.slice(found["between"], F.lit(1), F.size(found["whole"])), lambda n, gap: n + gap)
         spans = F.zip_with(_running(steps, lambda a, b: a + b), found["whole"],
-                           lambda end, n: _span(end - n, F.lit(kind), end))
-        return F.filter(spans, lambda _, i: F.get(found["value"], i) >= least)
+                           lambda end, n: _span(end - n, found["kind"], end))
+        return F.filter(spans, lambda _, i: F.get(found["value"], i) >= found["least"])
 
-    found = F.struct(whole.alias("whole"), value.alias("value"), between.alias("between"))
-    return F.when(text.rlike(pattern), _let(found, placed)).otherwise(F.array().cast(_SPANS))
+    return F.flatten(F.transform(F.array_compact(F.array(*map(lengths, patterns))), placed))
 
 
 def _completed(parts: Column, scope: int) -> Column:
@@ -148,9 +150,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE, in
         raise ValueError(f"scope must lie between 1 and {SCOPE}")
     text = F.coalesce(F.col(text_col), F.lit(""))
     strong, parts = _free(docs, "strong"), _free(docs, "parts")
-    weak = F.concat(*[matches(text, pattern, KINDS.index(kind)) for kind, (pattern, _) in WEAK.items()])
-    found = docs.withColumn(strong, F.concat(*[matches(text, pattern, KINDS.index(kind), group, least)
-                                               for kind, (pattern, group, least) in STRONG.items()]))
+    weak = matches(text, {kind: (pattern, 0, 0) for kind, (pattern, _) in WEAK.items()})
+    found = docs.withColumn(strong, matches(text, STRONG))
     found = found.withColumn(parts, F.when(F.size(strong) > 0, F.array_sort(F.concat(strong, weak))).otherwise(F.col(strong)))
     linked = F.when(F.size(parts) == F.size(strong), F.col(parts)).otherwise(_completed(F.col(parts), scope))
     result = _free(found, "linked")
