@@ -114,3 +114,15 @@ def test_a_purchase_counts_for_exactly_a_day(spark):
     assert {(r.cart_time.strftime("%d %H:%M:%S"), r.purchase_time and r.purchase_time.strftime("%d %H:%M:%S")) for r in found.collect()} == {
         ("01 10:00:00", "02 10:00:00"), ("01 09:59:59", None), ("02 10:00:00", "02 10:00:00"), ("03 00:00:00", "03 23:59:59")}
     assert found.count() == 4
+
+
+@pytest.mark.parametrize("start, table, key", [
+    (streams.tier_stats, "shop_events", "user_id"), (streams.session_stats, "visit_actions", "session_id")])
+def test_state_is_kept_for_groups_of_keys(spark, data_root, start, table, key, monkeypatch):
+    # One call for each key takes hours on a table with millions of them.
+    monkeypatch.setattr(streams, "STATE_GROUPS", 3)
+    source, work = os.path.join(data_root, "sf0.001", f"{table}.parquet"), tempfile.mkdtemp(prefix="clicklens-stream-")
+    raw = streams.read_stream(spark, source, schemas.RAW_SHOP_EVENTS if key == "user_id" else schemas.RAW_VISIT_ACTIONS)
+    run = start(raw, f"{work}/out", f"{work}/ck")
+    _same(run.finish(), getattr(jobs, start.__name__)(spark, os.path.join(data_root, "sf0.001")))
+    assert sum(s["numRowsTotal"] for p in run.query.recentProgress for s in p["stateOperators"]) == 3
