@@ -18,6 +18,7 @@ from clicklens import schemas
 from clicklens.functions.time import utc_day
 from clicklens.sources.loaders import typed_shop_events
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 STATUS = "load_status"
 CLEAN, REJECTED = "clean", "rejected"
 
@@ -75,11 +76,24 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, replace: bool = False) -> None:
-    """Write ``df`` as a complete Parquet table at ``path`` (an existing one only with ``replace``)."""
+    """Write ``df`` as a complete Parquet table at ``path`` (an existing one only with ``replace``).
+
+    Split by load status alone, a task keeps a file open for each status, and
+    so needn't hold and sort all its rows first.
+    """
     writer = df.write.mode(_mode(replace))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if partition_by != [STATUS]:
+        writer.parquet(path)
+        return
+    conf = df.sparkSession.conf
+    before = conf.get(_OPEN_FILES)
+    conf.set(_OPEN_FILES, "4")
+    try:
+        writer.parquet(path)
+    finally:
+        conf.set(_OPEN_FILES, before)
 
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

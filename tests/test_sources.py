@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from clicklens import jobs, schemas
 from clicklens.sources import writers
 from clicklens.sources.tables import Tables
@@ -92,3 +94,18 @@ def test_loader_jobs_write_what_they_return(spark, data_root):
     assert jobs.load_visit_actions(spark, tables).count() == t.raw_visit_actions().count()
     users = jobs.load_user_profiles(spark, tables)
     assert users.count() == users.select("user_id").distinct().count()
+
+
+SPLIT_BY_STATUS = {
+    "load": lambda spark, tables, out: jobs.load_shop_events(spark, tables, out),
+}
+
+
+@pytest.mark.parametrize("job", SPLIT_BY_STATUS)
+def test_rows_are_not_sorted_by_load_status(spark, data_root, tmp_path, job):
+    # A sort holds all rows of a task in memory.
+    SPLIT_BY_STATUS[job](spark, os.path.join(data_root, "sf0.001"), str(tmp_path / "out"))
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(k).physicalPlanDescription() for k in range(runs.size())]
+    own = [p for p in plans if str(tmp_path) in p and "load_status" in p and "InsertIntoHadoopFsRelationCommand" in p]
+    assert own and not any("Sort" in p for p in own)
