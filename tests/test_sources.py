@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from clicklens import jobs, schemas
+from clicklens.plans.feed import prepare_feed_tables
 from clicklens.sources import writers
 from clicklens.sources.tables import Tables
 
@@ -98,6 +99,7 @@ def test_loader_jobs_write_what_they_return(spark, data_root):
 
 SPLIT_BY_STATUS = {
     "load": lambda spark, tables, out: jobs.load_shop_events(spark, tables, out),
+    "feed": lambda spark, tables, out: prepare_feed_tables(spark, Tables(spark, tables).raw_shop_events(), out),
 }
 
 
