@@ -11,6 +11,7 @@ from clicklens import jobs, schemas
 from clicklens.plans.feed import prepare_feed_tables
 from clicklens.sources import writers
 from clicklens.sources.tables import Tables
+from clicklens.streaming import jobs as streams
 
 # Made-up CSV exports with Windows line ends, padded fields, quoted id lists
 # with blank elements, non-Latin text, a non-numeric id and a bad timestamp.
@@ -100,6 +101,8 @@ def test_loader_jobs_write_what_they_return(spark, data_root):
 SPLIT_BY_STATUS = {
     "load": lambda spark, tables, out: jobs.load_shop_events(spark, tables, out),
     "feed": lambda spark, tables, out: prepare_feed_tables(spark, Tables(spark, tables).raw_shop_events(), out),
+    "stream": lambda spark, tables, out: streams.ingest_shop_events(streams.read_stream(
+        spark, f"{tables}/shop_events.parquet", schemas.RAW_SHOP_EVENTS), f"{out}/events", f"{out}/checkpoint").finish(),
 }
 
 
