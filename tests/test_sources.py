@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from clicklens import jobs, schemas
+from clicklens.plans.erasure import LoadedTables
 from clicklens.plans.feed import prepare_feed_tables
 from clicklens.sources import writers
 from clicklens.sources.tables import Tables
@@ -103,6 +104,7 @@ SPLIT_BY_STATUS = {
     "feed": lambda spark, tables, out: prepare_feed_tables(spark, Tables(spark, tables).raw_shop_events(), out),
     "stream": lambda spark, tables, out: streams.ingest_shop_events(streams.read_stream(
         spark, f"{tables}/shop_events.parquet", schemas.RAW_SHOP_EVENTS), f"{out}/events", f"{out}/checkpoint").finish(),
+    "erasure": lambda spark, tables, out: LoadedTables(Tables(spark, tables), out),
 }
 
 
