@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,9 +63,12 @@ def refresh_figures(spark: SparkSession, table: str, store: str) -> list[dt.date
     days = own.where(F.col(DAY).isin(affected)).groupBy(DAY).agg(
         F.sum("events").alias("events"), F.count("user_id").alias("active_users"),
         F.count_if(F.col("bought") & F.col("user_id").isNotNull()).alias("buyers"), F.sum("spent").cast("double").alias("revenue"))
-    counted = F.explode(F.sequence(F.col(DAY), F.date_add(DAY, WEEK - 1)))
-    weeks = own.where("user_id IS NOT NULL").select(counted.alias(DAY), "user_id").where(F.col(DAY).isin(affected)).distinct().groupBy(
-        DAY).agg(F.count(F.lit(1)).alias("week_users"))
+    # An active day counts for a week or until the shopper's next one, so no day counts a shopper twice.
+    following = F.lead(DAY).over(Window.partitionBy("user_id").orderBy(DAY))
+    spans = own.where("user_id IS NOT NULL").select(DAY, F.least(F.date_add(DAY, WEEK), following).alias("until")).groupBy(
+        DAY, "until").agg(F.count(F.lit(1)).alias("shoppers"))
+    weeks = spans.select(F.explode(F.sequence(F.col(DAY), F.date_sub("until", 1))).alias(DAY), "shoppers").where(
+        F.col(DAY).isin(affected)).groupBy(DAY).agg(F.sum("shoppers").alias("week_users"))
     figures = days.join(weeks, DAY, "left").withColumn("week_users", F.coalesce("week_users", F.lit(0)))
     writers.write_table(figures.repartition(DAY), folder, [DAY])
     return changed

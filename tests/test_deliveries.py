@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -156,3 +157,13 @@ def test_figures_make_up_for_a_failed_refresh(spark, folder, monkeypatch):
             figures.refresh_figures(spark, table, store)
     assert [str(d) for d in figures.refresh_figures(spark, table, store)] == ["2024-03-02"]
     assert {str(r.day): r.week_users for r in figures.daily_figures(spark, store).collect()} == {"2024-03-01": 1, "2024-03-02": 2}
+
+
+def test_weekly_figures_count_a_shopper_once_a_day(spark, folder):
+    # Made-up events: one shopper comes back within a week, one after it, and one has no second day.
+    days = [(1, 1), (1, 3), (1, 20), (2, 3), (2, 10), (3, 3)]
+    rows = [(dt.datetime(2024, 3, day, 12, tzinfo=dt.timezone.utc), "view", 1, 7, "a", None, 1.0, user, "s") for user, day in days]
+    deliveries.add_events(spark.createDataFrame(rows, schemas.SHOP_EVENTS), f"{folder}/table")
+    figures.refresh_figures(spark, f"{folder}/table", f"{folder}/store")
+    found = {r.day.day: r.week_users for r in figures.daily_figures(spark, f"{folder}/store").collect()}
+    assert found == {1: 1, 3: 3, 10: 1, 20: 1}
