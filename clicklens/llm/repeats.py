@@ -40,6 +40,8 @@ LENGTH = 50
 ANCHOR = 20
 #: Text of one block of documents, about; a longer document forms a larger one.
 BLOCK_BYTES = 16 << 20
+#: Buckets of anchors for each block; ordering the suffixes of a text takes several times the memory that cutting it takes.
+BLOCK_BUCKETS = 2
 #: Strings of one passage at most, so that a text that repeats itself doesn't form endless ones.
 PASSAGE = 200
 #: Documents without an id come after all others.
@@ -302,10 +304,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     kind = docs.schema[id_col].dataType.simpleString()
 
     def anchors(own: pa.Table) -> pa.Table:
-        return _report_anchors(own, length, blocks)
+        return _report_anchors(own, length, blocks * BLOCK_BUCKETS)
 
     def send(own: pa.Table, shared: pa.Table) -> pa.Table:
-        return _send_passages(own, shared, length, blocks)
+        return _send_passages(own, shared, length, blocks * BLOCK_BUCKETS)
 
     def order(sent: pa.Table) -> pa.Table:
         return _first_documents(sent, length)
