@@ -1,15 +1,13 @@
-"""Exact top-k search by BM25 over inverted indexes with block maxima.
+"""Exact top-k search by BM25 over inverted indexes.
 
 The corpus is indexed in shards of bounded size. Statistics that scores
 depend on are taken over all shards, so a text gets the same score wherever it
 lies and the shards' best merge into the exact best.
 
-Within a shard, texts lie in blocks, and for every frequent term the largest
-contribution that it makes in each block is known. All other terms are added
-up first, the less rare of them for many queries at once. A block is opened
-only if their largest sum there, together with the maxima of the frequent
-terms, beats the k-th best score so far, the bound by which WAND skips texts.
-Most texts are therefore never scored in full.
+Within a shard every text gets its full score. The terms that many texts have
+are added up for many queries at once, as a product of two matrices; for all
+others only the texts that have them are touched. Texts lie in blocks, and
+only the blocks with the highest scores are searched for the best texts.
 """
 
 from __future__ import annotations
@@ -29,14 +27,12 @@ K1, B = 1.2, 0.75
 #: Texts and words after which a shard is full.
 SHARD_TEXTS, SHARD_WORDS = 8192, 6_000_000
 BLOCK_TEXTS = 64
-#: A term is frequent in a shard if at least this share of its texts has it.
-FREQUENT = 0.3
-#: Less frequent terms, of at least this share, whose sums are taken for many queries at once; so many at most.
-MEDIUM, MEDIUM_TERMS = 0.03, 512
-#: Queries whose sums are taken at once.
-SUMMED = 64
+#: A term is frequent in a shard if at least this share of its texts has it; so many terms at most.
+FREQUENT, FREQUENT_TERMS = 0.1, 512
+#: Queries for which the frequent terms are added up at once.
+SUMMED = 256
 #: Queries that are sent to all shards at once, about.
-QUERIES_AT_ONCE = 2048
+QUERIES_AT_ONCE = 4096
 #: Queries whose results are merged by one call.
 MERGED = 64
 #: Blocks opened before the bound is looked at again.
@@ -125,51 +121,39 @@ class _Shard:
         gain = self.times * (K1 + 1) / (self.times + norm[self.texts])
         all_texts = self.texts.astype(np.int64)
         place, n = self.find(queries.terms), len(self.ids)
-        size = np.diff(self.begin)
-        frequent = np.flatnonzero((place >= 0) & (size[place] >= max(FREQUENT * n, 1))) if len(size) else np.zeros(0, int)
-        column = np.full(len(queries.terms), -1)
-        column[frequent] = np.arange(len(frequent))
+        size = np.append(np.diff(self.begin), 0)[place]  # 0 for absent terms, whose place is -1
         blocks = -(-n // BLOCK_TEXTS)
-        table = np.zeros((blocks * BLOCK_TEXTS, len(frequent)))
-        for c, p in enumerate(place[frequent]):
-            own = slice(self.begin[p], self.begin[p + 1])
-            table[self.texts[own], c] = gain[own]
-        table = table.reshape(blocks, BLOCK_TEXTS, len(frequent))
-        medium = np.flatnonzero((place >= 0) & (column < 0) & (size[place] >= MEDIUM * n)) if len(size) else frequent
-        medium = medium[np.argsort(-size[place[medium]])[:MEDIUM_TERMS]]
+        frequent = np.flatnonzero(size >= max(FREQUENT * n, 1))
+        frequent = frequent[np.argsort(-size[frequent])[:FREQUENT_TERMS]]
         line = np.full(len(queries.terms), -1)
-        line[medium] = np.arange(len(medium))
-        lines = np.zeros((len(medium), blocks * BLOCK_TEXTS))
-        for c, p in enumerate(place[medium]):
+        line[frequent] = np.arange(len(frequent))
+        lines = np.zeros((len(frequent), blocks * BLOCK_TEXTS))
+        for c, p in enumerate(place[frequent]):
             own = slice(self.begin[p], self.begin[p + 1])
             lines[c, self.texts[own]] = gain[own]
-        most = table.max(axis=1)
         within = np.arange(BLOCK_TEXTS)
         for q, own_id in enumerate(queries.ids):
             if q % SUMMED == 0:
                 bounds = queries.bounds[q:q + SUMMED + 1]
                 own = slice(bounds[0], bounds[-1])
                 at = line[queries.place[own]]
-                shares = np.zeros((len(bounds) - 1, len(medium)))
+                shares = np.zeros((len(bounds) - 1, len(frequent)))
                 shares[np.repeat(np.arange(len(shares)), np.diff(bounds))[at >= 0], at[at >= 0]] = queries.weight[own][at >= 0]
                 sums = shares @ lines
             own = slice(queries.bounds[q], queries.bounds[q + 1])
-            terms, weight = queries.place[own], queries.weight[own]
-            rare = (column[terms] < 0) & (line[terms] < 0) & (place[terms] >= 0)
-            at = place[terms[rare]]
-            postings = [slice(a, b) for a, b in zip(self.begin[at].tolist(), self.begin[at + 1].tolist())]
+            terms = queries.place[own]
+            sizes = np.where(line[terms] < 0, size[terms], 0)
+            ends = np.cumsum(sizes)
             score = sums[q % SUMMED]
-            if postings:
-                gains = np.concatenate([gain[p] for p in postings])
-                gains *= np.repeat(weight[rare], size[at])
-                score += np.bincount(np.concatenate([all_texts[p] for p in postings]), gains, len(score))
+            if len(ends) and ends[-1]:
+                postings = np.arange(ends[-1]) + np.repeat(self.begin[place[terms]] - ends + sizes, sizes)
+                score += np.bincount(all_texts[postings], gain[postings] * np.repeat(queries.weight[own], sizes), len(score))
             score[:n][self.ids == own_id] = -np.inf
             score = score.reshape(blocks, BLOCK_TEXTS)
-            common = column[terms] >= 0
-            weights = np.zeros(len(frequent))
-            weights[column[terms[common]]] = weight[common]
-            bound = score.max(axis=1) + most @ weights
-            order, least = np.argsort(-bound, kind="stable"), 0.0
+            bound = score.max(axis=1)
+            order = np.argsort(-bound, kind="stable")
+            # The k best blocks each hold a text that scores at least this.
+            least = max(bound[order[k - 1]].round(9), 0.0) if blocks >= k else 0.0
             found, values = np.zeros(0, np.int64), np.zeros(0)
             first = 0
             while first < blocks:
@@ -178,7 +162,7 @@ class _Shard:
                 if not len(opened):
                     break
                 first += OPENED
-                full = np.concatenate([score[b] + table[b] @ weights for b in opened]).round(9)
+                full = score[opened].ravel().round(9)
                 good = np.flatnonzero((full > 0) & (full >= least))
                 if not len(good):
                     continue
@@ -186,7 +170,7 @@ class _Shard:
                 found, values = np.concatenate((found, texts)), np.concatenate((values, full[good]))
                 best = np.lexsort((self.ids[found], -values))[:k]
                 found, values = found[best], values[best]
-                least = values[-1] if len(values) == k else 0.0
+                least = values[-1] if len(values) == k else least
             yield found, values
 
 

@@ -143,6 +143,19 @@ def test_search_matches_plain_bm25(spark, monkeypatch):
         assert [s for *_, s in own] == pytest.approx([-s for s, _ in best])
 
 
+def test_search_adds_up_each_term_in_either_way(spark, monkeypatch):
+    """A term counts the same whether it is added up for many queries at once or for one."""
+    rng = random.Random(7)
+    texts = [(i, " ".join(f"w{int(rng.paretovariate(0.7)) % 90}" for _ in range(rng.randint(1, 60)))) for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = []
+    for most, at_once in ((0, 1), (3, 7), (512, 256)):
+        monkeypatch.setattr(bm25, "FREQUENT_TERMS", most)
+        monkeypatch.setattr(bm25, "SUMMED", at_once)
+        found.append(sorted(bm25.search(docs, F.col("doc_id") % 5 == 0).collect()))
+    assert len(found[0]) == 600 and found[0] == found[1] == found[2]
+
+
 def test_search_of_odd_documents(spark, odd_documents):
     found = {(r.query_id, r.doc_id) for r in bm25.search(odd_documents, F.lit(True)).collect()}
     assert found == {(5, 6), (6, 5)}
