@@ -10,6 +10,8 @@ from clicklens.sources import parts, writers
 from clicklens.sources.tables import Tables
 
 SCHEMAS = {"events": writers.SHOP_EVENT_FILE_SCHEMA, "actions": schemas.VISIT_ACTIONS, "users": schemas.USER_PROFILES}
+#: Requests that every task gets whole; more are dealt over the tasks.
+SENT_WHOLE = 500_000
 ERASED = "table_name string, rows_before bigint, rows_erased bigint, rows_after bigint"
 
 
@@ -57,12 +59,18 @@ class LoadedTables:
         Returns one row per table: its rows before, those erased, and its rows afterwards.
         """
         before = self._counts()
-        for name, old in list(self._copies.items()):
-            kept = self._held(name).join(requests.select("user_id"), "user_id", "left_anti")
-            new = parts.new_part(f"{self._root}/{name}")
-            writers.write_table(kept, new, [writers.STATUS] if name == "events" else None)
-            self._copies[name] = new
-            self._delete(old)
+        asked = requests.select("user_id").hint("rebalance").persist()
+        try:
+            # Looked up by hash, as a sort by shopper would hold all rows of a task in memory.
+            lookup = asked.hint("broadcast" if asked.count() <= SENT_WHOLE else "shuffle_hash")
+            for name, old in list(self._copies.items()):
+                kept = self._held(name).join(lookup, "user_id", "left_anti")
+                new = parts.new_part(f"{self._root}/{name}")
+                writers.write_table(kept, new, [writers.STATUS] if name == "events" else None)
+                self._copies[name] = new
+                self._delete(old)
+        finally:
+            asked.unpersist()
         after = self._counts()
         return self._spark.createDataFrame([(t, n, n - after[t], after[t]) for t, n in before.items()], ERASED)
 

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from clicklens.plans import erasure
 from clicklens.plans.erasure import LoadedTables
 from clicklens.sources import writers
 from clicklens.sources.tables import Tables
@@ -36,6 +37,20 @@ def test_erasure(spark, data_root, tmp_path, folder):
     assert all(r.rows_erased == 0 for r in loaded.erase(requests).collect())
 
 
+@pytest.mark.parametrize("join", ["BroadcastHashJoin", "ShuffledHashJoin"])
+def test_requests_are_looked_up_without_sorting(spark, data_root, tmp_path, monkeypatch, join):
+    # A sort holds all rows of a task in memory.
+    monkeypatch.setattr(erasure, "SENT_WHOLE", 1000 if join == "BroadcastHashJoin" else 10)
+    loaded = LoadedTables(Tables(spark, os.path.join(data_root, "sf0.001")), str(tmp_path))
+    kept = {name: _others(loaded.read(name)) for name in NAMES}
+    loaded.erase(spark.range(1000).selectExpr("id * 50 AS user_id"))
+    assert {name: _others(loaded.read(name)) for name in NAMES} == kept
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(k).physicalPlanDescription() for k in range(runs.size())]
+    own = [p for p in plans if str(tmp_path) in p and "LeftAnti" in p and "InsertIntoHadoopFsRelationCommand" in p]
+    assert len(own) == 3 and all(join in p and "Sort" not in p for p in own)
+
+
 def test_failed_erasure_loses_nothing(spark, data_root, tmp_path, monkeypatch):
     loaded = LoadedTables(Tables(spark, os.path.join(data_root, "sf0.001")), str(tmp_path))
     before = {name: loaded.read(name).count() for name in NAMES}
