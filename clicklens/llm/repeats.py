@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ LENGTH = 50
 ANCHOR = 20
 #: Text of one block of documents, about; a longer document forms a larger one.
 BLOCK_BYTES = 16 << 20
+#: Text that is cut into passages at once, so that the arrays for it stay in the processor's cache.
+SLICE_BYTES = 1 << 17
 #: Buckets of anchors for each block; ordering the suffixes of a text takes several times the memory that cutting it takes.
 BLOCK_BUCKETS = 2
 #: Strings of one passage at most, so that a text that repeats itself doesn't form endless ones.
@@ -56,6 +59,17 @@ def _spread(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+@lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash's base, and their inverses."""
+    both = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        power = np.full(n, base, np.uint64)
+        power[0] = 1
+        both.append(np.cumprod(power, out=power))
+    return both[0], both[1]
+
+
 @dataclass
 class Passages:
     """Strings that start from ``start`` to before ``stop`` share an anchor; ``code`` is a hash of the text they span."""
@@ -73,15 +87,12 @@ def passages_of(part: Slice, length: int = LENGTH) -> Passages:
     if n < length:
         none = np.zeros(0, np.int64)
         return Passages(none, none, none, none.astype(np.uint64), none.astype(np.uint64))
-    power = np.full(n, _BASE, np.uint64)
-    power[0] = 1
-    np.cumprod(power, out=power)
+    power, inverse = _powers(max(SLICE_BYTES, n))
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_CODES[part.data] * power, out=total[1:])
-    power[1:] = pow(_BASE, -1, 1 << 64)
-    np.cumprod(power, out=power)  # now the inverse powers, which make a hash independent of its place
+    np.cumsum(_CODES[part.data] * power[:n], out=total[1:])
+    # The inverse powers make a hash independent of its place.
     lowest = np.full(n, ~np.uint64(0), np.uint64)
-    lowest[:n - size + 1] = _spread((total[size:] - total[:n - size + 1]) * power[:n - size + 1])
+    lowest[:n - size + 1] = _spread((total[size:] - total[:n - size + 1]) * inverse[:n - size + 1])
     width, wanted = 1, length - size + 1
     while width < wanted:
         step = min(width, wanted - width)
@@ -103,7 +114,7 @@ def passages_of(part: Slice, length: int = LENGTH) -> Passages:
         piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         start, stop, row = start[owner] + piece * PASSAGE, stop[owner], row[owner]
         stop = np.minimum(stop, start + PASSAGE)
-    code = _spread((total[stop + length - 1] - total[start]) * power[start] + (stop - start).astype(np.uint64))
+    code = _spread((total[stop + length - 1] - total[start]) * inverse[start] + (stop - start).astype(np.uint64))
     return Passages(start, stop, row, lowest[start], code)
 
 
@@ -115,6 +126,16 @@ def _parts(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(keys[order[a]]), order[a:b]
 
 
+def _equal_passages(code: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts passages of the same text side by side, and which of them in it begin a new text."""
+    order = np.argsort(code)
+    new_code, new_anchor = (np.diff(x[order], prepend=~x[order[:1]]) != 0 for x in (code, anchor))
+    if (new_anchor & ~new_code).any():  # texts of different anchors share a hash and may lie mixed
+        order = np.lexsort((anchor, code))
+        new_code, new_anchor = (np.diff(x[order], prepend=~x[order[:1]]) != 0 for x in (code, anchor))
+    return order, new_code | new_anchor
+
+
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     """The numbers packed in all values of a binary column."""
     return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
@@ -137,8 +158,9 @@ def _sql(schema: pa.Schema) -> str:
 
 def _report_anchors(docs: pa.Table, length: int, buckets: int) -> pa.Table:
     """The different anchors of a block of documents, by bucket."""
-    own = [passages_of(part, length).anchor for part in slices(docs["text"].combine_chunks())]
-    anchors = np.unique(np.concatenate(own)) if own else np.zeros(0, np.uint64)
+    own = [passages_of(part, length).anchor for part in slices(docs["text"].combine_chunks(), SLICE_BYTES)]
+    anchors = np.sort(np.concatenate(own)) if own else np.zeros(0, np.uint64)
+    anchors = anchors[np.diff(anchors, prepend=~anchors[:1]) != 0]
     block = docs["block"][0].as_py()
     return _table(_ANCHORS, [(bucket, block, anchors[at].tobytes()) for bucket, at in _parts(_bucket(anchors, buckets))])
 
@@ -166,30 +188,32 @@ def _send_passages(docs: pa.Table, shared: pa.Table, length: int, buckets: int)
         return _SENT.empty_table()
     ids = docs["order"].to_numpy()
     found, texts = [], []
-    for part in slices(docs["text"].combine_chunks()):
+    for part in slices(docs["text"].combine_chunks(), SLICE_BYTES):
         own = passages_of(part, length)
         found.append((own.anchor, own.code, ids[part.first + own.row], own.start, own.stop,
                       np.full(len(own.row), len(texts))))
         texts.append(part.data)
     anchor, code, doc, start, stop, source = map(np.concatenate, zip(*found))
-    order = np.argsort(anchor, kind="stable")
+    order = np.argsort(anchor)
     group = np.flatnonzero(np.diff(anchor[order], prepend=~anchor[order[:1]]))
     if not len(group):
         return _SENT.empty_table()
     repeated = np.empty(len(anchor), dtype=bool)
     sizes = np.diff(np.append(group, len(anchor)))
-    repeated[order] = np.repeat(np.minimum.reduceat(doc[order], group) < np.maximum.reduceat(doc[order], group), sizes)
-    repeated |= np.isin(anchor, _joined(shared["anchors"], np.uint64))
+    own, others = anchor[order[group]], np.sort(_joined(shared["anchors"], np.uint64))
+    elsewhere = np.searchsorted(others, own, side="left") < np.searchsorted(others, own, side="right")
+    docs_in_order = doc[order]
+    several = np.minimum.reduceat(docs_in_order, group) < np.maximum.reduceat(docs_in_order, group)
+    repeated[order] = np.repeat(several | elsewhere, sizes)
     anchor, code, doc, start, stop, source = (x[repeated] for x in (anchor, code, doc, start, stop, source))
-    order = np.lexsort((doc, anchor, code))
-    changed = (np.diff(code[order], prepend=~code[order[:1]]) != 0) | (np.diff(anchor[order], prepend=~anchor[order[:1]]) != 0)
+    order, changed = _equal_passages(code, anchor)
     first = np.flatnonzero(changed)
     if not len(first):
         return _SENT.empty_table()
-    last = np.append(first[1:], len(order)) - 1
-    several = (doc[order[first]] < doc[order[last]]).astype(np.uint8)
-    kept = order[first]
-    anchor, code, doc, start, stop, source = (x[kept] for x in (anchor, code, doc, start, stop, source))
+    docs_in_order, kept = doc[order], order[first]
+    doc = np.minimum.reduceat(docs_in_order, first)
+    several = (doc < np.maximum.reduceat(docs_in_order, first)).astype(np.uint8)
+    anchor, code, start, stop, source = (x[kept] for x in (anchor, code, start, stop, source))
     stop = stop + length - 1
     block, rows = docs["block"][0].as_py(), []
     for bucket, at in _parts(_bucket(anchor, buckets)):
@@ -205,8 +229,7 @@ def _first_documents(sent: pa.Table, length: int) -> pa.Table:
     code, ids, several = _joined(sent["codes"], np.uint64), _joined(sent["ids"], np.int64), _joined(sent["several"], np.uint8)
     block = np.repeat(sent["block"].to_numpy(), [len(x) // 8 for x in sent["codes"].to_pylist()])
     # Each different passage once, with the smallest id of all blocks.
-    order = np.lexsort((anchor, code))
-    changed = (np.diff(code[order], prepend=~code[order[:1]]) != 0) | (np.diff(anchor[order], prepend=~anchor[order[:1]]) != 0)
+    order, changed = _equal_passages(code, anchor)
     group = np.flatnonzero(changed)
     number = np.empty(len(order), np.int64)
     number[order] = np.cumsum(changed) - 1
@@ -256,7 +279,7 @@ def _cut_documents(docs: pa.Table, found: pa.Table, length: int) -> pa.Table:
     code, anchor = code[sort], _joined(found["anchors"], np.uint64)[sort]
     first, last, ids = (_joined(found[c], np.int64)[sort] for c in ("first", "last", "ids"))
     out = []
-    for part in slices(docs["text"].combine_chunks()):
+    for part in slices(docs["text"].combine_chunks(), SLICE_BYTES):
         own, n = passages_of(part, length), len(part.data)
         low = np.searchsorted(code, own.code, side="left")
         count = np.searchsorted(code, own.code, side="right") - low

@@ -48,7 +48,7 @@ def cover_ranks(text: np.ndarray) -> np.ndarray:
     periods = (len(text) - PADDING) // PERIOD + 1
     at = (np.arange(periods)[:, None] * PERIOD + COVER).ravel()
     head = heads(text, at)
-    order = np.argsort(head, kind="stable")
+    order = np.argsort(head)
     changed = np.diff(head[order], prepend=head[order[:1]] + np.uint64(1)) != 0
     rank = np.zeros(len(at) + len(COVER), dtype=np.int64)  # what lies behind the text ranks lowest, as 0
     rank[order] = _group_starts(changed) + 1
@@ -60,7 +60,7 @@ def cover_ranks(text: np.ndarray) -> np.ndarray:
             break
         later = rank[np.minimum(order + len(COVER) * step, len(at))]
         key = rank[order] << 32 | later
-        sort = np.argsort(key, kind="stable")
+        sort = np.argsort(key)
         order, key = order[sort], key[sort]
         changed = np.diff(key, prepend=-1) != 0
         group = np.diff(key >> 32, prepend=-1) != 0
@@ -69,29 +69,32 @@ def cover_ranks(text: np.ndarray) -> np.ndarray:
     return rank
 
 
-def _rank_after(rank: np.ndarray, at: np.ndarray, shift: int) -> np.ndarray:
-    at = at + shift
-    return rank[at // PERIOD * len(COVER) + _SLOT[at % PERIOD]]
-
-
 def _sort_block(text: np.ndarray, at: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """Sort the suffixes of each residue by first bytes and rank, then merge the residues by their common shifts."""
     _, head = np.unique(heads(text, at), return_inverse=True)
     head = head.astype(np.int64) << 32
-    own, first = [], []
+    period = at // PERIOD
+    residues = at - period * PERIOD
+    own, keys = [], []
     for residue in range(PERIOD):
-        mine = np.flatnonzero(at % PERIOD == residue)
-        order = np.argsort(head[mine] | _rank_after(rank, at[mine], _SHIFT[residue][residue]))
+        mine = np.flatnonzero(residues == residue)
+        first, place = head[mine], period[mine] * len(COVER)
+
+        def key(shift: int) -> np.ndarray:
+            """First bytes and the rank that follows after ``shift`` bytes."""
+            later, slot = divmod(residue + shift, PERIOD)
+            return first | rank[place + (later * len(COVER) + _SLOT[slot])]
+
+        order = np.argsort(key(_SHIFT[residue][residue]))
         own.append(at[mine[order]])
-        first.append(head[mine[order]])
+        first, place = first[order], place[order]
+        keys.append({shift: key(shift) for shift in set(_SHIFT[residue])})
     out = np.empty_like(at)
     for a in range(PERIOD):
         place = np.arange(len(own[a]))
         for b in range(PERIOD):
             if a != b:
-                shift = _SHIFT[a][b]
-                place = place + np.searchsorted(first[b] | _rank_after(rank, own[b], shift),
-                                                first[a] | _rank_after(rank, own[a], shift))
+                place += np.searchsorted(keys[b][_SHIFT[a][b]], keys[a][_SHIFT[a][b]])
         out[place] = own[a]
     return out
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clicklens.llm import repeats, suffixes
@@ -42,6 +43,23 @@ def test_suffixes_are_in_order(letters, size, block):
     assert order.tolist() == sorted(range(size), key=lambda i: text.tobytes()[i:])
 
 
+def test_text_is_cut_in_small_slices(monkeypatch):
+    sizes, cut = [], repeats.passages_of
+    monkeypatch.setattr(repeats, "passages_of", lambda part, length: sizes.append(len(part.data)) or cut(part, length))
+    texts = [f"text {k} made up for the test " * 40 for k in range(400)]
+    docs = pa.table({"block": [0] * len(texts), "text": texts})
+    repeats._report_anchors(docs, 50, 1)
+    assert sum(sizes) == sum(map(len, texts)) and max(sizes) <= 1 << 17
+
+
+def test_passages_of_one_hash_are_told_apart_by_anchor():
+    code, anchor = np.array([7, 5, 7, 7, 5, 7, 7], np.uint64), np.array([1, 3, 2, 1, 3, 2, 1], np.uint64)
+    order, first = repeats._equal_passages(code, anchor)
+    texts = list(zip(code[order].tolist(), anchor[order].tolist()))
+    assert texts == [(5, 3)] * 2 + [(7, 1)] * 3 + [(7, 2)] * 2
+    assert np.flatnonzero(first).tolist() == [0, 2, 5]
+
+
 @pytest.mark.parametrize("length, block_bytes", [(50, 3000), (50, 1 << 24), (12, 3000)])
 def test_removal_matches_a_plain_search(spark, length, block_bytes):
     # Texts made up for the test: shared passages at any offset, near copies, and one that repeats itself.
